@@ -21,6 +21,7 @@ JOBS = {
     "fan_out_sentences": (text.fan_out_sentences, text.FAN_OUT_SENTENCES_SQL),
     "routed_sentences": (text.routed_sentences, text.ROUTED_SENTENCES_SQL),
     "reliable_word_lines": (text.reliable_word_lines, text.RELIABLE_WORD_LINES_SQL),
+    "resumable_ingest": (text.resumable_ingest, text.RESUMABLE_INGEST_SQL),
     "word_count_kv_export": (text.word_count_kv_export, text.WORD_COUNT_KV_EXPORT_SQL),
     "word_count_wide_column_export": (text.word_count_wide_column_export, text.WORD_COUNT_WIDE_COLUMN_EXPORT_SQL),
     "word_count_query": (text.word_count_query, text.WORD_COUNT_QUERY_SQL),

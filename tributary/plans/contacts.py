@@ -11,8 +11,8 @@ from tributary.operators.joins import batch_join, one_to_one_join, window_join
 from tributary.operators.state import accumulate
 from tributary.operators.transforms import filter_prefix, merge, recode, split_by
 from tributary.session import work_path
-from tributary.sources import sinks
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_path
+from tributary.streaming.jobs import name_totals_stream, read_published
 
 # Raw sex codes and what they are recoded to; any other value drops the row.
 SEX_CODES = {"Boy": "male", "Girl": "female"}
@@ -117,8 +117,15 @@ def name_totals_from(contacts: DataFrame) -> DataFrame:
 
 
 def name_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences per name over all batches, published as a table."""
-    return sinks.publish(name_totals_from(_contacts(spark, data_dir)), work_path(spark, "name-totals"))
+    """Occurrences per name over all batches.
+
+    The contact feed is read as a stream; each micro-batch's counts are added
+    to totals in Spark's state store and the changed totals are published.
+    A restart from the checkpoint counts no batch twice.
+    """
+    root = work_path(spark, "name-totals")
+    name_totals_stream(spark, table_path(data_dir, "contacts"), f"{root}/totals", f"{root}/checkpoint")
+    return read_published(spark, f"{root}/totals", ["name"], ["n"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -13,7 +13,8 @@ from tributary.operators.ordering import running_total
 from tributary.operators.windows import tumbling_time_window
 from tributary.session import work_path
 from tributary.sources import sinks
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_path
+from tributary.streaming.jobs import election_stream, read_published
 
 # The two parties a ballot may name, exactly as written on a valid ballot.
 PARTIES = ["Azure", "Crimson"]
@@ -49,7 +50,16 @@ def run_election(votes: DataFrame, rejects_path: str, totals_path: str) -> DataF
 
 
 def election(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_election(_votes(spark, data_dir), work_path(spark, "ballots-set-aside"), work_path(spark, "election-totals"))
+    """Votes per constituency and party.
+
+    Ballots are read as a stream: uncountable ones go to a quarantine table,
+    counted ones (each ballot id once) update totals in Spark's state store,
+    and each micro-batch publishes the constituencies it changed.  A restart
+    from the checkpoint counts no batch twice.
+    """
+    root = work_path(spark, "election")
+    election_stream(spark, table_path(data_dir, "votes"), f"{root}/totals", f"{root}/set-aside", f"{root}/checkpoint")
+    return read_published(spark, f"{root}/totals", ["constituency_id"], ["azure", "crimson"])
 
 
 def batch_constituency_tally(spark: SparkSession, data_dir: str) -> DataFrame:

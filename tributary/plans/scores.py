@@ -19,8 +19,8 @@ from tributary.operators.batching import batch_slice as slice_in_order
 from tributary.operators.transforms import derive_sum, partition_profile as spread_over, project
 from tributary.operators.windows import sliding_count_window, sliding_time_window, tumbling_count_window
 from tributary.session import work_path
-from tributary.sources import sinks
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_path
+from tributary.streaming.jobs import read_published, score_totals_stream
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +112,15 @@ def score_totals(scores: DataFrame) -> DataFrame:
 
 
 def user_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative score and row count per user, published as a table."""
-    return sinks.publish(score_totals(_scores(spark, data_dir)), work_path(spark, "user-score-totals"))
+    """Cumulative score and row count per user.
+
+    The score feed is read as a stream; totals live in Spark's state store and
+    each micro-batch publishes the users it changed, so the table is updated
+    after every batch and a restart counts no batch twice.
+    """
+    root = work_path(spark, "user-score-totals")
+    score_totals_stream(spark, table_path(data_dir, "scores"), f"{root}/totals", f"{root}/checkpoint")
+    return read_published(spark, f"{root}/totals", ["user_name"], ["total", "n_rows"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -16,7 +16,8 @@ from tributary.operators.transforms import fan_out, route_by_prefix
 from tributary.operators.windows import sliding_time_window, tumbling_time_window
 from tributary.session import work_path
 from tributary.sources import sinks
-from tributary.sources.tables import read_table
+from tributary.sources.tables import SCHEMAS, read_table, table_path
+from tributary.streaming.jobs import ingest, read_published, read_token_windows, token_windows_stream, word_count_stream, word_lines
 
 # Family and qualifier of the wide-column cells holding word totals.
 WORD_FAMILY = "colum1"
@@ -46,8 +47,24 @@ def word_totals(feed: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every token of the sentence feed; one row per distinct token."""
-    return word_totals(_feed(spark, data_dir))
+    """Count every token of the sentence feed; one row per distinct token.
+
+    The feed is read as a stream with its declared schema; running totals
+    live in Spark's state store under a checkpoint, and every micro-batch
+    publishes the words it changed.  A stopped job restarts from the
+    checkpoint without losing or recounting rows.  The result is the
+    published table.
+    """
+    root = work_path(spark, "word-count")
+    word_count_stream(spark, table_path(data_dir, "sentence_feed"), f"{root}/totals", f"{root}/checkpoint")
+    return read_published(spark, f"{root}/totals", ["word"], ["n"])
+
+
+def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence feed copied, as a stream with a checkpoint, into a table."""
+    root = work_path(spark, "sentence-ingest")
+    ingest(spark, table_path(data_dir, "sentence_feed"), "sentence_feed", f"{root}/table", f"{root}/checkpoint")
+    return spark.read.schema(SCHEMAS["sentence_feed"]).parquet(f"{root}/table")
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +129,11 @@ def token_count_windows(feed: DataFrame, size: int = 1000) -> DataFrame:
 
 
 def durable_token_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of 1,000 tokens over the whole feed."""
-    return token_count_windows(_feed(spark, data_dir), 1000)
+    """Windows of 1,000 tokens over the whole feed, counted by a stream whose
+    open window is kept in durable state below its checkpoint."""
+    root = work_path(spark, "token-windows")
+    token_windows_stream(spark, table_path(data_dir, "sentence_feed"), f"{root}/windows", f"{root}/checkpoint", 1000)
+    return read_token_windows(spark, f"{root}/windows").select("window_no", "n_tokens", "first_sent_at", "last_sent_at")
 
 
 # ---------------------------------------------------------------- transactional batches
@@ -130,9 +150,13 @@ def partitioned_batch_slice_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def transactional_global_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per transactional batch and the running total."""
+    """Messages per transactional batch and the running total, committed per
+    batch: each batch's row is written to its own ``batch_id`` folder, so a
+    replayed batch rewrites the same row and changes nothing."""
     batches = transactional_batches(_feed(spark, data_dir))
-    return transactional_global_count(batches).select("batch_id", "n", "total")
+    path = work_path(spark, "batch-totals")
+    sinks.write_batch_table(transactional_global_count(batches), path)
+    return spark.read.parquet(path).select("batch_id", "n", "total")
 
 
 def batch_word_changes(feed: DataFrame) -> DataFrame:
@@ -143,7 +167,10 @@ def batch_word_changes(feed: DataFrame) -> DataFrame:
 
 
 def transactional_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_word_changes(_feed(spark, data_dir)).select("batch_id", "word", "cum_count", "prev_count")
+    """Per batch, each word's cumulative and previous count, committed per batch."""
+    path = work_path(spark, "batch-word-counts")
+    sinks.write_batch_table(batch_word_changes(_feed(spark, data_dir)), path)
+    return spark.read.parquet(path).select("batch_id", "word", "cum_count", "prev_count")
 
 
 def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +179,17 @@ def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = batch_word_changes(_feed(spark, data_dir))
-    deltas = bucket_deltas(changes, ["word"], width=10)
-    return bucket_histogram(deltas)
+    """Words per count bucket after each batch, for the buckets the batch touched.
+
+    Both the per-batch word count changes and the histogram changes are
+    written into per-batch folders, so re-running a batch rewrites exactly
+    its own output.
+    """
+    root = work_path(spark, "word-histogram")
+    sinks.write_batch_table(batch_word_changes(_feed(spark, data_dir)), f"{root}/changes")
+    changes = spark.read.parquet(f"{root}/changes")
+    sinks.write_batch_table(bucket_histogram(bucket_deltas(changes, ["word"], width=10)), f"{root}/histogram")
+    return spark.read.parquet(f"{root}/histogram").select("batch_id", "bucket", "n_words")
 
 
 # ---------------------------------------------------------------- routing
@@ -165,12 +200,22 @@ def fan_out_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentences starting with ``A`` go to route A, with ``B`` to route B; others are dropped."""
-    return route_by_prefix(_feed(spark, data_dir).select("msg_id", "sentence"), "sentence", {"A": "A", "B": "B"})
+    """Sentences starting with ``A`` go to route A, with ``B`` to route B; others
+    are dropped.  Each route is written to its own ``route=<name>`` folder."""
+    routed = route_by_prefix(_feed(spark, data_dir).select("msg_id", "sentence"), "sentence", {"A": "A", "B": "B"})
+    path = work_path(spark, "routes")
+    routed.write.partitionBy("route").parquet(path)
+    return spark.read.parquet(path).select("route", "msg_id", "sentence")
 
 
 def reliable_word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trimmed, non-empty words with their position among the kept words."""
+    """Trimmed, non-empty words with their position among the kept words.
+
+    The words are also written, one per line, to a text folder by a stream
+    with a checkpoint, so a restart delivers unfinished input again.
+    """
+    root = work_path(spark, "word-lines")
+    word_lines(spark, table_path(data_dir, "sentence_feed"), f"{root}/text", f"{root}/checkpoint")
     feed = _feed(spark, data_dir).select("msg_id", "sentence")
     return tokenize_clean(feed, "sentence", "word", "token_no").select("msg_id", "token_no", "word")
 
@@ -178,20 +223,23 @@ def reliable_word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored totals and requests
 
 def word_count_kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word totals as key-value rows with JSON number values."""
-    return sinks.kv_export(word_count(spark, data_dir), "word", ["n"])
+    """Word totals as key-value rows with JSON number values, written as a table."""
+    return sinks.publish(word_kv_rows(spark, data_dir), work_path(spark, "word-kv"))
+
+
+def word_kv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.kv_export(word_totals(_feed(spark, data_dir)), "word", ["n"])
 
 
 def word_count_wide_column_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals as one wide-column cell per word, written in row-key order."""
-    cells = sinks.wide_column_export(word_count(spark, data_dir), ["word"], WORD_FAMILY, WORD_QUALIFIER, ["n"])
+    cells = sinks.wide_column_export(word_totals(_feed(spark, data_dir)), ["word"], WORD_FAMILY, WORD_QUALIFIER, ["n"])
     return sinks.write_sorted(cells, work_path(spark, "word-cells"), "row_key")
 
 
 def published_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish word totals as a key-value table and return the table as stored."""
-    kv = word_count_kv_export(spark, data_dir)
-    return sinks.publish(kv, work_path(spark, "word-kv"))
+    return word_count_kv_export(spark, data_dir)
 
 
 def word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +252,7 @@ def word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_lookup_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored count of each listed word; words never seen are left out."""
     items = request_items(_word_requests(spark, data_dir), " ", "word", "token_no")
-    totals = word_count(spark, data_dir)
+    totals = word_totals(_feed(spark, data_dir))
     return items.join(totals, on="word", how="inner").select("request_id", "token_no", "word", "n")
 
 
@@ -361,3 +409,5 @@ SELECT request_id, token_no, word, n FROM req_tok JOIN totals USING (word)"""
 
 KV_MULTI_GET_SQL = _TOKENS_SQL + _REQUEST_TOKENS_SQL + """
 SELECT request_id, token_no, word AS key, n FROM req_tok LEFT JOIN totals USING (word)"""
+
+RESUMABLE_INGEST_SQL = "SELECT msg_id, part, pos, sent_at, sentence FROM sentence_feed"

@@ -6,6 +6,8 @@ Nothing is inferred: every feed is read with the schema below, as a table
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -85,12 +87,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files under ``path`` as a stream of one feed.
 
-    ``path`` may be a folder that receives new files or a single file.
+    ``path`` may be a folder that receives new files or a single file; a
+    single file is watched through a glob that matches only that file.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(path))
+
+
+def _stream_path(path: str) -> str:
+    if path.endswith(".parquet") or os.path.isfile(path):
+        folder, base = os.path.split(path)
+        return os.path.join(folder, f"[{base[0]}]{base[1:]}")
+    return path
 
 
 def scan(spark: SparkSession, path: str, schema: T.StructType, streaming: bool = False, fmt: str = "parquet") -> DataFrame:
