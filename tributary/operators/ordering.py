@@ -37,46 +37,51 @@ _LOCAL = "_rt_local"
 _IDX = "_rt_idx"
 
 
-def _local_sums(key_cols: list[str]):
-    """Per-partition running sums of ``_VAL`` by key over sorted Arrow batches.
+def _local_sums(key_cols: list[str], n_values: int):
+    """Per-partition running sums of the value columns by key over sorted
+    Arrow batches, carried from one batch to the next.
 
     Also numbers the rows of the partition (``_IDX``) so that its first and
     last rows can be found later.
     """
+    value_cols = [f"{_VAL}{i}" for i in range(n_values)]
+    local_cols = [f"{_LOCAL}{i}" for i in range(n_values)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry_key: tuple | None = None
-        carry_sum = 0
+        carry = [0] * n_values
         next_idx = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            values = pdf[_VAL].astype("int64").reset_index(drop=True)
             pdf = pdf.reset_index(drop=True)
             if key_cols:
                 same = pd.Series(True, index=pdf.index)
                 for k in key_cols:
                     col = pdf[k]
                     prev = col.shift()
-                    eq = (col == prev) | (col.isna() & prev.isna())
-                    same &= eq.fillna(False).astype(bool)
+                    same &= ((col == prev) | (col.isna() & prev.isna())).fillna(False).astype(bool)
                 same.iloc[0] = False
                 group = (~same).cumsum()
-                local = values.groupby(group).cumsum()
                 first_key = tuple(None if pd.isna(v) else v for v in pdf.loc[0, key_cols].tolist())
-                if carry_key is not None and first_key == carry_key:
-                    local = local.where(group != group.iloc[0], local + carry_sum)
+                continues = carry_key is not None and first_key == carry_key
                 last_key = tuple(None if pd.isna(v) else v for v in pdf.loc[len(pdf) - 1, key_cols].tolist())
             else:
-                local = values.cumsum()
-                if carry_key is not None:
-                    local = local + carry_sum
+                group = None
+                continues = carry_key is not None
                 last_key = ()
+            out = {}
+            for i, (vc, lc) in enumerate(zip(value_cols, local_cols)):
+                values = pdf[vc].astype("int64")
+                local = values.groupby(group).cumsum() if group is not None else values.cumsum()
+                if continues:
+                    local = local.where(group != group.iloc[0], local + carry[i]) if group is not None else local + carry[i]
+                carry[i] = int(local.iloc[-1])
+                out[lc] = local.astype("int64")
             carry_key = last_key
-            carry_sum = int(local.iloc[-1])
-            idx = pd.Series(range(next_idx, next_idx + len(pdf)), dtype="int64")
+            out[_IDX] = pd.Series(range(next_idx, next_idx + len(pdf)), dtype="int64")
             next_idx += len(pdf)
-            yield pdf.assign(**{_LOCAL: local.astype("int64"), _IDX: idx})
+            yield pdf.assign(**out)
 
     return run
 
@@ -85,14 +90,15 @@ def running_total(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    out: str,
-    value: str | Column | None = None,
+    out: str | Sequence[str],
+    value: str | Column | Sequence[str | Column] | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Append ``out``: the inclusive running sum of ``value`` per ``keys`` in ``order``.
 
     With ``value=None`` this is ``row_number()``.  With ``keys=[]`` it is a
-    global running total.  Null values count as 0.
+    global running total.  Null values count as 0.  Several values can be
+    summed in the same pass: give lists for ``value`` and ``out``.
 
     The range-partitioned rows with their partition-local sums are written once
     to a table below ``spark.checkpoint.dir``: the partition ids then stay
@@ -102,52 +108,66 @@ def running_total(
     n = num_partitions or shuffle_partitions(spark)
     key_cols = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    outs = [out] if isinstance(out, str) else list(out)
     if value is None:
-        v = F.lit(1).cast("long")
+        values = [F.lit(1).cast("long")]
     else:
-        v = F.coalesce((F.col(value) if isinstance(value, str) else value).cast("long"), F.lit(0).cast("long"))
+        raw = [value] if isinstance(value, (str, Column)) else list(value)
+        values = [
+            F.coalesce((F.col(v) if isinstance(v, str) else v).cast("long"), F.lit(0).cast("long")) for v in raw
+        ]
+    if len(values) != len(outs):
+        raise ValueError("give one output name per value")
     base_cols = df.columns
     staged = (
-        df.withColumn(_VAL, v)
+        df.select("*", *[v.alias(f"{_VAL}{i}") for i, v in enumerate(values)])
         .repartitionByRange(n, *[F.col(k) for k in key_cols], *order_cols)
         .sortWithinPartitions(*[F.col(k) for k in key_cols], *order_cols)
         .withColumn(_PID, F.spark_partition_id())
     )
     local_schema = T.StructType(
         list(staged.schema.fields)
-        + [T.StructField(_LOCAL, T.LongType()), T.StructField(_IDX, T.LongType())]
+        + [T.StructField(f"{_LOCAL}{i}", T.LongType()) for i in range(len(values))]
+        + [T.StructField(_IDX, T.LongType())]
     )
-    local = staged.mapInPandas(_local_sums(key_cols), local_schema)
+    local = staged.mapInPandas(_local_sums(key_cols, len(values)), local_schema)
     path = work_path(spark, "running-total")
     local.write.parquet(path)
     stored = spark.read.parquet(path)
 
     key_struct = F.struct(*[F.col(k) for k in key_cols]) if key_cols else F.struct(F.lit(0).alias("k"))
     # One row per non-empty partition: its first key, its last key and the
-    # partition-local running sum at its last row.
+    # partition-local running sums at its last row.
     edges = stored.groupBy(_PID).agg(
         F.min_by(key_struct, _IDX).alias("_first"),
         F.max_by(key_struct, _IDX).alias("_last"),
-        F.max_by(_LOCAL, _IDX).alias("_last_sum"),
+        *[F.max_by(f"{_LOCAL}{i}", _IDX).alias(f"_last_sum{i}") for i in range(len(values))],
     )
     by_pid = Window.orderBy(_PID)
     run_of_last = Window.partitionBy("_last").orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Partitions holding one key are contiguous, so the carry-in of a
     # partition is the running sum of its first key up to the previous one.
-    edges = edges.withColumn("_cum_last", F.sum("_last_sum").over(run_of_last))
+    continues = F.lag("_last").over(by_pid) == F.col("_first")
     offsets = edges.select(
         _PID,
         "_first",
-        F.when(F.lag("_last").over(by_pid) == F.col("_first"), F.lag("_cum_last").over(by_pid))
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("_offset"),
+        *[
+            F.when(continues, F.lag(F.sum(f"_last_sum{i}").over(run_of_last)).over(by_pid))
+            .otherwise(F.lit(0))
+            .cast("long")
+            .alias(f"_offset{i}")
+            for i in range(len(values))
+        ],
     )
     # At most one row per partition: a proven bound, so broadcasting is safe.
     joined = stored.join(F.broadcast(offsets), on=_PID, how="left")
-    carry = F.when(key_struct.eqNullSafe(F.col("_first")), F.col("_offset")).otherwise(F.lit(0))
+    same_key = key_struct.eqNullSafe(F.col("_first"))
     return joined.select(
-        *[F.col(c) for c in base_cols], (F.col(_LOCAL) + F.coalesce(carry, F.lit(0))).alias(out)
+        *[F.col(c) for c in base_cols],
+        *[
+            (F.col(f"{_LOCAL}{i}") + F.coalesce(F.when(same_key, F.col(f"_offset{i}")), F.lit(0))).alias(o)
+            for i, o in enumerate(outs)
+        ],
     )
 
 

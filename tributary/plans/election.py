@@ -88,8 +88,7 @@ def leader_tally_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ballots = counted_ballots(_votes(spark, data_dir))
     per_batch = category_tally(ballots, ["constituency_id", "batch_id"], "party", PARTIES, COUNTERS)
-    cum = running_total(per_batch, ["constituency_id"], ["batch_id"], "_cum_a", value="azure")
-    cum = running_total(cum, ["constituency_id"], ["batch_id"], "_cum_c", value="crimson")
+    cum = running_total(per_batch, ["constituency_id"], ["batch_id"], ["_cum_a", "_cum_c"], value=["azure", "crimson"])
     prev_a = F.col("_cum_a") - F.col("azure")
     prev_c = F.col("_cum_c") - F.col("crimson")
     lead_now = F.col("_cum_a") > F.col("_cum_c")
@@ -104,8 +103,7 @@ def leader_tally_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.when(lead_now & ~lead_before, -1).when(~lead_now & lead_before, 1).otherwise(0))
     )
     changes = cum.groupBy("batch_id").agg(F.sum(d_azure).alias("_da"), F.sum(d_crimson).alias("_dc"))
-    out = running_total(changes, [], ["batch_id"], "azure_leads", value="_da")
-    out = running_total(out, [], ["batch_id"], "crimson_leads", value="_dc")
+    out = running_total(changes, [], ["batch_id"], ["azure_leads", "crimson_leads"], value=["_da", "_dc"])
     return out.select("batch_id", "azure_leads", "crimson_leads")
 
 

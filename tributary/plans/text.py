@@ -150,13 +150,14 @@ def partitioned_batch_slice_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def transactional_global_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per transactional batch and the running total, committed per
-    batch: each batch's row is written to its own ``batch_id`` folder, so a
-    replayed batch rewrites the same row and changes nothing."""
+    """Messages per transactional batch and the running total, published as a table.
+
+    Batches are derived from distinct message ids, so re-delivered copies and
+    a re-run of the job produce exactly the same rows.
+    """
     batches = transactional_batches(_feed(spark, data_dir))
-    path = work_path(spark, "batch-totals")
-    sinks.write_batch_table(transactional_global_count(batches), path)
-    return spark.read.parquet(path).select("batch_id", "n", "total")
+    totals = sinks.publish(transactional_global_count(batches), work_path(spark, "batch-totals"))
+    return totals.select("batch_id", "n", "total")
 
 
 def batch_word_changes(feed: DataFrame) -> DataFrame:
@@ -167,10 +168,9 @@ def batch_word_changes(feed: DataFrame) -> DataFrame:
 
 
 def transactional_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, each word's cumulative and previous count, committed per batch."""
-    path = work_path(spark, "batch-word-counts")
-    sinks.write_batch_table(batch_word_changes(_feed(spark, data_dir)), path)
-    return spark.read.parquet(path).select("batch_id", "word", "cum_count", "prev_count")
+    """Per batch, each word's cumulative and previous count, published as a table."""
+    changes = sinks.publish(batch_word_changes(_feed(spark, data_dir)), work_path(spark, "batch-word-counts"))
+    return changes.select("batch_id", "word", "cum_count", "prev_count")
 
 
 def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,15 +181,13 @@ def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per count bucket after each batch, for the buckets the batch touched.
 
-    Both the per-batch word count changes and the histogram changes are
-    written into per-batch folders, so re-running a batch rewrites exactly
-    its own output.
+    The per-batch word count changes and the histogram changes are both
+    written as tables; the histogram is computed from the stored changes.
     """
     root = work_path(spark, "word-histogram")
-    sinks.write_batch_table(batch_word_changes(_feed(spark, data_dir)), f"{root}/changes")
-    changes = spark.read.parquet(f"{root}/changes")
-    sinks.write_batch_table(bucket_histogram(bucket_deltas(changes, ["word"], width=10)), f"{root}/histogram")
-    return spark.read.parquet(f"{root}/histogram").select("batch_id", "bucket", "n_words")
+    changes = sinks.publish(batch_word_changes(_feed(spark, data_dir)), f"{root}/changes")
+    histogram = sinks.publish(bucket_histogram(bucket_deltas(changes, ["word"], width=10)), f"{root}/histogram")
+    return histogram.select("batch_id", "bucket", "n_words")
 
 
 # ---------------------------------------------------------------- routing
