@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.windows import window_start
+from tributary.session import shuffle_partitions
 
 
 def batch_join(
@@ -170,7 +171,7 @@ def one_to_one_join(
             *payload_fields,
         ]
     )
-    ordered = arrivals.repartition("_key").sortWithinPartitions("_key", "_ts", "_src")
+    ordered = arrivals.repartition(shuffle_partitions(arrivals.sparkSession), "_key").sortWithinPartitions("_key", "_ts", "_src")
     result = ordered.mapInPandas(
         _protocol(names, payload_cols, timeout_seconds * 1_000_000, out_schema.fieldNames()), out_schema
     )

@@ -7,8 +7,9 @@ group's rows in chunks so that memory does not grow with the group:
 
 * ``flat_map``: zero or more output rows per input row, appended to it.
 * ``keep_if``: a vectorised predicate.
-* ``combine``: a mergeable aggregate.  Partials are merged inside each
-  partition before the shuffle, so a hot key sends one partial per partition.
+* ``combine``: a mergeable aggregate, merged with vectorised pandas group-bys.
+  Partials are merged inside each partition before the shuffle, so a hot key
+  sends one partial per partition.
 * ``fold`` and ``aggregate_groups``: sequential accumulators over each group's
   rows in a given order.  Rows are hash-partitioned by key and sorted; one
   pass carries the accumulator of the current group only.
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tributary.session import shuffle_partitions
+
 Key = tuple
 
 
@@ -94,58 +97,62 @@ def combine(
     df: DataFrame,
     keys: Sequence[str],
     init: Callable[[pd.DataFrame], pd.DataFrame],
-    merge: Callable[[pd.DataFrame], dict],
+    merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame],
     acc_fields: Sequence[T.StructField],
     zero: dict | None = None,
 ) -> DataFrame:
     """A mergeable aggregate per key.
 
-    ``init(rows)`` returns one accumulator per row (columns ``acc_fields``);
-    ``merge(accs)`` reduces any number of accumulators of one key to one
-    (it must be associative and commutative); ``zero`` is the accumulator of
-    no rows, returned for an empty input when ``keys`` is empty.
+    ``init(rows)`` returns one accumulator per row (columns ``acc_fields``).
+    ``merge(accs, by)`` reduces a frame of accumulators to one row per value
+    of the ``by`` columns (for example with ``accs.groupby(by).agg(...)``); it
+    must be associative and commutative.  ``zero`` is the accumulator of no
+    rows, returned for an empty input when ``keys`` is empty.
+
+    Partials are merged inside each partition before the shuffle, so a key
+    sends at most one partial per partition; the partials are then
+    hash-partitioned by key and merged again.
     """
-    key_fields = [df.schema[k] for k in keys]
+    group_keys = list(keys) if keys else ["_all"]
+    key_fields = [df.schema[k] for k in keys] if keys else [T.StructField("_all", T.IntegerType())]
     schema = T.StructType(key_fields + list(acc_fields))
     acc_names = [f.name for f in acc_fields]
-    group_keys = list(keys) if keys else ["_all"]
+    columns = [*group_keys, *acc_names]
 
-    def reduce_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if keys:
-            for key, grp in pdf.groupby(list(keys), dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                rows.append({**dict(zip(keys, _key_of(key))), **merge(grp[acc_names])})
-        elif not pdf.empty:
-            rows.append(merge(pdf[acc_names]))
-        return pd.DataFrame(rows, columns=[*keys, *acc_names])
+    def reduce_frame(frame: pd.DataFrame) -> pd.DataFrame:
+        merged = merge(frame, group_keys)
+        if not isinstance(merged.index, pd.RangeIndex) or any(k not in merged.columns for k in group_keys):
+            merged = merged.reset_index()
+        return merged[columns]
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            accs = init(pdf.reset_index(drop=True))
-            part = pd.concat([pdf[list(keys)].reset_index(drop=True), accs[acc_names].reset_index(drop=True)], axis=1)
+            pdf = pdf.reset_index(drop=True)
+            accs = init(pdf).reset_index(drop=True)
+            key_part = pdf[list(keys)] if keys else pd.DataFrame({"_all": [0] * len(pdf)})
+            part = pd.concat([key_part.reset_index(drop=True), accs[acc_names]], axis=1)
             merged = reduce_frame(part if merged is None else pd.concat([merged, part], ignore_index=True))
         if merged is not None and not merged.empty:
             yield merged
 
+    def finals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            merged = reduce_frame(pdf if merged is None else pd.concat([merged, pdf], ignore_index=True))
+        if merged is not None and not merged.empty:
+            yield merged
+
     partial = df.mapInPandas(partials, schema)
     if not keys:
-        zero_row = df.sparkSession.createDataFrame([tuple(zero[n] for n in acc_names)] if zero else [], T.StructType(list(acc_fields)))
-        partial = partial.unionByName(zero_row).withColumn("_all", F.lit(0))
-        final_schema = T.StructType([T.StructField("_all", T.IntegerType())] + list(acc_fields))
-    else:
-        final_schema = schema
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = {c: pdf[c].iloc[0] for c in group_keys}
-        out.update(merge(pdf[acc_names]))
-        return pd.DataFrame([out], columns=final_schema.fieldNames())
-
-    result = partial.groupBy(*group_keys).applyInPandas(final, final_schema)
-    return result.drop("_all") if not keys else result
+        zero_rows = [tuple([0] + [zero[n] for n in acc_names])] if zero else []
+        partial = partial.unionByName(df.sparkSession.createDataFrame(zero_rows, schema)).coalesce(1)
+        return partial.mapInPandas(finals, schema).drop("_all")
+    return partial.repartition(*keys).mapInPandas(finals, schema)
 
 
 def aggregate_groups(
@@ -165,7 +172,7 @@ def aggregate_groups(
     """
     if not keys:
         raise ValueError("aggregate_groups needs at least one key column")
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    ordered = df.repartition(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current: Key | None = None
@@ -245,7 +252,7 @@ def stateful_apply(
     """
     if not keys:
         raise ValueError("stateful_apply needs at least one key column")
-    ordered = df.repartition(*keys).sortWithinPartitions(*keys, batch)
+    ordered = df.repartition(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys, batch)
     group_cols = [*keys, batch]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -67,13 +67,11 @@ def score_acc(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def merge_score_accs(accs: pd.DataFrame) -> dict:
-    top = accs["max_score"].max()
-    return {
-        "total": int(accs["total"].sum()),
-        "n_rows": int(accs["n_rows"].sum()),
-        "max_score": None if pd.isna(top) else int(top),
-    }
+def merge_score_accs(accs: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    merged = accs.groupby(by, dropna=False, sort=False).agg(
+        total=("total", "sum"), n_rows=("n_rows", "sum"), max_score=("max_score", "max")
+    )
+    return merged.reset_index()
 
 
 def user_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
