@@ -124,3 +124,49 @@ def test_token_windows_survive_restart(spark, sf001, dirs):
     got = rows(jobs.read_token_windows(spark, dirs["out"]), cols)
     expected = rows(token_count_windows(read_table(spark, sf001, "sentence_feed"), 1000), cols)
     assert got == expected
+
+
+def test_time_window_streams_equal_tables(spark, sf001, dirs, scratch):
+    from tributary.plans.scores import sliding_window_sum
+    from tributary.plans.text import token_count_sliding_time
+
+    files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 3)
+    stage(files[:2], dirs["source"])
+    jobs.token_count_window_stream(spark, dirs["source"], dirs["out"], dirs["chk"], "6 seconds", "3 seconds", 1)
+    stage(files[2:], dirs["source"])
+    jobs.token_count_window_stream(spark, dirs["source"], dirs["out"], dirs["chk"], "6 seconds", "3 seconds", 1)
+    cols = ["window_start", "window_end", "n_tokens"]
+    published = jobs.read_published(spark, dirs["out"], ["window_start", "window_end"], ["n_tokens"])
+    assert rows(published, cols) == rows(token_count_sliding_time(spark, sf001), cols)
+
+    prep, source = os.path.join(scratch, "prep2"), os.path.join(scratch, "source2")
+    os.makedirs(prep)
+    os.makedirs(source)
+    # Files cut by seq rather than time, so later files hold late rows.
+    stage(split_feed(sf001, "scores", "seq", prep, 3), source)
+    out, chk = os.path.join(scratch, "sums"), os.path.join(scratch, "sums-chk")
+    jobs.score_window_sum_stream(spark, source, out, chk, "10 seconds", "5 seconds", 1)
+    cols = ["window_start", "window_end", "total"]
+    published = jobs.read_published(spark, out, ["window_start", "window_end"], ["total"])
+    assert rows(published, cols) == rows(sliding_window_sum(spark, sf001), cols)
+
+
+def test_window_join_stream_equals_table(spark, sf001, scratch):
+    from tributary.plans.contacts import windowed_contact_join
+    from tributary.sources.tables import read_stream
+
+    sources = {}
+    for feed in ("contacts", "contact_traits"):
+        prep, source = os.path.join(scratch, f"prep-{feed}"), os.path.join(scratch, f"src-{feed}")
+        os.makedirs(prep)
+        os.makedirs(source)
+        stage(split_feed(sf001, feed, "batch_id", prep, 2), source)
+        sources[feed] = source
+    left = read_stream(spark, sources["contacts"], "contacts", 1).select("contact_id", "name", "tel", "seen_at")
+    right = read_stream(spark, sources["contact_traits"], "contact_traits", 1).select(
+        "contact_id", "sex", "age", F.col("seen_at").alias("trait_seen_at")
+    )
+    out, chk = os.path.join(scratch, "joined"), os.path.join(scratch, "joined-chk")
+    jobs.window_join_stream(left, right, ["contact_id"], "seen_at", "trait_seen_at", 20, out, chk)
+    cols = ["window_start", "contact_id", "name", "tel", "sex", "age"]
+    assert rows(spark.read.parquet(out), cols) == rows(windowed_contact_join(spark, sf001), cols)

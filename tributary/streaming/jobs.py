@@ -232,3 +232,98 @@ def token_windows_stream(
 
 def read_token_windows(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop("epoch")
+
+
+def windowed_aggregate_stream(
+    stream: DataFrame,
+    ts: str,
+    size: str,
+    slide: str | None,
+    aggs: Sequence,
+    out_path: str,
+    checkpoint: str,
+    keys: Sequence[str] = (),
+    delay: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Aggregates per time window (and ``keys``) of a stream, published per
+    micro-batch.
+
+    Without ``delay`` no row is ever dropped for lateness: every window stays
+    in the state store and a late row updates its window when it arrives.
+    With ``delay`` a watermark bounds the state, and rows later than the
+    delay may be dropped.
+    """
+    if delay:
+        stream = stream.withWatermark(ts, delay)
+    window = F.window(ts, size, slide) if slide else F.window(ts, size)
+    grouped = stream.groupBy(window.alias("window"), *keys).agg(*aggs)
+    flat = grouped.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        *[c for c in grouped.columns if c != "window"],
+    )
+    return publish_updates(flat, out_path, checkpoint, available_now)
+
+
+def token_count_window_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, size: str, slide: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Tokens sent per time window of the sentence stream."""
+    stream = read_stream(spark, source, "sentence_feed", max_files_per_trigger)
+    rows = stream.select("sent_at", token_count("sentence").alias("_t")).where(F.col("_t") > 0)
+    return windowed_aggregate_stream(
+        rows, "sent_at", size, slide, [F.sum("_t").cast("long").alias("n_tokens")], out_path, checkpoint,
+        available_now=available_now,
+    )
+
+
+def score_window_sum_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, size: str, slide: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Sum of scores per time window of the score stream."""
+    stream = read_stream(spark, source, "scores", max_files_per_trigger)
+    return windowed_aggregate_stream(
+        stream, "scored_at", size, slide, [long_sum("score").alias("total")], out_path, checkpoint,
+        available_now=available_now,
+    )
+
+
+def window_join_stream(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_ts: str,
+    right_ts: str,
+    seconds: int,
+    out_path: str,
+    checkpoint: str,
+    delay: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Inner join of two streams on keys and the same tumbling window, with
+    the matches appended to a Parquet table.
+
+    Without ``delay`` both sides are kept in the state store, so a partner
+    arriving late still matches; with ``delay`` watermarks bound that state.
+    """
+    from tributary.operators.windows import window_start
+
+    lw = left.withColumn("window_start", window_start(left_ts, seconds))
+    rw = right.withColumn("_r_window_start", window_start(right_ts, seconds))
+    if delay:
+        lw = lw.withWatermark(left_ts, delay)
+        rw = rw.withWatermark(right_ts, delay)
+    renamed = rw
+    for k in on:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = F.col("window_start") == F.col("_r_window_start")
+    for k in on:
+        cond = cond & (F.col(k) == F.col(f"_r_{k}"))
+    joined = lw.join(renamed, cond, "inner")
+    rest_left = [c for c in left.columns if c not in on]
+    rest_right = [c for c in right.columns if c not in on]
+    out = joined.select("window_start", *on, *rest_left, *rest_right)
+    writer = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
