@@ -47,8 +47,9 @@ def test_random_arrivals_match_brute_force(spark):
     for src in (0, 1):
         part = [(k, epoch + dt.timedelta(microseconds=t), i, 1) for k, t, s, i in rows if s == src]
         frames.append(spark.createDataFrame(part, schema))
-    out = one_to_one_join({"a": frames[0], "b": frames[1]}, "k", "ts", 30).collect()
-    matched = sorted((r.a__ident, r.b__ident, int(r.ts.timestamp() * 1_000_000)) for r in out if r.kind == "matched")
+    joined = one_to_one_join({"a": frames[0], "b": frames[1]}, "k", "ts", 30)
+    out = joined.withColumn("ts_us", F.unix_micros("ts")).collect()
+    matched = sorted((r.a__ident, r.b__ident, r.ts_us) for r in out if r.kind == "matched")
     expired = sorted((r.a__ident if r.source == "a" else r.b__ident) for r in out if r.kind == "expired")
     conflicts = sorted((r.a__ident if r.source == "a" else r.b__ident) for r in out if r.kind == "conflict")
     assert (matched, expired, conflicts) == brute_force(rows, 30_000_000)

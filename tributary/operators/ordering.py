@@ -3,18 +3,20 @@
 A window function ``sum(v) over (partition by key order by o)`` sends every row
 of a key to one task.  When one key holds a large share of the rows (a common
 word, a busy constituency, a feed with few source partitions) that task holds
-the whole key.  ``running_total`` computes the same result in three steps that
-each stay balanced:
+the whole key.  ``running_total`` computes the same result with every step
+balanced and inside the JVM:
 
 1. Range-partition the rows by ``(keys, order)``.  A hot key is cut into many
    contiguous partitions; all rows with equal ``(keys, order)`` share one.
-2. Inside each sorted partition, a streaming pass adds up values per key and
-   carries the running sum from one Arrow batch to the next.
-3. The partition ids and local sums are written to a table in the shared
-   checkpoint folder.  A key continues from earlier partitions only when it
-   is the first key of its partition; a table with one row per partition (so
-   its size is bounded by the partition count) gives that carry-in, and it is
-   broadcast and added.
+   Each row is tagged with its partition id.
+2. Write the rows as a table bucketed by that id, below the shared checkpoint
+   folder.  This fixes the partition ids (however often the result is read)
+   and cuts the lineage; reading it back is already partitioned by id, so
+3. a window ``partitionBy(id, keys)`` gives the partition-local running sums
+   without another shuffle, and
+4. a key continues from earlier partitions only when it is the first key of
+   its partition.  A table with one row per partition (so its size is bounded
+   by the partition count) gives that carry-in; it is broadcast and added.
 
 Ties in the order (identical rows) get consecutive values in an unspecified
 order, exactly like ``row_number``.
@@ -22,68 +24,16 @@ order, exactly like ``row_number``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tributary.session import shuffle_partitions, work_path
 
 _PID = "_rt_pid"
 _VAL = "_rt_val"
-_LOCAL = "_rt_local"
-_IDX = "_rt_idx"
-
-
-def _local_sums(key_cols: list[str], n_values: int):
-    """Per-partition running sums of the value columns by key over sorted
-    Arrow batches, carried from one batch to the next.
-
-    Also numbers the rows of the partition (``_IDX``) so that its first and
-    last rows can be found later.
-    """
-    value_cols = [f"{_VAL}{i}" for i in range(n_values)]
-    local_cols = [f"{_LOCAL}{i}" for i in range(n_values)]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key: tuple | None = None
-        carry = [0] * n_values
-        next_idx = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if key_cols:
-                same = pd.Series(True, index=pdf.index)
-                for k in key_cols:
-                    col = pdf[k]
-                    prev = col.shift()
-                    same &= ((col == prev) | (col.isna() & prev.isna())).fillna(False).astype(bool)
-                same.iloc[0] = False
-                group = (~same).cumsum()
-                first_key = tuple(None if pd.isna(v) else v for v in pdf.loc[0, key_cols].tolist())
-                continues = carry_key is not None and first_key == carry_key
-                last_key = tuple(None if pd.isna(v) else v for v in pdf.loc[len(pdf) - 1, key_cols].tolist())
-            else:
-                group = None
-                continues = carry_key is not None
-                last_key = ()
-            out = {}
-            for i, (vc, lc) in enumerate(zip(value_cols, local_cols)):
-                values = pdf[vc].astype("int64")
-                local = values.groupby(group).cumsum() if group is not None else values.cumsum()
-                if continues:
-                    local = local.where(group != group.iloc[0], local + carry[i]) if group is not None else local + carry[i]
-                carry[i] = int(local.iloc[-1])
-                out[lc] = local.astype("int64")
-            carry_key = last_key
-            out[_IDX] = pd.Series(range(next_idx, next_idx + len(pdf)), dtype="int64")
-            next_idx += len(pdf)
-            yield pdf.assign(**out)
-
-    return run
 
 
 def running_total(
@@ -100,9 +50,8 @@ def running_total(
     global running total.  Null values count as 0.  Several values can be
     summed in the same pass: give lists for ``value`` and ``out``.
 
-    The range-partitioned rows with their partition-local sums are written once
-    to a table below ``spark.checkpoint.dir``: the partition ids then stay
-    fixed however often the result is read, and the lineage is cut.
+    ``order`` is given as column names (or columns over them); the ordered
+    rows are stored once as a bucketed table below ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
@@ -118,30 +67,25 @@ def running_total(
         ]
     if len(values) != len(outs):
         raise ValueError("give one output name per value")
+    vals = [f"{_VAL}{i}" for i in range(len(values))]
     base_cols = df.columns
     staged = (
-        df.select("*", *[v.alias(f"{_VAL}{i}") for i, v in enumerate(values)])
+        df.select("*", *[v.alias(name) for v, name in zip(values, vals)])
         .repartitionByRange(n, *[F.col(k) for k in key_cols], *order_cols)
-        .sortWithinPartitions(*[F.col(k) for k in key_cols], *order_cols)
         .withColumn(_PID, F.spark_partition_id())
     )
-    local_schema = T.StructType(
-        list(staged.schema.fields)
-        + [T.StructField(f"{_LOCAL}{i}", T.LongType()) for i in range(len(values))]
-        + [T.StructField(_IDX, T.LongType())]
-    )
-    local = staged.mapInPandas(_local_sums(key_cols, len(values)), local_schema)
-    path = work_path(spark, "running-total")
-    local.write.parquet(path)
-    stored = spark.read.parquet(path)
+    table = f"running_total_{uuid.uuid4().hex}"
+    staged.write.bucketBy(n, _PID).option("path", work_path(spark, "running-total")).saveAsTable(table)
+    stored = spark.table(table)
 
     key_struct = F.struct(*[F.col(k) for k in key_cols]) if key_cols else F.struct(F.lit(0).alias("k"))
     # One row per non-empty partition: its first key, its last key and the
-    # partition-local running sums at its last row.
-    edges = stored.groupBy(_PID).agg(
-        F.min_by(key_struct, _IDX).alias("_first"),
-        F.max_by(key_struct, _IDX).alias("_last"),
-        *[F.max_by(f"{_LOCAL}{i}", _IDX).alias(f"_last_sum{i}") for i in range(len(values))],
+    # sums of the last key's values within it.
+    per_key = stored.groupBy(_PID, key_struct.alias("_key")).agg(*[F.sum(v).alias(v) for v in vals])
+    edges = per_key.groupBy(_PID).agg(
+        F.min("_key").alias("_first"),
+        F.max("_key").alias("_last"),
+        *[F.max_by(v, "_key").alias(f"_last_{v}") for v in vals],
     )
     by_pid = Window.orderBy(_PID)
     run_of_last = Window.partitionBy("_last").orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -152,21 +96,26 @@ def running_total(
         _PID,
         "_first",
         *[
-            F.when(continues, F.lag(F.sum(f"_last_sum{i}").over(run_of_last)).over(by_pid))
+            F.when(continues, F.lag(F.sum(f"_last_{v}").over(run_of_last)).over(by_pid))
             .otherwise(F.lit(0))
             .cast("long")
-            .alias(f"_offset{i}")
-            for i in range(len(values))
+            .alias(f"_offset_{v}")
+            for v in vals
         ],
     )
+    # The stored table is bucketed by partition id, so this window needs no shuffle.
+    local = Window.partitionBy(_PID, *key_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_local = stored.select("*", *[F.sum(v).over(local).alias(f"_local_{v}") for v in vals])
     # At most one row per partition: a proven bound, so broadcasting is safe.
-    joined = stored.join(F.broadcast(offsets), on=_PID, how="left")
+    joined = with_local.join(F.broadcast(offsets), on=_PID, how="left")
     same_key = key_struct.eqNullSafe(F.col("_first"))
     return joined.select(
         *[F.col(c) for c in base_cols],
         *[
-            (F.col(f"{_LOCAL}{i}") + F.coalesce(F.when(same_key, F.col(f"_offset{i}")), F.lit(0))).alias(o)
-            for i, o in enumerate(outs)
+            (F.col(f"_local_{v}") + F.coalesce(F.when(same_key, F.col(f"_offset_{v}")), F.lit(0))).alias(o)
+            for v, o in zip(vals, outs)
         ],
     )
 
