@@ -67,24 +67,38 @@ def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=schema.fieldNames())
 
 
-def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], out_fields: Sequence[T.StructField]) -> DataFrame:
+def flat_map(
+    df: DataFrame,
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    out_fields: Sequence[T.StructField],
+    in_cols: Sequence[str] | None = None,
+) -> DataFrame:
     """Append the outputs of ``fn`` to the rows they came from.
 
-    ``fn`` gets a batch of rows (index 0..n-1) and returns a DataFrame with
-    the ``out_fields`` columns whose index says which input row each output
-    row belongs to: a label may repeat (several outputs) or be absent (none).
+    ``fn`` gets a batch of rows (the ``in_cols``, all columns by default,
+    index 0..n-1) and returns a DataFrame with the ``out_fields`` columns whose
+    index says which input row each output row belongs to: a label may repeat
+    (several outputs) or be absent (none).
+
+    Only the inputs and the outputs cross into Python: each row's outputs
+    come back as one array, and Spark's generator repeats the row's own
+    fields for them.
     """
-    schema = T.StructType(list(df.schema.fields) + list(out_fields))
+    cols = list(in_cols or df.columns)
     names = [f.name for f in out_fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pdf = pdf.reset_index(drop=True)
-            produced = fn(pdf)
-            base = pdf.loc[produced.index].reset_index(drop=True)
-            yield pd.concat([base, produced[names].reset_index(drop=True)], axis=1)
-
-    return df.mapInPandas(run, schema)
+    item = T.StructType(list(out_fields))
+
+    @F.pandas_udf(T.ArrayType(item))
+    def outputs(rows: pd.DataFrame) -> pd.Series:
+        rows = rows.reset_index(drop=True)
+        produced = fn(rows)
+        records = produced[names].to_dict("records")
+        grouped: dict = {}
+        for label, record in zip(produced.index.tolist(), records):
+            grouped.setdefault(label, []).append(record)
+        return pd.Series([grouped.get(i, []) for i in range(len(rows))])
+
+    return df.select("*", F.inline(outputs(F.struct(*[F.col(c) for c in cols]))))
 
 
 def keep_if(df: DataFrame, cols: Sequence[str], fn: Callable[..., pd.Series]) -> DataFrame:

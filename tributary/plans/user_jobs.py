@@ -39,7 +39,8 @@ def user_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence row, once per word, with the word and its position appended."""
     feed = read_table(spark, data_dir, "sentence_feed")
     return flat_map(
-        feed, sentence_words, [T.StructField("token_no", T.IntegerType()), T.StructField("word", T.StringType())]
+        feed, sentence_words, [T.StructField("token_no", T.IntegerType()), T.StructField("word", T.StringType())],
+        in_cols=["sentence"],
     )
 
 
