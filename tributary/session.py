@@ -31,7 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write published tables, quarantine tables and stream checkpoints
     below it, so that every executor (and a restarted job) sees them.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = None
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext expose only the conf
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -103,9 +103,23 @@ def write_batch_table(df: DataFrame, path: str, batch: str = "batch_id") -> None
     )
 
 
-def jdbc_state_sink(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Append ``(key, total, txid, ...)`` rows to a relational table over JDBC."""
-    df.write.mode("append").jdbc(url, table, properties=properties or {})
+def jdbc_state_sink(
+    df: DataFrame, url: str, table: str, keys: Sequence[str] = ("tel",), batch: str = "txid",
+    properties: dict[str, str] | None = None,
+) -> None:
+    """Append ``(key, total, txid, ...)`` rows to a relational table over JDBC.
+
+    Rows whose ``(keys, batch)`` are already stored are left out first, so a
+    write that failed half-way can simply be retried.
+    """
+    props = properties or {}
+    spark = df.sparkSession
+    try:
+        stored = spark.read.jdbc(url, table, properties=props).select(*keys, batch)
+        df = df.join(stored, on=[*keys, batch], how="left_anti")
+    except Exception:  # the table does not exist yet: nothing is stored
+        pass
+    df.write.mode("append").jdbc(url, table, properties=props)
 
 
 def jdbc_state_read(spark: SparkSession, keys: DataFrame, key: str, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
