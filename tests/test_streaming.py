@@ -170,3 +170,48 @@ def test_window_join_stream_equals_table(spark, sf001, scratch):
     jobs.window_join_stream(left, right, ["contact_id"], "seen_at", "trait_seen_at", 20, out, chk)
     cols = ["window_start", "contact_id", "name", "tel", "sex", "age"]
     assert rows(spark.read.parquet(out), cols) == rows(windowed_contact_join(spark, sf001), cols)
+
+
+def test_hourly_word_counts_stream_equals_table(spark, sf001, dirs):
+    from tributary.plans.text import hourly_word_counts
+
+    files = split_feed(sf001, "sentence_feed", "pos", dirs["prep"], 3)
+    stage(files, dirs["source"])
+    jobs.hourly_word_counts_stream(spark, dirs["source"], dirs["out"], dirs["chk"], 1)
+    cols = ["window_start", "window_end", "word", "n"]
+    published = jobs.read_published(spark, dirs["out"], ["window_start", "window_end", "word"], ["n"])
+    assert rows(published, cols) == rows(hourly_word_counts(spark, sf001), cols)
+
+
+def test_state_update_stream_keeps_state_across_batches(spark, sf001, dirs):
+    from pyspark.sql import types as T
+
+    from tributary.operators.user import stateful_apply_stream
+    from tributary.plans.user_jobs import tally_update
+    from tributary.sources.tables import read_stream
+
+    files = split_feed(sf001, "votes", "batch_id", dirs["prep"], 3)
+    stage(files, dirs["source"])
+    stream = read_stream(spark, dirs["source"], "votes", 1).where(
+        F.col("party").isin("Azure", "Crimson") & F.col("constituency_id").isNotNull()
+    )
+    schema = T.StructType([
+        T.StructField("constituency_id", T.IntegerType()),
+        T.StructField("azure", T.LongType()),
+        T.StructField("crimson", T.LongType()),
+    ])
+    updates = stateful_apply_stream(
+        stream, ["constituency_id"], lambda _k: {"azure": 0, "crimson": 0}, tally_update,
+        lambda key, state: [{"constituency_id": key[0], **state}], schema,
+    )
+    query = jobs.publish_updates(updates, dirs["out"], dirs["chk"])
+    assert query.exception() is None
+    published = jobs.read_published(spark, dirs["out"], ["constituency_id"], ["azure", "crimson"])
+    votes = read_table(spark, sf001, "votes").where(
+        F.col("party").isin("Azure", "Crimson") & F.col("constituency_id").isNotNull()
+    )
+    expected = votes.groupBy("constituency_id").agg(
+        F.count_if(F.col("party") == "Azure").alias("azure"), F.count_if(F.col("party") == "Crimson").alias("crimson")
+    )
+    cols = ["constituency_id", "azure", "crimson"]
+    assert rows(published, cols) == rows(expected, cols)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -93,3 +93,14 @@ def partition_profile(df: DataFrame, n: int, keys: Sequence[str] = (), out: str
     and tag each row with the partition it landed in."""
     spread = df.repartition(n, *keys) if keys else df.repartition(n)
     return spread.withColumn(out, F.spark_partition_id())
+
+
+def peek(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Pass rows through unchanged while counting them.
+
+    The count is available as ``observation.get["rows"]`` once the returned
+    DataFrame has been consumed by an action (or, on a stream, in the
+    query's progress reports under ``observedMetrics``).
+    """
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation

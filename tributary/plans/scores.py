@@ -16,7 +16,7 @@ from tributary.operators.aggregates import (
     partition_sum as sum_per_partition,
 )
 from tributary.operators.batching import batch_slice as slice_in_order
-from tributary.operators.transforms import derive_sum, partition_profile as spread_over, project
+from tributary.operators.transforms import derive_sum, partition_profile as spread_over, peek, project
 from tributary.operators.windows import sliding_count_window, sliding_time_window, tumbling_count_window
 from tributary.session import work_path
 from tributary.sources.tables import read_table, table_path
@@ -76,12 +76,6 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 PEEK_METRICS: dict[str, Observation] = {}
 
 
-def peek(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Pass rows through unchanged and count them as the observed metric ``rows``."""
-    observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
-
-
 def peek_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score rows unchanged; the row count is reported through an observation
     (``PEEK_METRICS['scores'].get['rows']`` once the result has been consumed)."""

@@ -278,6 +278,19 @@ def token_count_window_stream(
     )
 
 
+def hourly_word_counts_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Occurrences of each word per hour of sending time, from the sentence stream."""
+    stream = read_stream(spark, source, "sentence_feed", max_files_per_trigger)
+    words = stream.select("sent_at", F.explode(token_array("sentence")).alias("word"))
+    return windowed_aggregate_stream(
+        words, "sent_at", "1 hour", None, [F.count(F.lit(1)).alias("n")], out_path, checkpoint, keys=["word"],
+        available_now=available_now,
+    )
+
+
 def score_window_sum_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, size: str, slide: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True,
