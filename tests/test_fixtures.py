@@ -226,3 +226,17 @@ def test_replay_modes(spark):
     assert (tx.total, tx.txid) == (8, 2)
     op = replay_safe_totals(log, ["key"], "value", "opaque").collect()[0]
     assert (op.total, op.txid, op.prev_total) == (9, 2, 5)
+
+
+def test_attempt_is_chosen_among_all_lines(spark):
+    from tributary.plans.billing import charge_totals
+
+    # Batch 1: attempt 1 holds only a bad line, attempt 2 a good one; the first attempt still decides.
+    lines = spark.createDataFrame(
+        [(1, 1, 1, "186    5"), (1, 1, 2, "186\t7"), (2, 2, 1, "186\t3")],
+        "line_id long, batch_id long, attempt int, line string",
+    )
+    tx = {r.tel: (r.total, r.txid) for r in charge_totals(lines, "transactional").collect()}
+    assert tx == {"186": (3, 2)}
+    op = {r.tel: (r.total, r.txid, r.prev_total) for r in charge_totals(lines, "opaque").collect()}
+    assert op == {"186": (10, 2, 7)}

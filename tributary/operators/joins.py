@@ -171,7 +171,12 @@ def one_to_one_join(
             *payload_fields,
         ]
     )
-    ordered = arrivals.repartition(shuffle_partitions(arrivals.sparkSession), "_key").sortWithinPartitions("_key", "_ts", "_src")
+    # Rows of one source at one time are taken in a fixed order (batch, then
+    # fields) so that the outcome does not depend on how the input was split.
+    tie_break = ["_batch", *[f.name for f in payload_fields]]
+    ordered = arrivals.repartition(shuffle_partitions(arrivals.sparkSession), "_key").sortWithinPartitions(
+        "_key", "_ts", "_src", *tie_break
+    )
     result = ordered.mapInPandas(
         _protocol(names, payload_cols, timeout_seconds * 1_000_000, out_schema.fieldNames()), out_schema
     )

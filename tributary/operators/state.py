@@ -119,6 +119,7 @@ def replay_safe_totals(
     attempt: str = "attempt",
     record: str | None = None,
     out: str = "total",
+    counted: Column | None = None,
 ) -> DataFrame:
     """Totals over a delivery log in which batches may be delivered again.
 
@@ -127,11 +128,15 @@ def replay_safe_totals(
     (``txid``); ``opaque`` counts the last attempt, and also reports the total
     before that batch (``prev_total``, null when it was the key's first).
     ``record`` names a column identifying a record within an attempt; copies
-    of a record count once.
+    of a record count once.  ``counted`` filters the records that contribute
+    (for example valid lines); the attempt of a batch is chosen among all
+    delivered rows before that filter.
     """
     if mode not in ("non_transactional", "transactional", "opaque"):
         raise ValueError(f"unknown mode {mode!r}")
     rows = choose_attempts(log, mode, batch, attempt)
+    if counted is not None:
+        rows = rows.where(counted)
     if mode == "non_transactional":
         return rows.groupBy(*keys).agg(long_sum(value).alias(out))
     if record is not None:

@@ -29,9 +29,13 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 
 def charge_totals(lines: DataFrame, mode: str) -> DataFrame:
-    """Per-phone totals of the valid lines under a replay mode."""
-    valid = parsed_lines(lines).where(F.col("valid"))
-    return replay_safe_totals(valid, ["tel"], "amount", mode, record="line_id")
+    """Per-phone totals of the valid lines under a replay mode.
+
+    The attempt that counts for a batch is chosen among all its delivered
+    lines, valid or not; then only valid lines contribute.
+    """
+    parsed = parsed_lines(lines)
+    return replay_safe_totals(parsed, ["tel"], "amount", mode, record="line_id", counted=F.col("valid"))
 
 
 def billing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
