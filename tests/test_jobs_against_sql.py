@@ -27,6 +27,7 @@ JOBS = {
     "word_count_query": (text.word_count_query, text.WORD_COUNT_QUERY_SQL),
     "word_lookup_present": (text.word_lookup_present, text.WORD_LOOKUP_PRESENT_SQL),
     "kv_multi_get": (text.kv_multi_get, text.KV_MULTI_GET_SQL),
+    "word_state_lookup": (text.word_state_lookup, text.WORD_STATE_LOOKUP_SQL),
     "billing_totals": (billing.billing_totals, billing.BILLING_TOTALS_SQL),
     "billing_rejects": (billing.billing_rejects, billing.BILLING_REJECTS_SQL),
     "charge_totals_non_transactional": (billing.charge_totals_non_transactional, billing.CHARGE_TOTALS_NON_TRANSACTIONAL_SQL),
@@ -47,6 +48,7 @@ JOBS = {
     "name_totals": (contacts.name_totals, contacts.NAME_TOTALS_SQL),
     "topic_by_country": (posts.topic_by_country, posts.TOPIC_BY_COUNTRY_SQL),
     "topic_lookup": (posts.topic_lookup, posts.TOPIC_LOOKUP_SQL),
+    "hourly_topic_counts": (posts.hourly_topic_counts, posts.HOURLY_TOPIC_COUNTS_SQL),
     "batch_slice": (scores.batch_slice, scores.BATCH_SLICE_SQL),
     "batch_group_sum": (scores.batch_group_sum, scores.BATCH_GROUP_SUM_SQL),
     "batch_sum": (scores.batch_sum, scores.BATCH_SUM_SQL),

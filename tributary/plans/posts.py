@@ -54,3 +54,19 @@ req AS (
   FROM requests WHERE method = 'countries' AND args IS NOT NULL),
 item AS (SELECT request_id, unnest(items) AS country, unnest(range(1, len(items) + 1))::INTEGER AS item_no FROM req)
 SELECT request_id, item_no, country, n FROM item LEFT JOIN totals USING (country)"""
+
+
+def hourly_topic_counts(spark: SparkSession, data_dir: str, tag: str = TOPIC_TAG) -> DataFrame:
+    """Posts mentioning the hashtag per country and UTC hour of creation, for
+    trend views of the topic.  Countries are taken as written; null is a group."""
+    from tributary.operators.windows import tumbling_time_window
+
+    matching = filter_contains(_posts(spark, data_dir).select("created_at", "country", "text"), "text", tag)
+    return tumbling_time_window(matching, "created_at", "1 hour", [F.count(F.lit(1)).alias("n")], keys=["country"])
+
+
+HOURLY_TOPIC_COUNTS_SQL = """
+SELECT to_timestamp((epoch_us(created_at) // 3600000000) * 3600) AS window_start,
+       to_timestamp((epoch_us(created_at) // 3600000000) * 3600 + 3600) AS window_end,
+       country, count(*)::BIGINT AS n
+FROM posts WHERE contains(text, '#GoalRush') GROUP BY 1, 2, 3"""

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tributary.functions.text import token_array, token_count, tokenize, tokenize_clean
 from tributary.operators.batching import partitioned_batch_slice
-from tributary.operators.lookups import request_items, state_lookup_sum
+from tributary.operators.lookups import request_items, state_lookup, state_lookup_sum
 from tributary.operators.ordering import running_total
 from tributary.operators.state import bucket_deltas, bucket_histogram, transactional_global_count, transactional_keyed_count
 from tributary.operators.transforms import fan_out, route_by_prefix
@@ -254,6 +254,13 @@ def word_lookup_present(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.join(totals, on="word", how="inner").select("request_id", "token_no", "word", "n")
 
 
+def word_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed word of a word request with its stored count, null when the
+    word was never seen; a word listed twice gives two rows."""
+    totals = word_totals(_feed(spark, data_dir))
+    return state_lookup(_word_requests(spark, data_dir), totals, "word", ["n"], sep=" ", position="token_no")
+
+
 def kv_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decoded count per requested word from the published key-value totals."""
     kv = published_word_totals(spark, data_dir)
@@ -409,3 +416,6 @@ KV_MULTI_GET_SQL = _TOKENS_SQL + _REQUEST_TOKENS_SQL + """
 SELECT request_id, token_no, word AS key, n FROM req_tok LEFT JOIN totals USING (word)"""
 
 RESUMABLE_INGEST_SQL = "SELECT msg_id, part, pos, sent_at, sentence FROM sentence_feed"
+
+WORD_STATE_LOOKUP_SQL = _TOKENS_SQL + _REQUEST_TOKENS_SQL + """
+SELECT request_id, token_no, word, n FROM req_tok LEFT JOIN totals USING (word)"""
