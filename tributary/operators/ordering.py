@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.session import shuffle_partitions, work_path
+from tributary.session import scratch_database, shuffle_partitions, work_path
 
 _PID = "_rt_pid"
 _VAL = "_rt_val"
@@ -74,7 +74,7 @@ def running_total(
         .repartitionByRange(n, *[F.col(k) for k in key_cols], *order_cols)
         .withColumn(_PID, F.spark_partition_id())
     )
-    table = f"running_total_{uuid.uuid4().hex}"
+    table = f"{scratch_database(spark)}.running_total_{uuid.uuid4().hex}"
     staged.write.bucketBy(n, _PID).option("path", work_path(spark, "running-total")).saveAsTable(table)
     stored = spark.table(table)
 

@@ -57,3 +57,16 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+SCRATCH_DATABASE = "tributary_scratch"
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """A catalog database for intermediate tables, stored below the checkpoint root.
+
+    Keeping intermediate tables there leaves the user's own databases untouched.
+    """
+    location = f"{checkpoint_root(spark)}/{SCRATCH_DATABASE}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION '{location}'")
+    return SCRATCH_DATABASE
