@@ -48,13 +48,6 @@ def split_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(branches["male"], branches["female"])
 
 
-def _windowed(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    contacts = _contacts(spark, data_dir).select("contact_id", "name", "tel", "seen_at")
-    traits = _traits(spark, data_dir).select("contact_id", "sex", "age", "seen_at")
-    joined = window_join(contacts, traits, ["contact_id"], "seen_at", "seen_at", WINDOW_SECONDS, how=how)
-    return joined.select("window_start", "contact_id", "name", "tel", "sex", "age")
-
-
 def windowed_contact_join(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts = _contacts(spark, data_dir).select("contact_id", "name", "tel", "seen_at")
     traits = _traits(spark, data_dir).select("contact_id", "sex", "age", F.col("seen_at").alias("trait_seen_at"))

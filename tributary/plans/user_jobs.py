@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.user import aggregate_groups, combine, flat_map, fold, keep_if, stateful_apply, window_apply
