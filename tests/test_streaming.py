@@ -215,3 +215,21 @@ def test_state_update_stream_keeps_state_across_batches(spark, sf001, dirs):
     )
     cols = ["constituency_id", "azure", "crimson"]
     assert rows(published, cols) == rows(expected, cols)
+
+
+def test_running_count_stream_equals_table(spark, sf001, dirs):
+    from tributary.operators.state import running_count
+    from tributary.sources.tables import read_stream
+
+    files = split_feed(sf001, "scores", "seq", dirs["prep"], 3)
+    stage(files, dirs["source"])
+    stream = read_stream(spark, dirs["source"], "scores", 1).select("score_id", "seq", "user_name")
+    counted = jobs.running_count_stream(stream, ["user_name"], ["seq", "score_id"])
+    query = counted.writeStream.format("parquet").option("path", dirs["out"]).option(
+        "checkpointLocation", dirs["chk"]
+    ).trigger(availableNow=True).start()
+    query.awaitTermination()
+    table = running_count(read_table(spark, sf001, "scores").select("score_id", "seq", "user_name"),
+                          ["user_name"], ["seq", "score_id"])
+    cols = ["score_id", "user_name", "running_n"]
+    assert rows(spark.read.parquet(dirs["out"]), cols) == rows(table, cols)

@@ -92,10 +92,9 @@ def category_tally(
     expected to be filtered out beforehand.
     """
     names = list(names or [c.lower() for c in categories])
-    counters = [F.count_if(F.col(col) == F.lit(c)).alias(name) for c, name in zip(categories, names)]
+    counts = [F.count_if(F.col(col) == F.lit(c)) for c in categories]
     if strict:
-        counters.append(
-            F.max(F.when(~F.col(col).isin(*categories) | F.col(col).isNull(), F.raise_error(F.lit("unknown category")))).alias("_check")
-        )
-        return df.groupBy(*keys).agg(*counters).drop("_check")
-    return df.groupBy(*keys).agg(*counters)
+        # The check is part of the first counter, so the optimizer cannot prune it.
+        unknown = F.count_if(~F.coalesce(F.col(col).isin(*categories), F.lit(False)))
+        counts[0] = F.when(unknown > 0, F.raise_error(F.lit(f"{col}: unknown category"))).otherwise(counts[0])
+    return df.groupBy(*keys).agg(*[c.cast("long").alias(name) for c, name in zip(counts, names)])

@@ -340,3 +340,38 @@ def window_join_stream(
     out = joined.select("window_start", *on, *rest_left, *rest_right)
     writer = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
+
+
+def running_count_stream(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "running_n"
+) -> DataFrame:
+    """A key's count so far on every row of a stream, in ``order`` within each
+    micro-batch; the count carries across micro-batches in the state store.
+
+    Rows must arrive in order across micro-batches (as files cut by time do).
+    A key's rows of one micro-batch are sorted in memory, so the micro-batch
+    size (``maxFilesPerTrigger``) bounds that memory.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    schema = T.StructType(list(stream.schema.fields) + [T.StructField(out, T.LongType())])
+    state_schema = T.StructType([T.StructField("count", T.LongType())])
+
+    def count(key, chunks, state):
+        seen = state.get[0] if state.exists else 0
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(list(order), kind="stable")
+        rows[out] = range(seen + 1, seen + len(rows) + 1)
+        state.update((seen + len(rows),))
+        yield rows
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        count, schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def console_sink(stream: DataFrame, rows: int = 20, available_now: bool = True) -> StreamingQuery:
+    """Print a bounded sample of each micro-batch (for watching a stream by eye)."""
+    writer = stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    return _run(writer, available_now)
