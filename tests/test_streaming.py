@@ -233,3 +233,44 @@ def test_running_count_stream_equals_table(spark, sf001, dirs):
                           ["user_name"], ["seq", "score_id"])
     cols = ["score_id", "user_name", "running_n"]
     assert rows(spark.read.parquet(dirs["out"]), cols) == rows(table, cols)
+
+
+def test_one_to_one_join_stream_equals_table(spark, sf001, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tributary.operators.joins import one_to_one_join
+    from tributary.sources.tables import SCHEMAS, read_stream
+
+    sources = {}
+    for feed in ("contacts", "contact_traits"):
+        prep, source = os.path.join(scratch, f"prep-{feed}"), os.path.join(scratch, f"src-{feed}")
+        os.makedirs(prep)
+        os.makedirs(source)
+        files = split_feed(sf001, feed, "seen_at", prep, 3)
+        # A made-up row far in the future moves the watermark past every real row.
+        far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+        sentinel = {f.name: [None] for f in SCHEMAS[feed].fields}
+        sentinel.update({"contact_id": [-1], "batch_id": [0], "seen_at": [far]})
+        schema = pq.read_schema(files[0])
+        last = os.path.join(prep, f"{feed}-999.parquet")
+        pq.write_table(pa.table(sentinel, schema=schema), last)
+        stage(files + [last], source)
+        sources[feed] = source
+    streams = {
+        feed: read_stream(spark, sources[feed], feed, 1) for feed in ("contacts", "contact_traits")
+    }
+    joined = jobs.one_to_one_join_stream(streams, "contact_id", "seen_at", 30, "2 hours")
+    out, chk = os.path.join(scratch, "o2o"), os.path.join(scratch, "o2o-chk")
+    query = joined.writeStream.format("parquet").option("path", out).option("checkpointLocation", chk).trigger(
+        availableNow=True
+    ).start()
+    query.awaitTermination()
+    table = one_to_one_join(
+        {"contacts": read_table(spark, sf001, "contacts"), "contact_traits": read_table(spark, sf001, "contact_traits")},
+        "contact_id", "seen_at", 30,
+    )
+    cols = table.columns
+    got = spark.read.parquet(out).where(F.col("contact_id") != -1)
+    assert rows(got, cols) == rows(table, cols)

@@ -375,3 +375,124 @@ def console_sink(stream: DataFrame, rows: int = 20, available_now: bool = True)
     """Print a bounded sample of each micro-batch (for watching a stream by eye)."""
     writer = stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
     return _run(writer, available_now)
+
+
+def one_to_one_join_stream(
+    sources: dict[str, DataFrame],
+    key: str,
+    ts: str,
+    timeout_seconds: int,
+    delay: str,
+    batch: str = "batch_id",
+) -> DataFrame:
+    """The one-to-one arrival protocol of ``operators.joins.one_to_one_join``
+    on streams.
+
+    Arrivals wait in the state store until the watermark (``delay`` behind
+    the latest time seen) has passed them, and are then handled in
+    ``(time, source)`` order, so the outcome equals the table form for every
+    row not later than ``delay``.  A pending row expires as soon as the
+    watermark is more than the timeout past it, because no later arrival can
+    still reach it in time.  Output rows have the table form's columns.
+    """
+    import json as _json
+
+    import pandas as pd
+    from pyspark.sql import types as T
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    names = list(sources)
+    payload_cols = {n: [c for c in df.columns if c not in (key, ts, batch)] for n, df in sources.items()}
+    first = sources[names[0]]
+    tagged = []
+    for i, name in enumerate(names):
+        df = sources[name]
+        cols = [F.col(key).alias("_key"), F.col(ts).alias("_time"), F.lit(i).alias("_src"), F.col(batch).alias("_batch")]
+        for other in names:
+            for c in payload_cols[other]:
+                dtype = sources[other].schema[c].dataType
+                cols.append((F.col(c) if other == name else F.lit(None).cast(dtype)).alias(f"{other}__{c}"))
+        tagged.append(df.where(F.col(key).isNotNull()).select(*cols))
+    arrivals = tagged[0]
+    for t in tagged[1:]:
+        arrivals = arrivals.unionByName(t)
+    arrivals = arrivals.withWatermark("_time", delay).withColumn("_ts", F.unix_micros("_time"))
+
+    payload_fields = [
+        T.StructField(f"{o}__{c}", sources[o].schema[c].dataType) for o in names for c in payload_cols[o]
+    ]
+    out_schema = T.StructType([
+        T.StructField("kind", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField(key, first.schema[key].dataType),
+        T.StructField("ts", T.LongType()),
+        T.StructField("row_batch", first.schema[batch].dataType),
+        *payload_fields,
+    ])
+    payload_names = [f.name for f in payload_fields]
+    state_schema = T.StructType([T.StructField("state", T.StringType())])
+    timeout_us = timeout_seconds * 1_000_000
+
+    def plain(v):
+        if v is None or (isinstance(v, float) and pd.isna(v)):
+            return None
+        if hasattr(v, "item"):
+            return v.item()
+        if isinstance(v, pd.Timestamp):
+            return v.isoformat()
+        return v
+
+    def run(key_tuple, chunks, state):
+        saved = _json.loads(state.get[0]) if state.exists else {"buffer": [], "pending": {}}
+        buffer, pending = saved["buffer"], saved["pending"]
+        for chunk in chunks:
+            for rec in chunk[["_ts", "_src", "_batch", *payload_names]].to_dict("records"):
+                buffer.append({k: plain(v) for k, v in rec.items()})
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        buffer.sort(key=lambda r: (r["_ts"], r["_src"], r["_batch"], _json.dumps([r[c] for c in payload_names], default=str)))
+        ready = [r for r in buffer if r["_ts"] <= watermark_us]
+        buffer = [r for r in buffer if r["_ts"] > watermark_us]
+        out = []
+
+        def emit(kind, source, row_ts, row_batch, parts):
+            row = {"kind": kind, "source": source, key: key_tuple[0], "ts": row_ts, "row_batch": row_batch}
+            for c in payload_names:
+                row[c] = None
+            for src, rec in parts.items():
+                for c in payload_cols[names[src]]:
+                    row[f"{names[src]}__{c}"] = rec[f"{names[src]}__{c}"]
+            out.append(row)
+
+        def expire(now_us):
+            for src in list(pending):
+                rec = pending[src]
+                if now_us - rec["_ts"] > timeout_us:
+                    emit("expired", names[int(src)], rec["_ts"], rec["_batch"], {int(src): rec})
+                    del pending[src]
+
+        for rec in ready:
+            src = str(rec["_src"])
+            expire(rec["_ts"])
+            if src in pending:
+                emit("conflict", names[int(src)], rec["_ts"], rec["_batch"], {int(src): rec})
+            elif len(pending) == len(names) - 1:
+                parts = {int(s): r for s, r in pending.items()}
+                parts[int(src)] = rec
+                emit("matched", None, rec["_ts"], None, parts)
+                pending.clear()
+            else:
+                pending[src] = rec
+        expire(watermark_us)
+        if buffer or pending:
+            state.update((_json.dumps({"buffer": buffer, "pending": pending}),))
+            wake = [r["_ts"] for r in buffer] + [r["_ts"] + timeout_us + 1 for r in pending.values()]
+            state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    result = arrivals.groupBy("_key").applyInPandasWithState(
+        run, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return result.withColumn("ts", F.timestamp_micros(F.col("ts")))
