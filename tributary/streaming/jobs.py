@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tributary.functions.text import token_array, token_count, tokenize_clean
 from tributary.operators.aggregates import long_sum
 from tributary.operators.ordering import running_total
+from tributary.operators.windows import window_start
 from tributary.sources.tables import read_stream
 
 
@@ -321,8 +326,6 @@ def window_join_stream(
     Without ``delay`` both sides are kept in the state store, so a partner
     arriving late still matches; with ``delay`` watermarks bound that state.
     """
-    from tributary.operators.windows import window_start
-
     lw = left.withColumn("window_start", window_start(left_ts, seconds))
     rw = right.withColumn("_r_window_start", window_start(right_ts, seconds))
     if delay:
@@ -352,10 +355,6 @@ def running_count_stream(
     A key's rows of one micro-batch are sorted in memory, so the micro-batch
     size (``maxFilesPerTrigger``) bounds that memory.
     """
-    import pandas as pd
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     schema = T.StructType(list(stream.schema.fields) + [T.StructField(out, T.LongType())])
     state_schema = T.StructType([T.StructField("count", T.LongType())])
 
@@ -395,12 +394,6 @@ def one_to_one_join_stream(
     watermark is more than the timeout past it, because no later arrival can
     still reach it in time.  Output rows have the table form's columns.
     """
-    import json as _json
-
-    import pandas as pd
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     names = list(sources)
     payload_cols = {n: [c for c in df.columns if c not in (key, ts, batch)] for n, df in sources.items()}
     first = sources[names[0]]
@@ -443,13 +436,13 @@ def one_to_one_join_stream(
         return v
 
     def run(key_tuple, chunks, state):
-        saved = _json.loads(state.get[0]) if state.exists else {"buffer": [], "pending": {}}
+        saved = json.loads(state.get[0]) if state.exists else {"buffer": [], "pending": {}}
         buffer, pending = saved["buffer"], saved["pending"]
         for chunk in chunks:
             for rec in chunk[["_ts", "_src", "_batch", *payload_names]].to_dict("records"):
                 buffer.append({k: plain(v) for k, v in rec.items()})
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        buffer.sort(key=lambda r: (r["_ts"], r["_src"], r["_batch"], _json.dumps([r[c] for c in payload_names], default=str)))
+        buffer.sort(key=lambda r: (r["_ts"], r["_src"], r["_batch"], json.dumps([r[c] for c in payload_names], default=str)))
         ready = [r for r in buffer if r["_ts"] <= watermark_us]
         buffer = [r for r in buffer if r["_ts"] > watermark_us]
         out = []
@@ -484,7 +477,7 @@ def one_to_one_join_stream(
                 pending[src] = rec
         expire(watermark_us)
         if buffer or pending:
-            state.update((_json.dumps({"buffer": buffer, "pending": pending}),))
+            state.update((json.dumps({"buffer": buffer, "pending": pending}),))
             wake = [r["_ts"] for r in buffer] + [r["_ts"] + timeout_us + 1 for r in pending.values()]
             state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         else:
