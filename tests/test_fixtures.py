@@ -1,4 +1,7 @@
-"""Small hand-built inputs with results worked out by hand."""
+"""Small hand-built inputs with results worked out by hand.
+
+Names, phone numbers and votes below are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -231,7 +234,7 @@ def test_replay_modes(spark):
 def test_attempt_is_chosen_among_all_lines(spark):
     from tributary.plans.billing import charge_totals
 
-    # Batch 1: attempt 1 holds only a bad line, attempt 2 a good one; the first attempt still decides.
+    # Made-up lines. Batch 1: attempt 1 holds only a bad line, attempt 2 a good one; the first attempt decides.
     lines = spark.createDataFrame(
         [(1, 1, 1, "186    5"), (1, 1, 2, "186\t7"), (2, 2, 1, "186\t3")],
         "line_id long, batch_id long, attempt int, line string",

@@ -1,3 +1,4 @@
+# Keys and values below are made up for the tests.
 import json
 
 import pytest

@@ -45,6 +45,7 @@ def test_comma_lists_follow_the_same_rule(spark):
 
 
 def test_amount_parsing(spark):
+    # Made-up charge lines, deliberately malformed in the ways a raw feed can be.
     lines = [
         ("186\t5", ("186", 5)),
         ("186    5", None),        # four spaces instead of a tab
