@@ -274,3 +274,16 @@ def test_one_to_one_join_stream_equals_table(spark, sf001, scratch):
     cols = table.columns
     got = spark.read.parquet(out).where(F.col("contact_id") != -1)
     assert rows(got, cols) == rows(table, cols)
+
+
+def test_hourly_party_votes_stream_equals_table(spark, sf001, dirs):
+    from tributary.plans.election import hourly_party_votes
+
+    files = split_feed(sf001, "votes", "batch_id", dirs["prep"], 3)
+    stage(files[:2], dirs["source"])
+    jobs.hourly_party_votes_stream(spark, dirs["source"], dirs["out"], dirs["chk"], 1)
+    stage(files[2:], dirs["source"])
+    jobs.hourly_party_votes_stream(spark, dirs["source"], dirs["out"], dirs["chk"], 1)
+    cols = ["window_start", "window_end", "party", "n"]
+    published = jobs.read_published(spark, dirs["out"], ["window_start", "window_end", "party"], ["n"])
+    assert rows(published, cols) == rows(hourly_party_votes(spark, sf001), cols)

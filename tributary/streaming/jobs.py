@@ -296,6 +296,25 @@ def hourly_word_counts_stream(
     )
 
 
+def hourly_party_votes_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Counted ballots per party and hour of casting, from the ballot stream.
+
+    Ballot ids are de-duplicated in the state store; no ballot is dropped for
+    arriving late.
+    """
+    stream = read_stream(spark, source, "votes", max_files_per_trigger)
+    counted = stream.where(
+        F.col("party").isin("Azure", "Crimson") & F.col("constituency_id").isNotNull()
+    ).dropDuplicates(["ballot_id"])
+    return windowed_aggregate_stream(
+        counted, "cast_at", "1 hour", None, [F.count(F.lit(1)).alias("n")], out_path, checkpoint, keys=["party"],
+        available_now=available_now,
+    )
+
+
 def score_window_sum_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, size: str, slide: str | None = None,
     max_files_per_trigger: int | None = None, available_now: bool = True,
