@@ -39,6 +39,8 @@ def charge_totals(lines: DataFrame, mode: str) -> DataFrame:
 
 
 def billing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge lines that are not a phone, a tab and a signed 64-bit amount,
+    as delivered (every attempt, copies included)."""
     return rejects(_lines(spark, data_dir))
 
 
@@ -52,14 +54,21 @@ def run_billing(lines: DataFrame, rejects_path: str, totals_path: str) -> DataFr
 
 
 def billing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing job over the charge feed: rejects quarantined, per-phone
+    totals (first attempt of each batch, each line once) written with the last
+    batch that changed them."""
     return run_billing(_lines(spark, data_dir), work_path(spark, "billing-rejects"), work_path(spark, "billing-totals"))
 
 
 def charge_totals_non_transactional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-phone totals when every delivery counts again: all attempts and repeated rows."""
     return charge_totals(_lines(spark, data_dir), "non_transactional").select("tel", "total")
 
 
 def charge_totals_opaque(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-phone totals when a replayed batch replaces its earlier attempt (the
+    last attempt counts), with the batch that last changed the phone and the
+    total before it."""
     return charge_totals(_lines(spark, data_dir), "opaque").select("tel", "total", "txid", "prev_total")
 
 

@@ -29,6 +29,7 @@ def _traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_batch_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts joined to traits on contact id, only between rows of the same batch; repeated rows multiply."""
     contacts = _contacts(spark, data_dir).select("contact_id", "batch_id", "name", "tel")
     traits = _traits(spark, data_dir).select("contact_id", "batch_id", "sex", "age")
     return batch_join(contacts, traits, ["contact_id"])
@@ -49,6 +50,7 @@ def split_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_contact_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts joined to traits seen in the same 20-second window (epoch-aligned) on contact id."""
     contacts = _contacts(spark, data_dir).select("contact_id", "name", "tel", "seen_at")
     traits = _traits(spark, data_dir).select("contact_id", "sex", "age", F.col("seen_at").alias("trait_seen_at"))
     joined = window_join(contacts, traits, ["contact_id"], "seen_at", "trait_seen_at", WINDOW_SECONDS)
@@ -56,6 +58,7 @@ def windowed_contact_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_window_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed contact join keeping every contact; traits are null where no partner shares the window."""
     contacts = _contacts(spark, data_dir).select("contact_id", "name", "tel", "seen_at")
     traits = _traits(spark, data_dir).select("contact_id", "sex", "age", F.col("seen_at").alias("trait_seen_at"))
     joined = window_join(contacts, traits, ["contact_id"], "seen_at", "trait_seen_at", WINDOW_SECONDS, how="left")
@@ -71,6 +74,7 @@ def one_to_one_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_contact_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per one-to-one match of a contact with its traits, stamped with the time of the completing row."""
     outcomes = one_to_one_outcomes(spark, data_dir)
     return outcomes.where(F.col("kind") == "matched").select(
         "contact_id",
@@ -90,10 +94,12 @@ def _unmatched(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def single_join_expired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the one-to-one contact join that found no partner within 30 seconds (or before the input ended)."""
     return _unmatched(spark, data_dir, "expired")
 
 
 def single_join_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that arrived while their own feed already had an unmatched row pending for the contact id."""
     return _unmatched(spark, data_dir, "conflict")
 
 

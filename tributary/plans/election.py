@@ -26,6 +26,7 @@ def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_countable() -> F.Column:
+    """A ballot counts when it names exactly Azure or Crimson and has a constituency."""
     return F.col("party").isin(*PARTIES) & F.col("constituency_id").isNotNull()
 
 
@@ -40,6 +41,7 @@ def set_aside(votes: DataFrame) -> DataFrame:
 
 
 def constituency_totals(votes: DataFrame) -> DataFrame:
+    """Counted ballots per constituency and party, each ballot id once."""
     return category_tally(counted_ballots(votes), ["constituency_id"], "party", PARTIES, COUNTERS)
 
 
@@ -63,17 +65,20 @@ def election(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_constituency_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted ballots per batch, constituency and party, each ballot id once."""
     ballots = counted_ballots(_votes(spark, data_dir))
     return category_tally(ballots, ["batch_id", "constituency_id"], "party", PARTIES, COUNTERS)
 
 
 def constituency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests naming one constituency id answered with its votes per party (zeros when it has none)."""
     totals = constituency_totals(_votes(spark, data_dir))
     requests = read_table(spark, data_dir, "requests").where(F.col("method") == "constituency")
     return state_lookup_default(requests, totals, "constituency_id", {"Azure": "azure", "Crimson": "crimson"})
 
 
 def leader_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many constituencies each party leads; a tie goes to Crimson."""
     return lead_counts(constituency_totals(_votes(spark, data_dir)), "azure", "crimson", "azure_leads", "crimson_leads")
 
 
@@ -108,6 +113,7 @@ def leader_tally_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted ballots per party and UTC hour of casting, for turnout curves."""
     ballots = counted_ballots(_votes(spark, data_dir))
     return tumbling_time_window(ballots, "cast_at", "1 hour", [F.count(F.lit(1)).alias("n")], keys=["party"])
 

@@ -22,11 +22,13 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_by_country(spark: SparkSession, data_dir: str, tag: str = TOPIC_TAG) -> DataFrame:
+    """Posts mentioning the hashtag per batch and country (country as written; null is a group)."""
     matching = filter_contains(_posts(spark, data_dir).select("batch_id", "country", "text"), "text", tag)
     return batch_group_count(matching, ["country"])
 
 
 def topic_totals(posts: DataFrame, tag: str = TOPIC_TAG) -> DataFrame:
+    """Posts mentioning the hashtag per country over the whole feed; null countries are left out."""
     matching = filter_contains(posts.select("country", "text"), "text", tag).where(F.col("country").isNotNull())
     return matching.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
 

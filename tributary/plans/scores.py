@@ -28,27 +28,33 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct score records cut into consecutive slices of ten in stream order."""
     records = _scores(spark, data_dir).select("score_id", "seq").dropDuplicates(["score_id"])
     return slice_in_order(records, ["seq"], 10, out="slice_no").select("score_id", "seq", "slice_no")
 
 
 def batch_group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of scores per batch and user name (names as written; null is a group)."""
     return sum_per_batch_and_key(_scores(spark, data_dir), ["user_name"], "score")
 
 
 def batch_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 64-bit score total per batch."""
     return sum_per_batch(_scores(spark, data_dir), "score")
 
 
 def batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per batch."""
     return count_per_batch(_scores(spark, data_dir))
 
 
 def partition_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the score sum of each logical partition (score id mod 3), zeros included."""
     return sum_per_partition(_scores(spark, data_dir), logical_partition("score_id", 3), 3, "score")
 
 
 def partition_group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and logical partition (score id mod 3), the score sum of each user, partitions not merged."""
     scores = _scores(spark, data_dir)
     return sum_per_partition_and_key(scores, logical_partition("score_id", 3), ["user_name"], "score").select(
         "batch_id", "part_no", "user_name", "total"
@@ -56,11 +62,13 @@ def partition_group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_score_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score row with score + bonus appended as a 64-bit total."""
     scores = _scores(spark, data_dir).select("score_id", "user_name", "score", "bonus")
     return derive_sum(scores, "score", "bonus", "total")
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score row reduced to user name and score."""
     return project(_scores(spark, data_dir), ["user_name", "score"])
 
 
@@ -85,19 +93,23 @@ def peek_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score totals over 10-second windows starting every 5 seconds."""
     scores = _scores(spark, data_dir).select("scored_at", "score")
     return sliding_time_window(scores, "scored_at", "10 seconds", "5 seconds", [long_sum("score").alias("total")])
 
 
 def tumbling_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score totals of each complete block of 1,000 rows in stream order."""
     return tumbling_count_window(_scores(spark, data_dir).select("seq", "score"), ["seq"], 1000, "score")
 
 
 def sliding_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 100 rows, the score total of the last 1,000 rows in stream order."""
     return sliding_count_window(_scores(spark, data_dir).select("seq", "score"), ["seq"], 1000, 100, "score")
 
 
 def score_totals(scores: DataFrame) -> DataFrame:
+    """Score total and row count per non-null user name."""
     return (
         scores.where(F.col("user_name").isNotNull())
         .groupBy("user_name")

@@ -146,6 +146,7 @@ def transactional_batches(feed: DataFrame, take: int = 3) -> DataFrame:
 
 
 def partitioned_batch_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct message with its transactional batch (three messages per source partition per batch)."""
     return transactional_batches(_feed(spark, data_dir)).select("msg_id", "part", "pos", "batch_id")
 
 
@@ -174,6 +175,7 @@ def transactional_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the moves of words between count buckets (width 10) that feed the histogram."""
     changes = batch_word_changes(_feed(spark, data_dir))
     return bucket_deltas(changes, ["word"], width=10).select("batch_id", "word", "bucket", F.col("delta").cast("int"))
 
@@ -226,6 +228,7 @@ def word_count_kv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_kv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals as key-value rows, before they are written."""
     return sinks.kv_export(word_totals(_feed(spark, data_dir)), "word", ["n"])
 
 

@@ -62,12 +62,14 @@ SCORE_ACC = [
 
 
 def score_acc(rows: pd.DataFrame) -> pd.DataFrame:
+    """Accumulator of one score row: total, one row, best score."""
     return pd.DataFrame(
         {"total": rows["score"].fillna(0).astype("int64"), "n_rows": 1, "max_score": rows["score"]}
     )
 
 
 def merge_score_accs(accs: pd.DataFrame, by: list[str]) -> pd.DataFrame:
+    """Merge score accumulators per group: sums and the best score."""
     merged = accs.groupby(by, dropna=False, sort=False).agg(
         total=("total", "sum"), n_rows=("n_rows", "sum"), max_score=("max_score", "max")
     )
