@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.user import aggregate_groups, combine, flat_map, fold, keep_if, stateful_apply, window_apply
@@ -176,17 +177,31 @@ STATE_SCHEMA = T.StructType([
 
 
 def tally_update(state: dict, rows: pd.DataFrame) -> dict:
-    """User state function: add a chunk of ballots to a constituency's tally."""
-    parties = rows["party"].tolist()
-    return {
-        "azure": state["azure"] + parties.count("Azure"),
-        "crimson": state["crimson"] + parties.count("Crimson"),
-    }
+    """User state function: add a chunk of ballots to a constituency's tally.
+
+    Rows are ballots (``party``) or, when an ``n`` column is present,
+    pre-counted ballots per party.
+    """
+    counts = rows["n"].tolist() if "n" in rows.columns else [1] * len(rows)
+    azure = crimson = 0
+    for party, n in zip(rows["party"].tolist(), counts):
+        if party == "Azure":
+            azure += n
+        elif party == "Crimson":
+            crimson += n
+    return {"azure": state["azure"] + azure, "crimson": state["crimson"] + crimson}
 
 
 def user_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each batch a constituency appears in: its running tally and leader."""
-    ballots = counted_ballots(read_table(spark, data_dir, "votes")).select("constituency_id", "batch_id", "party")
+    """After each batch a constituency appears in: its running tally and leader.
+
+    Ballots are counted per constituency, batch and party by Spark first (with
+    a map-side partial count), so the user state function sees a few rows per
+    batch even for the busiest constituency.
+    """
+    ballots = counted_ballots(read_table(spark, data_dir, "votes")).groupBy("constituency_id", "batch_id", "party").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
     def emit(key: tuple, batch_id: int, state: dict) -> list[dict]:
         leader = "Azure" if state["azure"] > state["crimson"] else "Crimson"
