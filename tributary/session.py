@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,15 +37,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write published tables, quarantine tables and stream checkpoints
-    below it, so that every executor (and a restarted job) sees them.
+    below it, so that every executor (and a restarted job) sees them.  A
+    local-mode session without the setting gets a fresh temporary folder,
+    which its executors share because they run in the same process; any other
+    session must name a shared folder.
     """
-    root = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
     try:
-        root = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
     except Exception:  # sessions without a local SparkContext expose only the conf
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
+        if not root and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-"))
+            root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return root.rstrip("/")
