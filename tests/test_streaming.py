@@ -79,7 +79,7 @@ def test_word_lines_text_folder(spark, sf001, dirs):
     written = Counter(r.value for r in spark.read.text(dirs["out"]).collect())
     feed = read_table(spark, sf001, "sentence_feed")
     expected = Counter(r.word for r in tokenize_clean(feed, "sentence", "word").select("word").collect())
-    # A text line cannot hold a newline, and every kept word is free of them.
+    # A text line cannot hold a line break; no kept word in these tables has one.
     assert written == expected
 
 
