@@ -287,3 +287,18 @@ def test_hourly_party_votes_stream_equals_table(spark, sf001, dirs):
     cols = ["window_start", "window_end", "party", "n"]
     published = jobs.read_published(spark, dirs["out"], ["window_start", "window_end", "party"], ["n"])
     assert rows(published, cols) == rows(hourly_party_votes(spark, sf001), cols)
+
+
+def test_compacted_totals_equal_full_read(spark, sf001, dirs, scratch):
+    files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 4)
+    stage(files[:2], dirs["source"])
+    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
+    snapshot = jobs.compact_published(spark, dirs["out"], ["word"], ["n"], os.path.join(scratch, "snap1"))
+    stage(files[2:], dirs["source"])
+    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
+    full = jobs.read_published(spark, dirs["out"], ["word"], ["n"])
+    compacted = jobs.read_published(spark, dirs["out"], ["word"], ["n"], snapshot=snapshot)
+    assert rows(compacted, ["word", "n"]) == rows(full, ["word", "n"])
+    again = jobs.compact_published(spark, dirs["out"], ["word"], ["n"], os.path.join(scratch, "snap2"), previous=snapshot)
+    assert rows(jobs.read_published(spark, dirs["out"], ["word"], ["n"], snapshot=again), ["word", "n"]) == rows(full, ["word", "n"])
+    assert rows(full, ["word", "n"]) == rows(word_totals(read_table(spark, sf001, "sentence_feed")), ["word", "n"])

@@ -89,14 +89,47 @@ def publish_updates(
     return _run(writer, available_now)
 
 
-def read_published(spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def read_published(
+    spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str], snapshot: str | None = None
+) -> DataFrame:
     """The current totals of a table written by ``publish_updates``: per key,
-    the values of the latest micro-batch that changed it."""
-    table = spark.read.parquet(out_path)
+    the values of the latest micro-batch that changed it.
+
+    With ``snapshot`` (written by ``compact_published``) only the epochs after
+    the snapshot are read from ``out_path``; older epoch folders are pruned.
+    """
+    table = spark.read.parquet(out_path).select(*keys, *values, "epoch")
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max("snapshot_epoch")).collect()[0][0]
+        table = table.where(F.col("epoch") > F.lit(upto)).unionByName(base.select(*keys, *values, "epoch"))
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_published(
+    spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str], snapshot: str,
+    previous: str | None = None,
+) -> str:
+    """Write the latest value of every key up to the newest epoch present as a
+    snapshot table, so later reads skip the older epoch folders.
+
+    ``previous`` names an earlier snapshot to build on.  Returns ``snapshot``.
+    """
+    table = spark.read.parquet(out_path).select(*keys, *values, "epoch")
+    if previous is not None:
+        base = spark.read.parquet(previous)
+        upto = base.agg(F.max("snapshot_epoch")).collect()[0][0]
+        table = table.where(F.col("epoch") > F.lit(upto)).unionByName(base.select(*keys, *values, "epoch"))
+    newest = table.agg(F.max("epoch")).collect()[0][0]
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("_v"))
+    latest.select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.epoch").alias("epoch"),
+        F.lit(newest).cast("long").alias("snapshot_epoch"),
+    ).write.mode("errorifexists").parquet(snapshot)
+    return snapshot
+
+
 def word_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
