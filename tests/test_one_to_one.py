@@ -62,3 +62,24 @@ def test_contact_outcomes_partition_the_input(spark, sf001):
     expired = single_join_expired(spark, sf001).count()
     conflicts = single_join_conflicts(spark, sf001).count()
     assert 2 * matches + expired + conflicts == contacts + traits
+
+
+def test_three_sources_match_only_when_all_have_arrived(spark):
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def at(s):
+        return epoch + dt.timedelta(seconds=s)
+
+    schema = "k long, ts timestamp, v string, batch_id long"
+    a = spark.createDataFrame([(1, at(0), "a1", 1), (2, at(0), "a2", 1), (2, at(5), "a2-again", 1), (3, at(0), "a3", 1)], schema)
+    b = spark.createDataFrame([(1, at(10), "b1", 1), (2, at(6), "b2", 1), (3, at(40), "b3", 2)], schema)
+    c = spark.createDataFrame([(1, at(20), "c1", 1), (2, at(100), "c2", 3)], schema)
+    out = one_to_one_join({"a": a, "b": b, "c": c}, "k", "ts", 30).withColumn("t", F.unix_seconds("ts")).collect()
+    matched = [(r.k, r.a__v, r.b__v, r.c__v, r.t) for r in out if r.kind == "matched"]
+    assert matched == [(1, "a1", "b1", "c1", 20)]
+    conflicts = sorted((r.k, r.source, r.t) for r in out if r.kind == "conflict")
+    assert conflicts == [(2, "a", 5)]
+    expired = sorted((r.k, r.source, r.t) for r in out if r.kind == "expired")
+    # Key 2: a2 and b2 wait for c until c arrives 100 s later, then c2 waits alone.
+    # Key 3: a3 expires when b3 arrives 40 s later, then b3 waits alone.
+    assert expired == [(2, "a", 0), (2, "b", 6), (2, "c", 100), (3, "a", 0), (3, "b", 40)]
