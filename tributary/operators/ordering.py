@@ -9,11 +9,12 @@ balanced and inside the JVM:
 1. Range-partition the rows by ``(keys, order)``.  A hot key is cut into many
    contiguous partitions; all rows with equal ``(keys, order)`` share one.
    Each row is tagged with its partition id.
-2. Write the rows as a table bucketed by that id, below the shared checkpoint
-   folder.  This fixes the partition ids (however often the result is read)
-   and cuts the lineage; reading it back is already partitioned by id, so
-3. a window ``partitionBy(id, keys)`` gives the partition-local running sums
-   without another shuffle, and
+2. Write the rows as a table bucketed so that each range is exactly one
+   bucket, below the shared checkpoint folder.  This fixes the partition ids
+   (however often the result is read) and cuts the lineage; reading it back
+   is already partitioned by range, so
+3. a window ``partitionBy(range, keys)`` gives the partition-local running
+   sums without another shuffle, and
 4. a key continues from earlier partitions only when it is the first key of
    its partition.  A table with one row per partition (so its size is bounded
    by the partition count) gives that carry-in; it is broadcast and added.
@@ -27,14 +28,41 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.session import scratch_database, shuffle_partitions, work_path
 
 _PID = "_rt_pid"
+_BUCKET = "_rt_bucket"
 _VAL = "_rt_val"
 
+# For each partition count n, one integer per partition id p whose bucket
+# (pmod(hash(value), n), the rule Spark buckets tables by) is p.
+_BUCKET_VALUES: dict[int, list[int]] = {}
+
+
+def _bucket_values(spark: SparkSession, n: int) -> list[int]:
+    """Integers that land in buckets 0..n-1, one each, found by a small Spark job."""
+    if n not in _BUCKET_VALUES:
+        span = 32 * n
+        while True:
+            found = (
+                spark.range(span)
+                .select(F.col("id").cast("int").alias("v"))
+                .groupBy(F.pmod(F.hash("v"), F.lit(n)).alias("b"))
+                .agg(F.min("v").alias("v"))
+                .collect()
+            )
+            if len(found) == n:
+                break
+            span *= 4
+        values = [0] * n
+        for row in found:
+            values[row["b"]] = row["v"]
+        _BUCKET_VALUES[n] = values
+    return _BUCKET_VALUES[n]
+
 
 def running_total(
     df: DataFrame,
@@ -69,20 +97,24 @@ def running_total(
         raise ValueError("give one output name per value")
     vals = [f"{_VAL}{i}" for i in range(len(values))]
     base_cols = df.columns
+    buckets = F.lit(_bucket_values(spark, n))
     staged = (
         df.select("*", *[v.alias(name) for v, name in zip(values, vals)])
         .repartitionByRange(n, *[F.col(k) for k in key_cols], *order_cols)
         .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_BUCKET, F.element_at(buckets, F.col(_PID) + 1))
     )
     table = f"{scratch_database(spark)}.running_total_{uuid.uuid4().hex}"
-    staged.write.bucketBy(n, _PID).option("path", work_path(spark, "running-total")).saveAsTable(table)
+    # Each range partition writes exactly one bucket, so every bucket read back
+    # holds exactly one range.
+    staged.write.bucketBy(n, _BUCKET).option("path", work_path(spark, "running-total")).saveAsTable(table)
     stored = spark.table(table)
 
     key_struct = F.struct(*[F.col(k) for k in key_cols]) if key_cols else F.struct(F.lit(0).alias("k"))
     # One row per non-empty partition: its first key, its last key and the
     # sums of the last key's values within it.
-    per_key = stored.groupBy(_PID, key_struct.alias("_key")).agg(*[F.sum(v).alias(v) for v in vals])
-    edges = per_key.groupBy(_PID).agg(
+    per_key = stored.groupBy(_BUCKET, _PID, key_struct.alias("_key")).agg(*[F.sum(v).alias(v) for v in vals])
+    edges = per_key.groupBy(_BUCKET, _PID).agg(
         F.min("_key").alias("_first"),
         F.max("_key").alias("_last"),
         *[F.max_by(v, "_key").alias(f"_last_{v}") for v in vals],
@@ -103,8 +135,8 @@ def running_total(
             for v in vals
         ],
     )
-    # The stored table is bucketed by partition id, so this window needs no shuffle.
-    local = Window.partitionBy(_PID, *key_cols).orderBy(*order_cols).rowsBetween(
+    # The stored table is bucketed by range, so this window needs no shuffle.
+    local = Window.partitionBy(_BUCKET, *key_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     with_local = stored.select("*", *[F.sum(v).over(local).alias(f"_local_{v}") for v in vals])
