@@ -16,6 +16,7 @@ from tributary.functions.text import token_array, token_count, tokenize_clean
 from tributary.operators.aggregates import long_sum
 from tributary.operators.ordering import running_total
 from tributary.operators.windows import window_start
+from tributary.session import work_path
 from tributary.sources.tables import read_stream
 
 
@@ -245,6 +246,11 @@ def token_windows_stream(
             ).withColumn(
                 "first_sent_at", F.when(F.col("window_no") == carried_no, F.lit(open_first)).otherwise(F.col("first_sent_at"))
             )
+        # The batch's windows (one row per 1,000 tokens) are stored once and
+        # read back for the summary and the output.
+        windows_path = work_path(spark, "token-window-batch")
+        windows.write.parquet(windows_path)
+        windows = spark.read.parquet(windows_path)
         stats = windows.agg(F.max("window_no").alias("last_no")).collect()[0]
         summary = windows.where(F.col("window_no") == F.lit(stats["last_no"])).collect() if stats["last_no"] else []
         complete = windows.where(F.col("n_tokens") == size)
