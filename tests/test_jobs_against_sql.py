@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement must return the same multiset of
+"""Every job with a DuckDB statement of its expected result must return the same multiset of
 rows as DuckDB running that statement over the same Parquet feeds."""
 
 import pytest

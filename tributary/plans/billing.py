@@ -87,7 +87,7 @@ def tel_total_state_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
 WITH f AS (SELECT *, string_split(line, chr(9)) AS fields FROM charge_lines),

@@ -127,7 +127,7 @@ def name_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, f"{root}/totals", ["name"], ["n"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 CONTACT_BATCH_JOIN_SQL = """
 SELECT c.contact_id, c.batch_id, c.name, c.tel, t.sex, t.age

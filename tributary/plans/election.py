@@ -118,7 +118,7 @@ def hourly_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tumbling_time_window(ballots, "cast_at", "1 hour", [F.count(F.lit(1)).alias("n")], keys=["party"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _COUNTED_SQL = """
 WITH counted AS (

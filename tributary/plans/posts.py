@@ -40,7 +40,7 @@ def topic_lookup(spark: SparkSession, data_dir: str, tag: str = TOPIC_TAG) -> Da
     return state_lookup(requests, totals, "country", ["n"], sep=",", position="item_no")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 TOPIC_BY_COUNTRY_SQL = """
 SELECT batch_id, country, count(*)::BIGINT AS n FROM posts WHERE contains(text, '#GoalRush') GROUP BY 1, 2"""

@@ -15,6 +15,6 @@ def request_echo(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_map(requests, "!!!")
 
 
-# Reference SQL (DuckDB).
+# Expected result as DuckDB SQL.
 REQUEST_ECHO_SQL = """
 SELECT request_id, args || '!!!' AS reply FROM requests WHERE method = 'echo' AND args IS NOT NULL"""

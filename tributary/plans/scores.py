@@ -129,7 +129,7 @@ def user_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, f"{root}/totals", ["user_name"], ["total", "n_rows"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 BATCH_SLICE_SQL = """
 WITH r AS (SELECT DISTINCT score_id, seq FROM scores)

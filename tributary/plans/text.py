@@ -272,7 +272,7 @@ def kv_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
     return got.select("request_id", "token_no", "key", "n")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 # Tokens of every sentence with their 1-based position, by the same split rule.
 _TOKENS_SQL = """
