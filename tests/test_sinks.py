@@ -62,3 +62,14 @@ def test_strict_tally_rejects_unknown_categories(spark):
         category_tally(df, ["k"], "party", ["Azure", "Crimson"], strict=True).collect()
     ok = category_tally(df.where(F.col("party") == "Azure"), ["k"], "party", ["Azure", "Crimson"], strict=True)
     assert [tuple(r) for r in ok.collect()] == [(1, 1, 0)]
+
+
+def test_batch_table_rewrites_only_the_replayed_batch(spark, scratch):
+    path = f"{scratch}/per-batch"
+    first = spark.createDataFrame([(1, "a", 5), (2, "a", 3)], "batch_id long, key string, value long")
+    sinks.write_batch_table(first, path)
+    replay = spark.createDataFrame([(2, "a", 4), (2, "b", 1)], "batch_id long, key string, value long")
+    sinks.write_batch_table(replay, path)
+    sinks.write_batch_table(replay, path)
+    got = sorted((r.batch_id, r.key, r.value) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a", 5), (2, "a", 4), (2, "b", 1)]
