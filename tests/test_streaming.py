@@ -302,3 +302,15 @@ def test_compacted_totals_equal_full_read(spark, sf001, dirs, scratch):
     again = jobs.compact_published(spark, dirs["out"], ["word"], ["n"], os.path.join(scratch, "snap2"), previous=snapshot)
     assert rows(jobs.read_published(spark, dirs["out"], ["word"], ["n"], snapshot=again), ["word", "n"]) == rows(full, ["word", "n"])
     assert rows(full, ["word", "n"]) == rows(word_totals(read_table(spark, sf001, "sentence_feed")), ["word", "n"])
+
+
+def test_scheduled_snapshots_are_used_by_readers(spark, sf001, dirs):
+    files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 4)
+    stage(files[:3], dirs["source"])
+    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1, compact_every=2)
+    stage(files[3:], dirs["source"])
+    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1, compact_every=2)
+    newest = jobs.latest_snapshot(spark, dirs["out"])
+    assert newest is not None and newest.endswith("upto=3")
+    expected = rows(word_totals(read_table(spark, sf001, "sentence_feed")), ["word", "n"])
+    assert rows(jobs.read_published(spark, dirs["out"], ["word"], ["n"]), ["word", "n"]) == expected

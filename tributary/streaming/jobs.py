@@ -68,13 +68,22 @@ def word_lines(
 
 
 def publish_updates(
-    aggregated: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+    aggregated: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    keys: Sequence[str] = (),
+    values: Sequence[str] = (),
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Publish a streaming aggregation: each micro-batch writes the rows it
     changed into ``epoch=<id>`` below ``out_path``.
 
     A replayed micro-batch overwrites only its own folder, so the published
-    table is the same however often the job was restarted.
+    table is the same however often the job was restarted.  With
+    ``compact_every`` (and the ``keys`` and ``values`` of the table), every
+    that many micro-batches the latest value of every key is also written as
+    a snapshot, so that readers skip the older epoch folders.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -85,20 +94,46 @@ def publish_updates(
             .partitionBy("epoch")
             .parquet(out_path)
         )
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            previous = latest_snapshot(spark, out_path, before=epoch_id)
+            compact_published(
+                spark, out_path, keys, values, f"{snapshot_root(out_path)}/upto={epoch_id}", previous, upto=epoch_id
+            )
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def snapshot_root(out_path: str) -> str:
+    return out_path.rstrip("/") + "_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, out_path: str, before: int | None = None) -> str | None:
+    """The newest complete snapshot of a published table (optionally one taken
+    before epoch ``before``), or None."""
+    root = snapshot_root(out_path)
+    try:
+        snapshots = spark.read.parquet(root).select("upto").distinct()
+    except Exception:  # no snapshot has been written yet
+        return None
+    if before is not None:
+        snapshots = snapshots.where(F.col("upto") < F.lit(before))
+    newest = snapshots.agg(F.max("upto")).collect()[0][0]
+    return None if newest is None else f"{root}/upto={newest}"
+
+
 def read_published(
     spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str], snapshot: str | None = None
 ) -> DataFrame:
     """The current totals of a table written by ``publish_updates``: per key,
     the values of the latest micro-batch that changed it.
 
-    With ``snapshot`` (written by ``compact_published``) only the epochs after
-    the snapshot are read from ``out_path``; older epoch folders are pruned.
+    With a snapshot (``snapshot``, or else the newest one taken by
+    ``publish_updates``) only the epochs after it are read from ``out_path``;
+    older epoch folders are pruned.
     """
+    snapshot = snapshot or latest_snapshot(spark, out_path)
     table = spark.read.parquet(out_path).select(*keys, *values, "epoch")
     if snapshot is not None:
         base = spark.read.parquet(snapshot)
@@ -110,37 +145,41 @@ def read_published(
 
 def compact_published(
     spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str], snapshot: str,
-    previous: str | None = None,
+    previous: str | None = None, upto: int | None = None,
 ) -> str:
-    """Write the latest value of every key up to the newest epoch present as a
-    snapshot table, so later reads skip the older epoch folders.
+    """Write the latest value of every key up to epoch ``upto`` (default: the
+    newest present) as a snapshot table, so later reads skip the older epoch
+    folders.  Writing the same snapshot again gives the same table.
 
     ``previous`` names an earlier snapshot to build on.  Returns ``snapshot``.
     """
     table = spark.read.parquet(out_path).select(*keys, *values, "epoch")
+    if upto is not None:
+        table = table.where(F.col("epoch") <= F.lit(upto))
     if previous is not None:
         base = spark.read.parquet(previous)
         upto = base.agg(F.max("snapshot_epoch")).collect()[0][0]
         table = table.where(F.col("epoch") > F.lit(upto)).unionByName(base.select(*keys, *values, "epoch"))
-    newest = table.agg(F.max("epoch")).collect()[0][0]
+    newest = upto if upto is not None else table.agg(F.max("epoch")).collect()[0][0]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("_v"))
     latest.select(
         *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.epoch").alias("epoch"),
         F.lit(newest).cast("long").alias("snapshot_epoch"),
-    ).write.mode("errorifexists").parquet(snapshot)
+    ).write.mode("overwrite").parquet(snapshot)
     return snapshot
 
 
 def word_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Running word totals of the sentence feed, kept in the state store."""
+    """Running word totals of the sentence feed, kept in the state store and
+    published per micro-batch (snapshotted every ``compact_every`` batches)."""
     stream = read_stream(spark, source, "sentence_feed", max_files_per_trigger)
     totals = stream.select(F.explode(token_array("sentence")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return publish_updates(totals, out_path, checkpoint, available_now)
+    return publish_updates(totals, out_path, checkpoint, available_now, ["word"], ["n"], compact_every)
 
 
 def score_totals_stream(
