@@ -184,29 +184,29 @@ def word_count_stream(
 
 def score_totals_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, compact_every: int | None = None,
 ) -> StreamingQuery:
     """Running score total and row count per user name."""
     stream = read_stream(spark, source, "scores", max_files_per_trigger)
     totals = stream.where(F.col("user_name").isNotNull()).groupBy("user_name").agg(
         long_sum("score").alias("total"), F.count(F.lit(1)).alias("n_rows")
     )
-    return publish_updates(totals, out_path, checkpoint, available_now)
+    return publish_updates(totals, out_path, checkpoint, available_now, ["user_name"], ["total", "n_rows"], compact_every)
 
 
 def name_totals_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, compact_every: int | None = None,
 ) -> StreamingQuery:
     """Running occurrences per contact name."""
     stream = read_stream(spark, source, "contacts", max_files_per_trigger)
     totals = stream.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    return publish_updates(totals, out_path, checkpoint, available_now)
+    return publish_updates(totals, out_path, checkpoint, available_now, ["name"], ["n"], compact_every)
 
 
 def election_stream(
     spark: SparkSession, source: str, out_path: str, rejects_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, compact_every: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Per-constituency party totals from a ballot stream, plus a quarantine
     of ballots that cannot be counted.
@@ -226,7 +226,10 @@ def election_stream(
     totals = counted.groupBy("constituency_id").agg(
         F.count_if(F.col("party") == "Azure").alias("azure"), F.count_if(F.col("party") == "Crimson").alias("crimson")
     )
-    return publish_updates(totals, out_path, f"{checkpoint}/totals", available_now), rejects_query
+    published = publish_updates(
+        totals, out_path, f"{checkpoint}/totals", available_now, ["constituency_id"], ["azure", "crimson"], compact_every
+    )
+    return published, rejects_query
 
 
 def token_windows_stream(
