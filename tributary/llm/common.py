@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from tributary.sources.tables import table_path
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 ROW_KEY = "__row_key"
+#: ASCII letters in lower case and digits stay, other ASCII bytes separate words, bytes of non-ASCII characters stay.
+WORD_BYTES = bytes(
+    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
+)
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +71,42 @@ def without_ids(df: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
 def arrow_type(df: DataFrame, column: str) -> pa.DataType:
     """The Arrow type in which Spark hands over a column."""
     return df.select(column).limit(0).toArrow().schema.field(0).type
+
+
+def word_edges(plain: bytes) -> np.ndarray:
+    """Start and stop of every word, in turn, in a text translated with ``WORD_BYTES``."""
+    filled = np.concatenate([[32], np.frombuffer(plain, np.uint8), [32]]) != 32
+    return np.flatnonzero(filled[1:] != filled[:-1])
+
+
+def keep_texts(df: DataFrame, text_col: str, keep: Callable[[list[bytes]], list[bool]]) -> DataFrame:
+    """The rows of ``df``, with all their columns, whose text ``keep`` chooses; null texts come as empty.
+
+    Rows stay where they are: nothing is shuffled.
+    """
+    place = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(text or "").encode() for text in batch.column(place).to_pylist()]
+            yield batch.filter(pa.array(keep(texts), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label_col: str, most: int, longest: int, id_col: str = "doc_id", text_col: str = "text"
+) -> list[tuple[bytes, int]]:
+    """A bounded sample of labelled texts to learn from, chosen by a hash of the id.
+
+    At most ``most`` labelled ids are taken; texts of more than ``longest``
+    characters are passed over.  An id with several labels counts as 1 if any is 1.
+    """
+    known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("__id")).agg(F.max(label_col).alias("__label"))
+    chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(most)
+    rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen["__id"]).where(
+        F.coalesce(F.length(text_col), F.lit(0)) <= longest
+    )
+    found = rows.select("__id", F.coalesce(text_col, F.lit("")).cast("binary"), F.col("__label").cast("int")).collect()
+    return [(bytes(text), label) for _, text, label in sorted(found)]

@@ -8,16 +8,13 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.llm.common import arrow_type, read_documents, read_raw
+from tributary.llm.common import WORD_BYTES, arrow_type, keep_texts, read_documents, read_raw, word_edges
 
-#: ASCII letters in lower case and digits stay, other ASCII bytes separate words, bytes of non-ASCII characters stay.
-WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
-)
 #: Bytes of item text in one automaton; larger benchmarks are scanned for in several automata.
 AUTOMATON_BYTES = 16_000_000
 
@@ -61,8 +58,7 @@ class PassageFinder:
             return len(words), [], names, []
         starts = np.cumsum([0, *(len(word) + 1 for word in words)])
         runs = [(int(a), int(b)) for a, b in np.searchsorted(starts, spans)]
-        filled = np.concatenate([[32], np.frombuffer(plain, np.uint8), [32]]) != 32
-        edges = np.flatnonzero(filled[1:] != filled[:-1])  # start and stop of every word in the original
+        edges = word_edges(plain)
         return len(words), runs, names, [(int(edges[2 * a]), int(edges[2 * b - 1])) for a, b in runs]
 
 
@@ -97,12 +93,7 @@ def find_passages(
     is listed as an empty string; repeated items count once.  Repeated rows give
     repeated rows, an empty table gives no rows.  Other columns are not read.
     """
-    items = benchmark.select(
-        F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"),
-        F.coalesce(F.col(item_text_col), F.lit("")).cast("binary").alias("text"),
-    ).distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = size // AUTOMATON_BYTES + 1
+    groups = item_groups(benchmark, item_col, item_text_col)
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     id_type = arrow_type(rows, "id")
     pair = pa.list_(pa.int64())
@@ -114,12 +105,6 @@ def find_passages(
         T.StructField("runs", T.ArrayType(T.ArrayType(T.LongType()))), T.StructField("items", T.ArrayType(T.StringType())),
         T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))),
     ])
-    groups = [
-        df.sparkSession.sparkContext.broadcast(sorted(
-            (row.name, bytes(row.text)) for row in items.where(F.abs(F.xxhash64("text")) % parts == part).toLocalIterator()
-        ))
-        for part in range(parts)
-    ]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,6 +120,39 @@ def find_passages(
     return rows.mapInArrow(run, spark_schema).withColumnRenamed("id", id_col)
 
 
+def item_groups(benchmark: DataFrame, item_col: str, text_col: str) -> list[Broadcast]:
+    """The items, sent out in groups of about ``AUTOMATON_BYTES`` of text; one group holds most benchmarks."""
+    items = benchmark.select(
+        F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"),
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+    ).distinct()
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = size // AUTOMATON_BYTES + 1
+    context = benchmark.sparkSession.sparkContext
+    return [
+        context.broadcast(sorted(
+            (row.name, bytes(row.text)) for row in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toLocalIterator()
+        ))
+        for part in range(parts)
+    ]
+
+
+def keep_clean(
+    df: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", words: int = 10
+) -> DataFrame:
+    """The rows of ``df``, with all their columns, whose text has no benchmark passage."""
+    groups = item_groups(benchmark, item_col, item_text_col)
+
+    def clean(texts: list[bytes]) -> list[bool]:
+        keep = [True] * len(texts)
+        for group in groups:
+            finder = passage_finder(group.value, words)
+            keep = [k and not finder.find(text)[1] for k, text in zip(keep, texts)]
+        return keep
+
+    return keep_texts(df, text_col, clean)
+
+
 def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Overlapping and touching stretches as one."""
     out: list[tuple[int, int]] = []
