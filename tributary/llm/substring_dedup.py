@@ -42,6 +42,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def doubled(runs: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of runs of twice ``size`` bytes from those of ``size`` bytes."""
+    return runs[:-size] * power(size) + runs[size:]
+
+
 def power(exponent: int) -> np.uint64:
     return np.uint64(pow(ODD, exponent, 1 << 64))
 
@@ -65,10 +70,12 @@ def stretches(data: np.ndarray, sizes: np.ndarray) -> Stretches:
         inside[np.maximum(stops - back, stops - sizes)[sizes > 0]] = False
     if not inside.any():
         return Stretches(none, none, none, none.view(np.uint64), none.view(np.uint64))
-    runs = {1: data.astype(np.uint64) + np.uint64(1)}
-    for size in (1, 2, 4, 8, 16):
-        runs[2 * size] = runs[size][:-size] * power(size) + runs[size][size:]
-    grams = mixed(runs[16][: len(runs[8]) - 16] * power(8) + runs[8][16:])
+    eight = data.astype(np.uint64) + np.uint64(1)
+    for size in (1, 2, 4):
+        eight = doubled(eight, size)
+    sixteen = doubled(eight, 8)
+    grams = mixed(sixteen[: len(eight) - 16] * power(8) + eight[16:])
+    del eight
     place = np.uint64((1 << 28) - 1)
     least = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
     reach = 1
@@ -84,7 +91,7 @@ def stretches(data: np.ndarray, sizes: np.ndarray) -> Stretches:
     windows = np.add.reduceat(inside, start, dtype=np.int64)
     # Three runs of 32 bytes cover a stretch of at most 76.
     end = start + windows + LENGTH - 1 - 32
-    whole = runs[32]
+    whole = doubled(sixteen, 16)
     content = whole[start] + whole[(start + end) // 2] * power(77) + whole[end] * power(154) + windows.astype(np.uint64)
     return Stretches(start, windows, np.searchsorted(stops, start, "right"), grams[anchors[start]], mixed(content))
 
@@ -215,7 +222,7 @@ def answers(asked: DataFrame, tasks: int, judge) -> DataFrame:
                 names=ASKED_NAMES,
             )
 
-    told = stored(asked.repartition(tasks, "task").mapInArrow(run, ASKED), "block-answers")
+    told = stored(asked.repartitionById(tasks, "task").mapInArrow(run, ASKED), "block-answers")
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("task", "items"))), lambda x: x["items"])
     return told.groupBy("block").agg(ordered.alias("answers"))  # one item for each task
 
