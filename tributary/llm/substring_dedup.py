@@ -30,7 +30,8 @@ from tributary.llm.common import id_and_bytes, read_documents, stored
 from tributary.session import shuffle_partitions
 
 LENGTH, GRAM = 50, 24
-BLOCK_BYTES = 4_000_000
+#: Text in a block; a task needs about 80 times as much memory while it looks for anchors.
+BLOCK_BYTES = 2_000_000
 ODD = 0x9E3779B97F4A7C15
 LAST = 2**63 - 1
 REPEATED, OPEN = 1, 2
