@@ -35,6 +35,7 @@ def direct(rows):
 def test_repeats(documents, odd_rows, monkeypatch, block):
     """Invented texts with passages of about 50 bytes shared in all kinds of ways."""
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block)
+    monkeypatch.setattr(substring_dedup, "SLICE_BYTES", block // 3)
     rng = random.Random(block)
     def words(n):
         return " ".join(rng.choice(["one", "two", "été", "four", "seven", "eleven"]) + str(rng.randrange(30)) for _ in range(n))

@@ -30,8 +30,9 @@ from tributary.llm.common import id_and_bytes, read_documents, stored
 from tributary.session import shuffle_partitions
 
 LENGTH, GRAM = 50, 24
-#: Text in a block; a task needs about 80 times as much memory while it looks for anchors.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 4_000_000
+#: Text whose anchors are looked for at once, or one longer document; takes about 80 times as much memory.
+SLICE_BYTES = 250_000
 ODD = 0x9E3779B97F4A7C15
 LAST = 2**63 - 1
 REPEATED, OPEN = 1, 2
@@ -64,6 +65,19 @@ class Stretches:
 
 
 def stretches(data: np.ndarray, sizes: np.ndarray) -> Stretches:
+    """The stretches of a block, found slice by slice."""
+    stops = np.cumsum(sizes)
+    found, first = [], 0
+    while first < len(sizes) or not found:
+        start = int(stops[first - 1]) if first else 0
+        last = max(first + 1, int(np.searchsorted(stops, start + SLICE_BYTES, "right")))
+        part = stretches_of_slice(data[start : stops[last - 1]], sizes[first:last])
+        found.append((part.start + start, part.windows, part.document + first, part.anchor, part.content))
+        first = last
+    return Stretches(*map(np.concatenate, zip(*found)))
+
+
+def stretches_of_slice(data: np.ndarray, sizes: np.ndarray) -> Stretches:
     none = np.zeros(0, np.int64)
     inside = np.ones(len(data), bool)
     stops = np.cumsum(sizes)
