@@ -108,7 +108,9 @@ def stretches_of_slice(data: np.ndarray, sizes: np.ndarray) -> Stretches:
     end = start + windows + LENGTH - 1 - 32
     whole = doubled(sixteen, 16)
     content = whole[start] + whole[(start + end) // 2] * power(77) + whole[end] * power(154) + windows.astype(np.uint64)
-    return Stretches(start, windows, np.searchsorted(stops, start, "right"), grams[anchors[start]], mixed(content))
+    # Anchors have small hashes; mixed again, they spread evenly over the tasks.
+    anchor = mixed(grams[anchors[start]])
+    return Stretches(start, windows, np.searchsorted(stops, start, "right"), anchor, mixed(content))
 
 
 @dataclass
