@@ -83,3 +83,12 @@ def test_three_sources_match_only_when_all_have_arrived(spark):
     # Key 2: a2 and b2 wait for c until c arrives 100 s later, then c2 waits alone.
     # Key 3: a3 expires when b3 arrives 40 s later, then b3 waits alone.
     assert expired == [(2, "a", 0), (2, "b", 6), (2, "c", 100), (3, "a", 0), (3, "b", 40)]
+
+
+def test_large_batch_ids_stay_exact(spark):
+    large = 2**53 + 1
+    left = spark.createDataFrame([(large, large, 0.0, 7), (2, large, 0.0, None)], "k long, batch_id long, t double, v long")
+    left = left.withColumn("t", F.timestamp_seconds("t"))
+    right = left.where("k = 2").select("k", "batch_id", "t", F.lit(large).alias("w"))
+    found = {(r.kind, r.k, r.row_batch, r.b__w) for r in one_to_one_join({"a": left, "b": right}, "k", "t", 30).collect()}
+    assert found == {("expired", large, large, None), ("matched", 2, None, large)}

@@ -12,7 +12,7 @@ from tributary.functions.text import tokenize_clean
 from tributary.plans.contacts import name_totals_from
 from tributary.plans.election import constituency_totals, set_aside
 from tributary.plans.scores import score_totals
-from tributary.plans.text import token_count_windows, word_totals
+from tributary.plans.text import token_count_windows, windows_of_messages, word_totals
 from tributary.sources.tables import read_table
 from tributary.streaming import jobs
 
@@ -114,18 +114,37 @@ def test_score_and_name_totals_streams(spark, sf001, dirs, scratch):
     assert rows(names, ["name", "n"]) == rows(name_totals_from(read_table(spark, sf001, "contacts")), ["name", "n"])
 
 
-def test_token_windows_survive_restart(spark, sf001, dirs):
-    files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 5)
+def test_token_windows_survive_restart_and_late_rows(spark, sf001, dirs):
+    """Files are cut by arrival position, so later files hold messages sent earlier."""
+    files = split_feed(sf001, "sentence_feed", "pos", dirs["prep"], 5)
     stage(files[:2], dirs["source"])
-    jobs.token_windows_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
+    jobs.message_tokens_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
     stage(files[2:], dirs["source"])
-    jobs.token_windows_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
+    jobs.message_tokens_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
     cols = ["window_no", "n_tokens", "first_sent_at", "last_sent_at"]
-    got = rows(jobs.read_token_windows(spark, dirs["out"]), cols)
+    got = rows(windows_of_messages(jobs.read_message_tokens(spark, dirs["out"]), 1000), cols)
     expected = rows(token_count_windows(read_table(spark, sf001, "sentence_feed"), 1000), cols)
     assert got == expected
 
 
+def test_restarted_job_counts_once_and_empty_feeds_give_no_rows(spark, sf001, scratch):
+    from tributary.plans import election, text
+
+    once = rows(text.word_count(spark, sf001, f"{scratch}/run"), ["word", "n"])
+    assert rows(text.word_count(spark, sf001, f"{scratch}/run"), ["word", "n"]) == once
+    for name in ("sentence_feed", "votes"):
+        read_table(spark, sf001, name).limit(0).coalesce(1).write.parquet(f"{scratch}/none/{name}.parquet")
+    for job in (text.word_count, text.routed_sentences, text.durable_token_count_window, election.election):
+        assert job(spark, f"{scratch}/none").collect() == []
+
+
+def test_snapshots_record_their_epoch(spark, sf001, dirs):
+    stage(split_feed(sf001, "sentence_feed", "pos", dirs["prep"], 6), dirs["source"])
+    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1, compact_every=2)
+    snapshots = spark.read.parquet(jobs.snapshot_root(dirs["out"]))
+    assert {(r.upto, r.snapshot_epoch) for r in snapshots.select("upto", "snapshot_epoch").distinct().collect()} == {(1, 1), (3, 3), (5, 5)}
+
+
 def test_time_window_streams_equal_tables(spark, sf001, dirs, scratch):
     from tributary.plans.scores import sliding_window_sum
     from tributary.plans.text import token_count_sliding_time

@@ -177,7 +177,12 @@ def one_to_one_join(
     ordered = arrivals.repartition(shuffle_partitions(arrivals.sparkSession), "_key").sortWithinPartitions(
         "_key", "_ts", "_src", *tie_break
     )
-    result = ordered.mapInPandas(
-        _protocol(names, payload_cols, timeout_seconds * 1_000_000, out_schema.fieldNames()), out_schema
+    # pandas turns integers beside nulls into floats; as text they stay exact.
+    exact = [f.name for f in out_schema if f.name != "ts" and isinstance(f.dataType, T.IntegralType)]
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in exact else f.dataType) for f in out_schema])
+    inner = {"key": "_key", "row_batch": "_batch"}
+    result = ordered.withColumns({inner.get(c, c): F.col(inner.get(c, c)).cast("string") for c in exact}).mapInPandas(
+        _protocol(names, payload_cols, timeout_seconds * 1_000_000, out_schema.fieldNames()), as_text
     )
+    result = result.withColumns({c: F.col(c).cast(out_schema[c].dataType) for c in exact})
     return result.withColumn("ts", F.timestamp_micros(F.col("ts"))).withColumnRenamed("key", key)

@@ -164,7 +164,7 @@ def combine(
     partial = df.mapInPandas(partials, schema)
     if not keys:
         zero_rows = [tuple([0] + [zero[n] for n in acc_names])] if zero else []
-        partial = partial.unionByName(df.sparkSession.createDataFrame(zero_rows, schema)).coalesce(1)
+        partial = partial.unionByName(df.sparkSession.createDataFrame(zero_rows, schema)).repartition(1)
         return partial.mapInPandas(finals, schema).drop("_all")
     return partial.repartition(*keys).mapInPandas(finals, schema)
 

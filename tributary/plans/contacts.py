@@ -115,14 +115,15 @@ def name_totals_from(contacts: DataFrame) -> DataFrame:
     return accumulate(None, per_batch, ["name"], ["n"])
 
 
-def name_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Occurrences per name over all batches.
 
     The contact feed is read as a stream; each micro-batch's counts are added
     to totals in Spark's state store and the changed totals are published.
     A restart from the checkpoint counts no batch twice.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
     """
-    root = work_path(spark, "name-totals")
+    root = run_dir or work_path(spark, "name-totals")
     name_totals_stream(spark, table_path(data_dir, "contacts"), f"{root}/totals", f"{root}/checkpoint")
     return read_published(spark, f"{root}/totals", ["name"], ["n"])
 

@@ -51,15 +51,16 @@ def run_election(votes: DataFrame, rejects_path: str, totals_path: str) -> DataF
     return sinks.publish(constituency_totals(votes), totals_path)
 
 
-def election(spark: SparkSession, data_dir: str) -> DataFrame:
+def election(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Votes per constituency and party.
 
     Ballots are read as a stream: uncountable ones go to a quarantine table,
     counted ones (each ballot id once) update totals in Spark's state store,
     and each micro-batch publishes the constituencies it changed.  A restart
     from the checkpoint counts no batch twice.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
     """
-    root = work_path(spark, "election")
+    root = run_dir or work_path(spark, "election")
     election_stream(spark, table_path(data_dir, "votes"), f"{root}/totals", f"{root}/set-aside", f"{root}/checkpoint")
     return read_published(spark, f"{root}/totals", ["constituency_id"], ["azure", "crimson"])
 

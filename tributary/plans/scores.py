@@ -117,14 +117,15 @@ def score_totals(scores: DataFrame) -> DataFrame:
     )
 
 
-def user_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_score_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Cumulative score and row count per user.
 
     The score feed is read as a stream; totals live in Spark's state store and
     each micro-batch publishes the users it changed, so the table is updated
     after every batch and a restart counts no batch twice.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
     """
-    root = work_path(spark, "user-score-totals")
+    root = run_dir or work_path(spark, "user-score-totals")
     score_totals_stream(spark, table_path(data_dir, "scores"), f"{root}/totals", f"{root}/checkpoint")
     return read_published(spark, f"{root}/totals", ["user_name"], ["total", "n_rows"])
 

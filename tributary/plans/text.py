@@ -17,7 +17,7 @@ from tributary.operators.windows import sliding_time_window, tumbling_time_windo
 from tributary.session import work_path
 from tributary.sources import sinks
 from tributary.sources.tables import SCHEMAS, read_table, table_path
-from tributary.streaming.jobs import ingest, read_published, read_token_windows, token_windows_stream, word_count_stream, word_lines
+from tributary.streaming.jobs import ingest, message_tokens_stream, read_message_tokens, read_published, word_count_stream, word_lines
 
 # Family and qualifier of the wide-column cells holding word totals.
 WORD_FAMILY = "colum1"
@@ -46,7 +46,7 @@ def word_totals(feed: DataFrame) -> DataFrame:
     )
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Count every token of the sentence feed; one row per distinct token.
 
     The feed is read as a stream with its declared schema; running totals
@@ -54,15 +54,19 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     publishes the words it changed.  A stopped job restarts from the
     checkpoint without losing or recounting rows.  The result is the
     published table.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
     """
-    root = work_path(spark, "word-count")
+    root = run_dir or work_path(spark, "word-count")
     word_count_stream(spark, table_path(data_dir, "sentence_feed"), f"{root}/totals", f"{root}/checkpoint")
     return read_published(spark, f"{root}/totals", ["word"], ["n"])
 
 
-def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentence feed copied, as a stream with a checkpoint, into a table."""
-    root = work_path(spark, "sentence-ingest")
+def resumable_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The sentence feed copied, as a stream with a checkpoint, into a table.
+
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "sentence-ingest")
     ingest(spark, table_path(data_dir, "sentence_feed"), "sentence_feed", f"{root}/table", f"{root}/checkpoint")
     return spark.read.schema(SCHEMAS["sentence_feed"]).parquet(f"{root}/table")
 
@@ -110,7 +114,12 @@ def token_count_windows(feed: DataFrame, size: int = 1000) -> DataFrame:
     windows between its first and last token, so a sentence is never
     exploded into single tokens.
     """
-    rows = feed.select("msg_id", "sent_at", token_count("sentence").alias("_t")).where(F.col("_t") > 0)
+    return windows_of_messages(feed.select("msg_id", "sent_at", token_count("sentence").alias("tokens")), size)
+
+
+def windows_of_messages(messages: DataFrame, size: int) -> DataFrame:
+    """Complete windows over messages whose ``tokens`` are counted."""
+    rows = messages.select("msg_id", "sent_at", F.col("tokens").alias("_t")).where(F.col("_t") > 0)
     cum = running_total(rows, [], ["sent_at", "msg_id"], "_end", value="_t")
     first = F.col("_end") - F.col("_t")  # tokens before this row
     spans = cum.select(
@@ -128,12 +137,17 @@ def token_count_windows(feed: DataFrame, size: int = 1000) -> DataFrame:
     return windows.where(F.col("n_tokens") == size)
 
 
-def durable_token_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of 1,000 tokens over the whole feed, counted by a stream whose
-    open window is kept in durable state below its checkpoint."""
-    root = work_path(spark, "token-windows")
-    token_windows_stream(spark, table_path(data_dir, "sentence_feed"), f"{root}/windows", f"{root}/checkpoint", 1000)
-    return read_token_windows(spark, f"{root}/windows").select("window_no", "n_tokens", "first_sent_at", "last_sent_at")
+def durable_token_count_window(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Windows of 1,000 tokens over the whole feed, in sending order.
+
+    A stream keeps each message's token count in a durable table, whatever
+    order messages arrive in; the windows are numbered over all of them.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "token-windows")
+    message_tokens_stream(spark, table_path(data_dir, "sentence_feed"), f"{root}/messages", f"{root}/checkpoint")
+    windows = windows_of_messages(read_message_tokens(spark, f"{root}/messages"), 1000)
+    return windows.select("window_no", "n_tokens", "first_sent_at", "last_sent_at")
 
 
 # ---------------------------------------------------------------- transactional batches
@@ -147,7 +161,7 @@ def transactional_batches(feed: DataFrame, take: int = 3) -> DataFrame:
 
 def partitioned_batch_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message with its transactional batch (three messages per source partition per batch)."""
-    return transactional_batches(_feed(spark, data_dir)).select("msg_id", "part", "pos", "batch_id")
+    return transactional_batches(_feed(spark, data_dir).select("msg_id", "part", "pos"))
 
 
 def transactional_global_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +170,7 @@ def transactional_global_count_job(spark: SparkSession, data_dir: str) -> DataFr
     Batches are derived from distinct message ids, so re-delivered copies and
     a re-run of the job produce exactly the same rows.
     """
-    batches = transactional_batches(_feed(spark, data_dir))
+    batches = transactional_batches(_feed(spark, data_dir).select("msg_id", "part", "pos"))
     totals = sinks.publish(transactional_global_count(batches), work_path(spark, "batch-totals"))
     return totals.select("batch_id", "n", "total")
 
@@ -205,16 +219,18 @@ def routed_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = route_by_prefix(_feed(spark, data_dir).select("msg_id", "sentence"), "sentence", {"A": "A", "B": "B"})
     path = work_path(spark, "routes")
     routed.write.partitionBy("route").parquet(path)
-    return spark.read.parquet(path).select("route", "msg_id", "sentence")
+    stored = spark.read.schema("msg_id long, sentence string, route string").parquet(path)
+    return stored.select("route", "msg_id", "sentence")
 
 
-def reliable_word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def reliable_word_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Trimmed, non-empty words with their position among the kept words.
 
     The words are also written, one per line, to a text folder by a stream
     with a checkpoint, so a restart delivers unfinished input again.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
     """
-    root = work_path(spark, "word-lines")
+    root = run_dir or work_path(spark, "word-lines")
     word_lines(spark, table_path(data_dir, "sentence_feed"), f"{root}/text", f"{root}/checkpoint")
     feed = _feed(spark, data_dir).select("msg_id", "sentence")
     return tokenize_clean(feed, "sentence", "word", "token_no").select("msg_id", "token_no", "word")

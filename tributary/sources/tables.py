@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,6 +97,16 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.parquet(_stream_path(path))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _stream_path(path: str) -> str:
     if path.endswith(".parquet") or os.path.isfile(path):
         folder, base = os.path.split(path)

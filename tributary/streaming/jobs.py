@@ -14,10 +14,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tributary.functions.text import token_array, token_count, tokenize_clean
 from tributary.operators.aggregates import long_sum
-from tributary.operators.ordering import running_total
 from tributary.operators.windows import window_start
-from tributary.session import work_path
-from tributary.sources.tables import read_stream
+from tributary.sources.tables import read_if_written, read_stream
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -101,6 +99,9 @@ def publish_updates(
                 spark, out_path, keys, values, f"{snapshot_root(out_path)}/upto={epoch_id}", previous, upto=epoch_id
             )
 
+    # An empty file with the columns: a table without any total can be read too.
+    spark = aggregated.sparkSession
+    spark.createDataFrame([], aggregated.schema).coalesce(1).write.mode("overwrite").parquet(f"{out_path}/epoch=-1")
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
@@ -113,10 +114,10 @@ def latest_snapshot(spark: SparkSession, out_path: str, before: int | None = Non
     """The newest complete snapshot of a published table (optionally one taken
     before epoch ``before``), or None."""
     root = snapshot_root(out_path)
-    try:
-        snapshots = spark.read.parquet(root).select("upto").distinct()
-    except Exception:  # no snapshot has been written yet
+    written = read_if_written(spark, root)
+    if written is None:
         return None
+    snapshots = written.select("upto").distinct()
     if before is not None:
         snapshots = snapshots.where(F.col("upto") < F.lit(before))
     newest = snapshots.agg(F.max("upto")).collect()[0][0]
@@ -158,8 +159,8 @@ def compact_published(
         table = table.where(F.col("epoch") <= F.lit(upto))
     if previous is not None:
         base = spark.read.parquet(previous)
-        upto = base.agg(F.max("snapshot_epoch")).collect()[0][0]
-        table = table.where(F.col("epoch") > F.lit(upto)).unionByName(base.select(*keys, *values, "epoch"))
+        covered = base.agg(F.max("snapshot_epoch")).collect()[0][0]
+        table = table.where(F.col("epoch") > F.lit(covered)).unionByName(base.select(*keys, *values, "epoch"))
     newest = upto if upto is not None else table.agg(F.max("epoch")).collect()[0][0]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("_v"))
     latest.select(
@@ -232,92 +233,31 @@ def election_stream(
     return published, rejects_query
 
 
-def token_windows_stream(
-    spark: SparkSession,
-    source: str,
-    out_path: str,
-    checkpoint: str,
-    size: int = 1000,
-    max_files_per_trigger: int | None = None,
+MESSAGE_TOKENS = "msg_id long, sent_at timestamp, tokens long, epoch long"
+
+
+def message_tokens_stream(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Windows of ``size`` tokens over a sentence stream whose open window
-    survives restarts.
-
-    Files are taken to arrive in sending order.  After each micro-batch the
-    number of tokens seen and the open window's first and last times are
-    written to ``<checkpoint>/windows/epoch=<id>``; the next micro-batch (or
-    the replay of this one after a failure) starts from the state of the
-    epoch before it.  Completed windows go to ``<out_path>/epoch=<id>``.
+    """Keep the number of tokens of every message of a sentence stream.
+
+    Messages may arrive in any order: windows over them are numbered when the
+    table is read, so a late message moves those after it.  Each micro-batch
+    has its own ``epoch`` folder, which a replay writes anew.
     """
-    state_root = f"{checkpoint}/windows"
-
-    def previous_state(epoch_id: int):
-        try:
-            states = spark.read.parquet(state_root).where(F.col("epoch") < epoch_id)
-            row = states.orderBy(F.col("epoch").desc()).limit(1).collect()
-        except Exception:  # no state has been written yet
-            row = []
-        if not row:
-            return 0, None, None
-        return row[0]["tokens"], row[0]["open_first"], row[0]["open_last"]
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        before, open_first, open_last = previous_state(epoch_id)
-        rows = batch.select("msg_id", "sent_at", token_count("sentence").alias("_t")).where(F.col("_t") > 0)
-        ranked = running_total(rows, [], ["sent_at", "msg_id"], "_end", value="_t").withColumn(
-            "_end", F.col("_end") + F.lit(before)
-        )
-        start = F.col("_end") - F.col("_t")
-        spans = ranked.select(
-            "sent_at", "_t", start.alias("_before"),
-            F.explode(F.sequence((start / size).cast("long") + 1, ((F.col("_end") - 1) / size).cast("long") + 1)).alias("window_no"),
-        )
-        lo = (F.col("window_no") - 1) * size
-        hi = F.col("window_no") * size
-        overlap = F.least(F.col("_before") + F.col("_t"), hi) - F.greatest(F.col("_before"), lo)
-        windows = spans.groupBy("window_no").agg(
-            F.sum(overlap).cast("long").alias("n_tokens"), F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
-        # Fold the carried-in part of the window that was open before this batch.
-        carried_no = before // size + 1
-        if open_first is not None:
-            windows = windows.withColumn(
-                "n_tokens", F.when(F.col("window_no") == carried_no, F.col("n_tokens") + F.lit(before % size)).otherwise(F.col("n_tokens"))
-            ).withColumn(
-                "first_sent_at", F.when(F.col("window_no") == carried_no, F.lit(open_first)).otherwise(F.col("first_sent_at"))
-            )
-        # The batch's windows (one row per 1,000 tokens) are stored once and
-        # read back for the summary and the output.
-        windows_path = work_path(spark, "token-window-batch")
-        windows.write.parquet(windows_path)
-        windows = spark.read.parquet(windows_path)
-        stats = windows.agg(F.max("window_no").alias("last_no")).collect()[0]
-        summary = windows.where(F.col("window_no") == F.lit(stats["last_no"])).collect() if stats["last_no"] else []
-        complete = windows.where(F.col("n_tokens") == size)
-        complete.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select("msg_id", "sent_at", token_count("sentence").cast("long").alias("tokens")).where("tokens > 0")
+        rows.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("epoch").parquet(out_path)
-        tokens_after = before + (rows.agg(F.sum("_t")).collect()[0][0] or 0)
-        if summary and summary[0]["n_tokens"] < size:
-            first, last = summary[0]["first_sent_at"], summary[0]["last_sent_at"]
-        elif not summary:
-            first, last = open_first, open_last
-        else:
-            first, last = None, None
-        state = spark.createDataFrame(
-            [(epoch_id, int(tokens_after), first, last)], "epoch long, tokens long, open_first timestamp, open_last timestamp"
-        )
-        state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(state_root)
 
     stream = read_stream(spark, source, "sentence_feed", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/stream")
-    return _run(writer, available_now)
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
-def read_token_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop("epoch")
+def read_message_tokens(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(MESSAGE_TOKENS).parquet(out_path).drop("epoch")
 
 
 def windowed_aggregate_stream(
@@ -470,12 +410,6 @@ def running_count_stream(
     )
 
 
-def console_sink(stream: DataFrame, rows: int = 20, available_now: bool = True) -> StreamingQuery:
-    """Print a bounded sample of each micro-batch (for watching a stream by eye)."""
-    writer = stream.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
-    return _run(writer, available_now)
-
-
 def one_to_one_join_stream(
     sources: dict[str, DataFrame],
     key: str,
