@@ -28,16 +28,20 @@ class WordEncoder:
         self.most = most
 
     def encode(self, text: str) -> bytes:
-        if "<|" not in text:  # texts that may spell a special token are cut at white space only
-            text = WORD_END.sub(" ", text.translate(UPPER) if not text.isascii() else text.lower())
+        if "<|" not in text:  # else it may spell a special token, whose case counts
+            text = text.translate(UPPER) if not text.isascii() else text.lower()
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) + len(new) > self.most:
+        if new := set(words).difference(known):
+            if len(known) + 2 * len(new) > self.most:
                 known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+                new = set(words)
+            parts = {w: [w] if "<|" in w else WORD_END.sub(" ", w).split(" ") for w in new}
+            missing = list({part for found in parts.values() for part in found}.difference(known))
+            for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+                known[part] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            for word, found in parts.items():
+                known[word] = b"".join(map(known.__getitem__, found))
         return b"".join(map(known.__getitem__, words))
 
 
