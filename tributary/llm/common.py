@@ -52,6 +52,20 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]
         yield from zip(batch.column("id").to_pylist(), batch.column("text").to_pylist())
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int | str = "text", most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``most`` characters of text, or one longer text, so that work on them stays small."""
+    for batch in batches:
+        start = held = 0
+        for k, text in enumerate(batch.column(column)):
+            size = len(text.as_py() or "")
+            if held and held + size > most:
+                yield batch.slice(start, k - start)
+                start, held = k, 0
+            held += size
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a row: crc32 of its id as text, modulo ``folds``; a null id lies in fold 0."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
@@ -87,7 +101,7 @@ def keep_texts(df: DataFrame, text_col: str, keep: Callable[[list[bytes]], list[
     place = df.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, place):
             texts = [(text or "").encode() for text in batch.column(place).to_pylist()]
             yield batch.filter(pa.array(keep(texts), pa.bool_()))
 

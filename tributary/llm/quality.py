@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import fold, id_and_bytes, labelled_texts, read_documents, read_raw
+from tributary.llm.common import fold, id_and_bytes, labelled_texts, read_documents, read_raw, small_batches
 
 #: Words in a passage.
 PASSAGE = 64
@@ -143,7 +143,7 @@ def score(df: DataFrame, scorer: Scorer, id_col: str = "doc_id", text_col: str =
     scorer = df.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             if batch.num_rows:
                 passages, counts = encode_passages(batch.column("text").to_pylist())
                 found = scorer.value.forward(passages, counts)

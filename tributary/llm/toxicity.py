@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.common import (
-    WORD_BYTES, fold, id_and_bytes, keep_texts, labelled_texts, read_documents, read_raw, word_edges,
+    WORD_BYTES, fold, id_and_bytes, keep_texts, labelled_texts, read_documents, read_raw, small_batches, word_edges,
 )
 
 #: Words in one chain; a text is cut into chains of this length.
@@ -208,7 +208,7 @@ def score(df: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str =
     tagger = df.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             plain = [text.translate(WORD_BYTES) for text in batch.column("text").to_pylist()]
             marginals = tagger.value.marginals([text.split() for text in plain])
             spans = [
