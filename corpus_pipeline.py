@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.llm import decontamination, exact_dedup, packing, simhash, toxicity
-from tributary.llm.common import read_documents, read_raw, stored, tokenizer_file, without_ids
+from tributary.llm.common import read_documents, read_raw, stored, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -35,6 +35,16 @@ def test_keep_one_of_each_keeps_columns_and_one_of_repeated_rows(documents, odd_
     assert exact_dedup.keep_one_of_each(documents([])).collect() == []
 
 
+def test_no_text_is_lost_when_ids_repeat_or_are_null(documents):
+    first, second, third, fourth = (" ".join(f"{name}{k}" for k in range(60)) for name in ("red", "blue", "green", "grey"))
+    rows = [(1, first), (2, first), (2, second), (None, first), (None, third), (None, fourth), (3, fourth), (4, "a b"), (4, "ab")]
+    docs = documents(rows)
+    exact = sorted(r.text for r in exact_dedup.keep_one_of_each(docs).collect())
+    assert exact == sorted([first, second, third, fourth, "a b"])
+    near = sorted(r.text for r in simhash.keep_one_of_near_copies(docs).collect())
+    assert near == sorted([first, second, third, fourth, "a b", "ab"])
+
+
 def direct_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []

@@ -41,9 +41,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def id_and_bytes(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id and the UTF-8 bytes of the text (null: empty), as ``id`` and ``text``."""
-    return df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+def id_and_bytes(df: DataFrame, id_col: str, text_col: str, **more: Column) -> DataFrame:
+    """Only the id and the UTF-8 bytes of the text (null: empty), as ``id`` and ``text``, and ``more`` columns by name."""
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    return df.select(F.col(id_col).alias("id"), text.alias("text"), *(column.alias(name) for name, column in more.items()))
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
@@ -76,10 +77,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def without_ids(df: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``df``, with all their columns, whose id is not in the single column of ``dropped``."""
-    gone = dropped.distinct().toDF("__gone")
-    return df.join(gone, df[id_col].eqNullSafe(gone["__gone"]), "left_anti")
+def without_rows(df: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``df``, with all their columns, whose id and xxhash64 of the text are not in the two columns of ``dropped``.
+
+    The hash tells rows apart that repeat an id, or have none, with different texts.
+    """
+    gone = dropped.distinct().toDF("__gone", "__digest")
+    same = df[id_col].eqNullSafe(gone["__gone"]) & (F.xxhash64(df[text_col]) == gone["__digest"])
+    return df.join(gone, same, "left_anti")
 
 
 def arrow_type(df: DataFrame, column: str) -> pa.DataType:

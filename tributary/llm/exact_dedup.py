@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.common import ROW_KEY, WHITE_SPACE, read_documents, stored, without_ids
+from tributary.llm.common import ROW_KEY, WHITE_SPACE, read_documents, stored, without_rows
 
 PREFIX = 64
 
@@ -60,14 +60,16 @@ def exact_groups(
 
 
 def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay, with all their columns; of rows repeating an id and a text, one."""
-    dropped = exact_groups(df, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return first_of_repeats(without_ids(df, dropped, id_col), id_col, text_col)
+    """One row of ``df`` for each text, with all its columns, whether or not ids repeat or are null."""
+    groups = exact_groups(df, id_col, text_col, carry={"digest": F.xxhash64(text_col)})
+    dropped = groups.where(~F.col("kept")).select(id_col, "digest")
+    return longest_of_repeats(without_rows(df, dropped, id_col, text_col), id_col, text_col)
 
 
-def first_of_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row for each id and text."""
-    number = F.row_number().over(Window.partitionBy(ROW_KEY, text_col).orderBy(ROW_KEY))
+def longest_of_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row for each id and text without white space."""
+    digest = F.sha2(without_white_space(text_col).cast("binary"), 256)
+    number = F.row_number().over(Window.partitionBy(ROW_KEY, digest).orderBy(F.length(text_col).desc_nulls_last()))
     keyed = df.withColumn(ROW_KEY, F.xxhash64(id_col)).withColumn("__number", number)
     return keyed.where("__number = 1").drop(ROW_KEY, "__number")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tributary.llm.common import id_and_bytes, read_documents, rows_of, stored, without_ids
+from tributary.llm.common import id_and_bytes, read_documents, rows_of, stored, without_rows
 from tributary.llm.components import components
 from tributary.session import shuffle_partitions
 
@@ -152,25 +152,39 @@ def near_copies(
     id has a null ``component_id``.  Repeated rows give repeated rows, an empty
     table gives no rows.  Other columns are not read.
     """
+    groups = grouped_rows(df, id_col, text_col, words, bits)
+    return groups.select(F.col("id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"))
+
+
+def grouped_rows(df: DataFrame, id_col: str, text_col: str, words: int, bits: int) -> DataFrame:
+    """For every row ``id``, ``digest`` (a hash of the text), ``fingerprint``, and ``first``, the same of its group's first row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(text, words) for _, text in rows_of([batch])], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values.view(np.int64))], names=["id", "fingerprint"])
-
-    schema = f"id {df.schema[id_col].dataType.simpleString()}, fingerprint long"
-    rows = stored(id_and_bytes(df, id_col, text_col).mapInArrow(run, schema), "fingerprints")
-    nodes = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprint-nodes")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("digest"), pa.array(values.view(np.int64))], names=["id", "digest", "fingerprint"]
+            )
+
+    schema = f"id {df.schema[id_col].dataType.simpleString()}, digest long, fingerprint long"
+    texts = id_and_bytes(df, id_col, text_col, digest=F.xxhash64(text_col))
+    rows = stored(texts.mapInArrow(run, schema), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest"))
+    nodes = stored(rows.groupBy("fingerprint").agg(first.alias("least")), "fingerprint-nodes")
     roots = components(links(nodes, bits)).withColumnRenamed("node", "fingerprint")
     placed = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = placed.join(least, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    least = placed.groupBy("root").agg(F.min("least").alias("first"))
+    return rows.join(placed.join(least, "root").select("fingerprint", "first"), "fingerprint")
 
 
 def keep_one_of_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, bits: int = 4) -> DataFrame:
-    """The rows of ``df``, with all their columns, whose id is the smallest of their group of near copies."""
-    groups = near_copies(df, id_col, text_col, words, bits)
-    return without_ids(df, groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col)
+    """One document of each group of near copies, that with the smallest id, with all its columns.
+
+    Rows without an id stay only if no row of their group has one.  Rows that
+    repeat an id and a text are one document: they stay or go together.
+    """
+    groups = grouped_rows(df, id_col, text_col, words, bits)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
+    return without_rows(df, groups.where(~stays).select("id", "digest"), id_col, text_col)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
