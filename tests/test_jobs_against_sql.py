@@ -49,6 +49,10 @@ JOBS = {
     "topic_by_country": (posts.topic_by_country, posts.TOPIC_BY_COUNTRY_SQL),
     "topic_lookup": (posts.topic_lookup, posts.TOPIC_LOOKUP_SQL),
     "hourly_topic_counts": (posts.hourly_topic_counts, posts.HOURLY_TOPIC_COUNTS_SQL),
+    "daily_billing_statement": (billing.daily_billing_statement, billing.DAILY_BILLING_STATEMENT_SQL),
+    "constituency_lead_changes": (election.constituency_lead_changes, election.CONSTITUENCY_LEAD_CHANGES_SQL),
+    "contact_profile": (contacts.contact_profile, contacts.CONTACT_PROFILE_SQL),
+    "trending_hashtags": (posts.trending_hashtags, posts.TRENDING_HASHTAGS_SQL),
     "batch_slice": (scores.batch_slice, scores.BATCH_SLICE_SQL),
     "batch_group_sum": (scores.batch_group_sum, scores.BATCH_GROUP_SUM_SQL),
     "batch_sum": (scores.batch_sum, scores.BATCH_SUM_SQL),

@@ -3,12 +3,12 @@ per-phone totals under three replay modes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.parsing import parse_key_value
 from tributary.functions.text import split_like_java
-from tributary.operators.state import replay_safe_totals
+from tributary.operators.state import choose_attempts, replay_safe_totals
 from tributary.session import work_path
 from tributary.sources import sinks
 from tributary.sources.tables import read_table
@@ -87,12 +87,33 @@ def tel_total_state_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_billing_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance, charges, refunds and closing balance of each phone on each UTC day with a charge line.
+
+    The first attempt of a batch counts, each line once.  Lines are summed per
+    phone and day first, so the running balance orders at most one row a day.
+    """
+    lines = choose_attempts(parsed_lines(_lines(spark, data_dir)), "transactional").where("valid")
+    counted = lines.select("batch_id", "line_id", "received_at", "tel", "amount").dropDuplicates(["batch_id", "line_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    daily = counted.groupBy("tel", day.alias("day")).agg(
+        F.sum(F.greatest("amount", F.lit(0)).cast("decimal(28,0)")).alias("charges"),
+        F.sum(F.least("amount", F.lit(0)).cast("decimal(28,0)")).alias("refunds"),
+    )
+    earlier = Window.partitionBy("tel").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("charges") + F.col("refunds")).over(earlier), F.lit(0)).cast("decimal(38,0)")
+    return daily.withColumn("opening", opening).select(
+        "tel", "day", "opening", *[F.col(c).cast("decimal(38,0)").alias(c) for c in ("charges", "refunds")],
+        (F.col("opening") + F.col("charges") + F.col("refunds")).cast("decimal(38,0)").alias("closing"),
+    )
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
 WITH f AS (SELECT *, string_split(line, chr(9)) AS fields FROM charge_lines),
 p AS (
-  SELECT line_id, batch_id, attempt, line, fields[1] AS tel, TRY_CAST(fields[2] AS BIGINT) AS amount,
+  SELECT line_id, batch_id, attempt, received_at, line, fields[1] AS tel, TRY_CAST(fields[2] AS BIGINT) AS amount,
          coalesce(line IS NOT NULL AND len(fields) >= 2 AND regexp_full_match(fields[2], '[+-]?[0-9]+')
                   AND TRY_CAST(fields[2] AS BIGINT) IS NOT NULL, false) AS valid
   FROM f)
@@ -106,6 +127,18 @@ counted AS (SELECT DISTINCT p.batch_id, p.attempt, p.line_id, p.tel, p.amount
             FROM p JOIN first_attempt USING (batch_id, attempt) WHERE valid)
 SELECT tel, sum(amount)::BIGINT AS total, max(batch_id)::BIGINT AS txid FROM counted GROUP BY tel"""
 
+DAILY_BILLING_STATEMENT_SQL = _PARSED_SQL + """
+, first_attempt AS (SELECT batch_id, min(attempt) AS attempt FROM charge_lines GROUP BY batch_id),
+counted AS (SELECT DISTINCT p.batch_id, p.line_id, p.received_at, p.tel, p.amount::HUGEINT AS amount
+            FROM p JOIN first_attempt USING (batch_id, attempt) WHERE valid),
+lines AS (SELECT tel, received_at::DATE AS day, amount FROM counted),
+days AS (SELECT DISTINCT tel, day FROM lines)
+SELECT tel, d.day, coalesce(sum(amount) FILTER (l.day < d.day), 0)::DECIMAL(38,0) AS opening,
+       coalesce(sum(amount) FILTER (l.day = d.day AND amount > 0), 0)::DECIMAL(38,0) AS charges,
+       coalesce(sum(amount) FILTER (l.day = d.day AND amount < 0), 0)::DECIMAL(38,0) AS refunds,
+       coalesce(sum(amount) FILTER (l.day <= d.day), 0)::DECIMAL(38,0) AS closing
+FROM days d JOIN lines l USING (tel) GROUP BY tel, d.day"""
+
 CHARGE_TOTALS_NON_TRANSACTIONAL_SQL = _PARSED_SQL + """
 SELECT tel, sum(amount)::BIGINT AS total FROM p WHERE valid GROUP BY tel"""
 

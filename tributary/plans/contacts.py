@@ -128,6 +128,19 @@ def name_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     return read_published(spark, f"{root}/totals", ["name"], ["n"])
 
 
+def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per contact: each field's newest non-null value (at equal times the greatest) over the three feeds.
+
+    The feeds are stacked and grouped once, partly before the shuffle.
+    """
+    fields = {"contacts": ["name", "tel"], "contact_traits": ["sex", "age"], "contact_places": ["city", "country"]}
+    feeds = [read_table(spark, data_dir, feed).select("contact_id", "seen_at", *names) for feed, names in fields.items()]
+    rows = feeds[0].unionByName(feeds[1], allowMissingColumns=True).unionByName(feeds[2], allowMissingColumns=True)
+    columns = [name for names in fields.values() for name in names]
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("seen_at", c))).getField(c).alias(c) for c in columns]
+    return rows.groupBy("contact_id").agg(*newest, F.max("seen_at").alias("last_seen_at"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 CONTACT_BATCH_JOIN_SQL = """
@@ -157,4 +170,19 @@ PARTITION_VALUE_COUNTS_SQL = """
 SELECT batch_id, (((contact_id % 4) + 4) % 4)::INTEGER AS part, name, count(*)::BIGINT AS n
 FROM contacts WHERE name IS NOT NULL GROUP BY 1, 2, 3"""
 
+CONTACT_PROFILE_SQL = """
+WITH ids AS (
+  SELECT contact_id, max(seen_at) AS last_seen_at FROM (
+    SELECT contact_id, seen_at FROM contacts UNION ALL SELECT contact_id, seen_at FROM contact_traits
+    UNION ALL SELECT contact_id, seen_at FROM contact_places) GROUP BY contact_id)
+SELECT contact_id,
+  (SELECT name FROM contacts x WHERE x.contact_id = i.contact_id AND name IS NOT NULL ORDER BY seen_at DESC, name DESC LIMIT 1) AS name,
+  (SELECT tel FROM contacts x WHERE x.contact_id = i.contact_id AND tel IS NOT NULL ORDER BY seen_at DESC, tel DESC LIMIT 1) AS tel,
+  (SELECT sex FROM contact_traits x WHERE x.contact_id = i.contact_id AND sex IS NOT NULL ORDER BY seen_at DESC, sex DESC LIMIT 1) AS sex,
+  (SELECT age FROM contact_traits x WHERE x.contact_id = i.contact_id AND age IS NOT NULL ORDER BY seen_at DESC, age DESC LIMIT 1) AS age,
+  (SELECT city FROM contact_places x WHERE x.contact_id = i.contact_id AND city IS NOT NULL ORDER BY seen_at DESC, city DESC LIMIT 1) AS city,
+  (SELECT country FROM contact_places x WHERE x.contact_id = i.contact_id AND country IS NOT NULL ORDER BY seen_at DESC, country DESC LIMIT 1) AS country,
+  last_seen_at
+FROM ids i"""
+
 NAME_TOTALS_SQL = "SELECT name, count(*)::BIGINT AS n FROM contacts WHERE name IS NOT NULL GROUP BY name"

@@ -119,6 +119,18 @@ def hourly_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tumbling_time_window(ballots, "cast_at", "1 hour", [F.count(F.lit(1)).alias("n")], keys=["party"])
 
 
+def constituency_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch after which a constituency has another leader, or its first, with the totals then; a tie goes to Crimson."""
+    ballots = counted_ballots(_votes(spark, data_dir))
+    per_batch = category_tally(ballots, ["constituency_id", "batch_id"], "party", PARTIES, ["_a", "_c"])
+    totals = running_total(per_batch, ["constituency_id"], ["batch_id"], COUNTERS, value=["_a", "_c"])
+    before_a, before_c = F.col("azure") - F.col("_a"), F.col("crimson") - F.col("_c")
+    leads = F.col("azure") > F.col("crimson")
+    changed = (before_a + before_c == 0) | (leads != (before_a > before_c))
+    leader = F.when(leads, PARTIES[0]).otherwise(PARTIES[1]).alias("leader")
+    return totals.where(changed).select("constituency_id", "batch_id", leader, *COUNTERS)
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _COUNTED_SQL = """
@@ -162,6 +174,15 @@ SELECT b.batch_id, count_if(ca > cc)::BIGINT AS azure_leads, count_if(ca <= cc):
 FROM batches b JOIN cum ON cum.batch_id <= b.batch_id AND (cum.next_batch IS NULL OR cum.next_batch > b.batch_id)
 GROUP BY b.batch_id"""
 
+CONSTITUENCY_LEAD_CHANGES_SQL = _COUNTED_SQL + """
+, after AS (
+  SELECT DISTINCT constituency_id, batch_id,
+         count_if(party = 'Azure') OVER so_far AS azure, count_if(party = 'Crimson') OVER so_far AS crimson
+  FROM counted WINDOW so_far AS (PARTITION BY constituency_id ORDER BY batch_id)),
+led AS (SELECT *, CASE WHEN azure > crimson THEN 'Azure' ELSE 'Crimson' END AS leader FROM after)
+SELECT constituency_id, batch_id, leader, azure::BIGINT AS azure, crimson::BIGINT AS crimson FROM led
+QUALIFY leader IS DISTINCT FROM lag(leader) OVER (PARTITION BY constituency_id ORDER BY batch_id)"""
+
 HOURLY_PARTY_VOTES_SQL = _COUNTED_SQL.replace(
     "SELECT DISTINCT ballot_id, batch_id, constituency_id, party FROM votes",
     "SELECT DISTINCT ballot_id, batch_id, constituency_id, party, cast_at FROM votes",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.aggregates import batch_group_count
@@ -40,11 +40,34 @@ def topic_lookup(spark: SparkSession, data_dir: str, tag: str = TOPIC_TAG) -> Da
     return state_lookup(requests, totals, "country", ["n"], sep=",", position="item_no")
 
 
+def trending_hashtags(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The hashtags that most posts mention, per UTC day of creation and country as written; ties go by code points.
+
+    Posts are cut down to their hashtags before copies are removed, so texts are not shuffled.
+    """
+    tags = F.array_distinct(F.filter(F.split("text", " "), lambda word: word.startswith("#") & (F.length(word) > 1)))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    tagged = _posts(spark, data_dir).select("post_id", day.alias("day"), "country", tags.alias("tags")).where(F.size("tags") > 0)
+    mentions = tagged.dropDuplicates(["post_id"]).select("day", "country", F.explode("tags").alias("hashtag"))
+    counts = mentions.groupBy("day", "country", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("day", "country").orderBy(F.desc("n"), "hashtag"))
+    return counts.withColumn("rank_no", place).where(F.col("rank_no") <= top).select("day", "country", "rank_no", "hashtag", "n")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 TOPIC_BY_COUNTRY_SQL = """
 SELECT batch_id, country, count(*)::BIGINT AS n FROM posts WHERE contains(text, '#GoalRush') GROUP BY 1, 2"""
 
+TRENDING_HASHTAGS_SQL = """
+WITH mention AS (
+  SELECT DISTINCT post_id, created_at::DATE AS day, country, unnest(string_split(text, ' ')) AS hashtag FROM posts),
+counts AS (
+  SELECT day, country, hashtag, count(*)::BIGINT AS n FROM mention
+  WHERE starts_with(hashtag, '#') AND hashtag <> '#' GROUP BY ALL)
+SELECT day, country, (row_number() OVER best)::INTEGER AS rank_no, hashtag, n FROM counts
+WINDOW best AS (PARTITION BY day, country ORDER BY n DESC, hashtag) QUALIFY row_number() OVER best <= 3"""
+
 TOPIC_LOOKUP_SQL = """
 WITH totals AS (
   SELECT country, count(*)::BIGINT AS n FROM posts

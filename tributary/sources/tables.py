@@ -57,6 +57,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("batch_id", T.LongType()),
         T.StructField("seen_at", T.TimestampType()),
     ]),
+    "contact_places": T.StructType([
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("seen_at", T.TimestampType()),
+    ]),
     "scores": T.StructType([
         T.StructField("score_id", T.LongType()),
         T.StructField("seq", T.LongType()),
