@@ -53,6 +53,7 @@ JOBS = {
     "constituency_lead_changes": (election.constituency_lead_changes, election.CONSTITUENCY_LEAD_CHANGES_SQL),
     "contact_profile": (contacts.contact_profile, contacts.CONTACT_PROFILE_SQL),
     "trending_hashtags": (posts.trending_hashtags, posts.TRENDING_HASHTAGS_SQL),
+    "score_sessions": (scores.score_sessions, scores.SCORE_SESSIONS_SQL),
     "batch_slice": (scores.batch_slice, scores.BATCH_SLICE_SQL),
     "batch_group_sum": (scores.batch_group_sum, scores.BATCH_GROUP_SUM_SQL),
     "batch_sum": (scores.batch_sum, scores.BATCH_SUM_SQL),

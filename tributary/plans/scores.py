@@ -3,7 +3,7 @@ cumulative totals, and the basic row operators."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.aggregates import (
@@ -130,6 +130,28 @@ def user_score_totals(spark: SparkSession, data_dir: str, run_dir: str | None =
     return read_published(spark, f"{root}/totals", ["user_name"], ["total", "n_rows"])
 
 
+def score_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's scores in sessions that end after ``gap_seconds`` without a score.
+
+    Rows of a user in one slot of that length always share a session, so they
+    are summed first; only the slots are ordered, however many rows a user has.
+    """
+    gap = gap_seconds * 1_000_000
+    rows = _scores(spark, data_dir).where(F.col("user_name").isNotNull()).select(
+        "user_name", F.unix_micros("scored_at").alias("at"), "score"
+    )
+    slots = rows.groupBy("user_name", F.expr(f"(at - pmod(at, {gap})) div {gap}").alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n_rows"), long_sum("score").alias("total")
+    )
+    ordered = Window.partitionBy("user_name").orderBy("slot")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(ordered) > gap, F.lit(True)).cast("int")
+    numbered = slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(ordered))
+    return numbered.groupBy("user_name", "session").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("n_rows").alias("n_rows"), long_sum("total").alias("total"),
+    ).drop("session")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 BATCH_SLICE_SQL = """
@@ -181,6 +203,15 @@ SELECT k.k::BIGINT AS window_no, count(*)::BIGINT AS n_rows, coalesce(sum(score)
 FROM k JOIN r ON r.rk BETWEEN greatest(1, k.k * 100 - 999) AND k.k * 100
 GROUP BY k.k"""
 
+SCORE_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(scored_at - lag(scored_at) OVER w > INTERVAL 30 MINUTE, true)::INTEGER AS starts
+  FROM scores WHERE user_name IS NOT NULL WINDOW w AS (PARTITION BY user_name ORDER BY scored_at)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY scored_at) AS session FROM marked)
+SELECT user_name, min(scored_at) AS session_start, max(scored_at) AS session_end, count(*)::BIGINT AS n_rows,
+       coalesce(sum(score), 0)::BIGINT AS total
+FROM numbered GROUP BY user_name, session"""
+
 USER_SCORE_TOTALS_SQL = """
 SELECT user_name, coalesce(sum(score), 0)::BIGINT AS total, count(*)::BIGINT AS n_rows
 FROM scores WHERE user_name IS NOT NULL GROUP BY 1"""
