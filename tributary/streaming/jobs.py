@@ -269,19 +269,14 @@ def windowed_aggregate_stream(
     out_path: str,
     checkpoint: str,
     keys: Sequence[str] = (),
-    delay: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Aggregates per time window (and ``keys``) of a stream, published per
     micro-batch.
 
-    Without ``delay`` no row is ever dropped for lateness: every window stays
-    in the state store and a late row updates its window when it arrives.
-    With ``delay`` a watermark bounds the state, and rows later than the
-    delay may be dropped.
+    No row is ever dropped for lateness: every window stays in the state store
+    and a late row updates its window when it arrives.
     """
-    if delay:
-        stream = stream.withWatermark(ts, delay)
     window = F.window(ts, size, slide) if slide else F.window(ts, size)
     grouped = stream.groupBy(window.alias("window"), *keys).agg(*aggs)
     flat = grouped.select(
@@ -357,20 +352,16 @@ def window_join_stream(
     seconds: int,
     out_path: str,
     checkpoint: str,
-    delay: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Inner join of two streams on keys and the same tumbling window, with
     the matches appended to a Parquet table.
 
-    Without ``delay`` both sides are kept in the state store, so a partner
-    arriving late still matches; with ``delay`` watermarks bound that state.
+    Both sides are kept in the state store, so a partner still matches however
+    late it arrives.
     """
     lw = left.withColumn("window_start", window_start(left_ts, seconds))
     rw = right.withColumn("_r_window_start", window_start(right_ts, seconds))
-    if delay:
-        lw = lw.withWatermark(left_ts, delay)
-        rw = rw.withWatermark(right_ts, delay)
     renamed = rw
     for k in on:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
