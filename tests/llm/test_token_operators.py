@@ -25,13 +25,13 @@ def library_ids(text):
 def test_word_encoder_equals_library(odd_rows):
     encoder = WordEncoder(read_definition(PATH), most=500)
     for _, text in odd_rows:
-        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == library_ids(text)
+        assert np.frombuffer(encoder.encode((text or "").encode()), "<u4").tolist() == library_ids(text)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("aZé'sll.,!́ \n  …ßΣ1٣<|>İK"), max_size=30))
 def test_word_encoder_equals_library_on_any_text(text):
-    assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ENCODER.encode(text.encode()), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 ENCODER, LIBRARY = WordEncoder(read_definition(PATH)), Tokenizer.from_file(PATH)

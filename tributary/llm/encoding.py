@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+from itertools import chain
 
 from tokenizers import Tokenizer
 
 #: Between a letter and ASCII punctuation other than the apostrophe every supported pre-tokenizer cuts.
-WORD_END = re.compile(r"(?<=[a-zß-öø-ÿ])(?=[!-&(-/:-@\[-`{-~])")
-UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+WORD_END = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x9f-\xb6\xb8-\xbf]))(?=[!-&(-/:-@\[-`{-~])")
+SPACED = bytes(32 if b in b"\t\n" else b for b in range(256))
+LOWERED = SPACED.lower()
 
 
 class WordEncoder:
@@ -17,32 +20,37 @@ class WordEncoder:
 
     The ids of a text are then those of its white-space-separated pieces, so
     each distinct piece is encoded once and remembered.  The memory is
-    emptied when it holds ``most`` pieces.  Ids come as little-endian
-    unsigned 32-bit integers.
+    emptied when it holds ``most`` pieces.  Texts come as UTF-8, ids as
+    little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, definition: str, most: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.most = most
 
-    def encode(self, text: str) -> bytes:
-        if "<|" not in text:  # else it may spell a special token, whose case counts
-            text = text.translate(UPPER) if not text.isascii() else text.lower()
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        known = self.known
-        if new := set(words).difference(known):
-            if len(known) + 2 * len(new) > self.most:
-                known.clear()
+    def encode(self, text: bytes) -> bytes:
+        special = b"<|" in text  # it may spell a special token, whose case counts and which must stay whole
+        words = text.translate(SPACED if special else LOWERED).split(b" ")
+        if new := set(words).difference(self.known):
+            if len(self.known) + 2 * len(new) > self.most:
+                self.known.clear()
                 new = set(words)
-            parts = {w: [w] if "<|" in w else WORD_END.sub(" ", w).split(" ") for w in new}
-            missing = list({part for found in parts.values() for part in found}.difference(known))
-            for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[part] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-            for word, found in parts.items():
+            self.learn(list(new), cut=not special)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def learn(self, words: list[bytes], cut: bool) -> None:
+        known, lines = self.known, b"\n".join(words)
+        parts = [line.split(b" ") for line in (WORD_END.sub(b" ", lines) if cut else lines).split(b"\n")]
+        missing = list(set(chain.from_iterable(parts)).difference(known))
+        texts = b"\n".join(missing).decode(errors="replace").split("\n")
+        for part, found in zip(missing, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = found.ids
+            known[part] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, found in zip(words, parts):
+            if len(found) > 1:
                 known[word] = b"".join(map(known.__getitem__, found))
-        return b"".join(map(known.__getitem__, words))
 
 
 _encoders: dict[int, WordEncoder] = {}

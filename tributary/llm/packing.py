@@ -116,7 +116,7 @@ def pack(
             )
 
         for name, text in rows_of(batches):
-            ids = encoder.encode(text.decode()) + end
+            ids = encoder.encode(text) + end
             for pieces in windows.add((name, 0, ids, len(ids) // 4)):
                 place(pieces)
             if held > 2_000_000:

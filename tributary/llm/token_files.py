@@ -77,7 +77,7 @@ def write_token_files(
 
         for name, text in rows_of(batches):
             names.append(name)
-            texts.append(encoder.encode(text.decode()) + end)
+            texts.append(encoder.encode(text) + end)
             held += len(texts[-1]) // 4
             if held >= CHUNK:
                 yield chunk()
