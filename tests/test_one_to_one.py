@@ -85,6 +85,16 @@ def test_three_sources_match_only_when_all_have_arrived(spark):
     assert expired == [(2, "a", 0), (2, "b", 6), (2, "c", 100), (3, "a", 0), (3, "b", 40)]
 
 
+def test_a_busy_key_is_spread_over_tasks(spark):
+    arrivals = spark.range(400).select(
+        F.lit(1).alias("k"), F.timestamp_seconds(F.col("id") * 100).alias("ts"), F.col("id").alias("v"), F.lit(1).alias("batch_id")
+    )
+    later = arrivals.withColumn("ts", F.col("ts") + F.expr("INTERVAL 30 SECONDS"))
+    out = one_to_one_join({"a": arrivals, "b": later}, "k", "ts", 30).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.kind, r.a__v, r.b__v) for r in out) == [("matched", i, i) for i in range(400)]
+    assert len({r.task for r in out}) > 1
+
+
 def test_large_batch_ids_stay_exact(spark):
     large = 2**53 + 1
     left = spark.createDataFrame([(large, large, 0.0, 7), (2, large, 0.0, None)], "k long, batch_id long, t double, v long")

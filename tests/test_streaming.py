@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions.text import tokenize_clean
+from tributary.operators.lookups import state_lookup
 from tributary.plans.contacts import name_totals_from
 from tributary.plans.election import constituency_totals, set_aside
 from tributary.plans.scores import score_totals
@@ -70,6 +71,27 @@ def test_word_count_stream_equals_table(spark, sf001, dirs):
     assert rows(published, ["word", "n"]) == rows(word_totals(read_table(spark, sf001, "sentence_feed")), ["word", "n"])
 
 
+def test_answers_follow_the_published_totals(spark, sf001, dirs, scratch):
+    word = word_totals(read_table(spark, sf001, "sentence_feed")).orderBy(F.desc("n"), "word").first()["word"]
+    asked = os.path.join(scratch, "requests")
+    requests = spark.createDataFrame([(1, f"{word} never-said")], "request_id long, args string").coalesce(1)
+
+    def answer(batch):
+        return state_lookup(batch, jobs.read_published(spark, dirs["out"], ["word"], ["n"]), "word", ["n"], sep=" ")
+
+    expected = []
+    for k, file in enumerate(split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 2)):
+        stage([file], dirs["source"])
+        jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"])
+        so_far = word_totals(spark.read.parquet(dirs["source"])).where(F.col("word") == word).first()["n"]
+        expected += [(k, word, so_far), (k, "never-said", None)]
+        requests.write.mode("append").parquet(asked)
+        stream = spark.readStream.schema(requests.schema).parquet(asked)
+        jobs.answer_stream(stream, answer, os.path.join(scratch, "answers"), os.path.join(scratch, "asked"))
+    assert expected[0][2] < expected[2][2]
+    assert rows(spark.read.parquet(os.path.join(scratch, "answers")), ["epoch", "word", "n"]) == Counter(expected)
+
+
 def test_word_lines_text_folder(spark, sf001, dirs):
     files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 2)
     stage(files[:1], dirs["source"])

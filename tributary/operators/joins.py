@@ -8,10 +8,13 @@ skew handling splits hot keys.
 express: per key, rows of all sources are taken in time order; a row that
 finds a pending row of every other source completes a match, which clears
 the key; a row whose own source already has a pending row is a conflict; and
-pending rows expire after a timeout.  The rows are hash-partitioned by key
-and sorted by ``(key, time, source)``; one streaming pass over each sorted
-partition runs the protocol, carrying the state of the current key only, so
-memory stays bounded however many rows a key has.
+pending rows expire after a timeout.  Where a key is silent for longer than
+the timeout nothing is pending any more, so its rows before and after the
+silence are independent and may go to different tasks.  The rows are
+hash-partitioned by key and busy period and sorted by ``(key, time, source)``;
+one streaming pass over each sorted partition runs the protocol, carrying the
+state of the current key only, so memory stays bounded however many rows a key
+has.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +123,23 @@ def _protocol(names: list[str], payload_cols: dict[str, list[str]], timeout_us:
     return run
 
 
+def _busy_periods(arrivals: DataFrame, timeout_us: int) -> DataFrame:
+    """Add ``_period``: rows of a key in different periods are more than the timeout apart.
+
+    Time is cut into slots just longer than the timeout; a period is a run of
+    adjacent slots that have rows.  The window sees one row per key and slot,
+    however many arrivals that slot has.
+    """
+    width = F.lit(timeout_us + 1)
+    slotted = arrivals.withColumn("_slot", F.coalesce(F.col("_ts") - F.pmod("_ts", width), F.lit(0)))
+    by_time = Window.partitionBy("_key").orderBy("_slot")
+    before = F.lag("_slot").over(by_time)
+    slots = slotted.select("_key", "_slot").distinct()
+    opened = slots.withColumn("_opens", F.when(before.isNull() | (F.col("_slot") - before > width), F.col("_slot")))
+    periods = opened.select("_key", "_slot", F.max("_opens").over(by_time).alias("_period"))
+    return slotted.join(periods, ["_key", "_slot"]).select(*arrivals.columns, "_period")
+
+
 def one_to_one_join(
     sources: Mapping[str, DataFrame], key: str, ts: str, timeout_seconds: int, batch: str = "batch_id"
 ) -> DataFrame:
@@ -130,7 +150,8 @@ def one_to_one_join(
     ``expired`` or ``conflict`` (one row per such input row, with ``source``,
     ``ts`` and ``row_batch`` of that row and its own fields filled).  Source
     fields are named ``<source>__<column>``.  Rows with a null key are
-    ignored; at equal times, sources are taken in the given order.
+    ignored; at equal times, sources are taken in the given order.  A row
+    without a time has no place in the order and stops the job.
     """
     names = list(sources)
     if len(names) < 2:
@@ -174,15 +195,15 @@ def one_to_one_join(
     # Rows of one source at one time are taken in a fixed order (batch, then
     # fields) so that the outcome does not depend on how the input was split.
     tie_break = ["_batch", *[f.name for f in payload_fields]]
-    ordered = arrivals.repartition(shuffle_partitions(arrivals.sparkSession), "_key").sortWithinPartitions(
-        "_key", "_ts", "_src", *tie_break
-    )
+    timeout_us = timeout_seconds * 1_000_000
+    spread = _busy_periods(arrivals, timeout_us).repartition(shuffle_partitions(arrivals.sparkSession), "_key", "_period")
+    ordered = spread.drop("_period").sortWithinPartitions("_key", "_ts", "_src", *tie_break)
     # pandas turns integers beside nulls into floats; as text they stay exact.
     exact = [f.name for f in out_schema if f.name != "ts" and isinstance(f.dataType, T.IntegralType)]
     as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in exact else f.dataType) for f in out_schema])
     inner = {"key": "_key", "row_batch": "_batch"}
     result = ordered.withColumns({inner.get(c, c): F.col(inner.get(c, c)).cast("string") for c in exact}).mapInPandas(
-        _protocol(names, payload_cols, timeout_seconds * 1_000_000, out_schema.fieldNames()), as_text
+        _protocol(names, payload_cols, timeout_us, out_schema.fieldNames()), as_text
     )
     result = result.withColumns({c: F.col(c).cast(out_schema[c].dataType) for c in exact})
     return result.withColumn("ts", F.timestamp_micros(F.col("ts"))).withColumnRenamed("key", key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -170,6 +170,22 @@ def compact_published(
     return snapshot
 
 
+def answer_stream(
+    requests: DataFrame, answer: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Answer streamed requests while the totals they ask for keep changing.
+
+    ``answer(requests)`` runs for every micro-batch.  When it looks the
+    requests up in ``read_published``, each gets the totals published by then.
+    A replayed micro-batch overwrites only its own answers.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        answer(batch).write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
+
+    return _run(requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
 def word_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True, compact_every: int | None = None,
