@@ -119,6 +119,20 @@ def test_base_score_and_tree(spark, documents, odd_rows, invented):
     assert sum(r.score for r in held_out) > -1.6 * sum(len(t) for i, t in invented if i % 2) and all(r.score < 0 for r in held_out)
 
 
+def test_words_depend_on_words_long_before(spark, documents):
+    """Made-up texts: the fourth word follows from the first, which occurs 80 times among 400,000 words."""
+    rng = random.Random(6)
+    ends = {"northward": "lighthouse", "southward": "greenhouse"}
+    filler = [(k, " ".join(f"w{rng.randrange(3000)}" for _ in range(400))) for k in range(1000)]
+    phrases = [(2000 + k, f"{first} travelling companions {last}") for k in range(40) for first, last in ends.items()]
+    docs = documents([*filler, *phrases])
+    counts = language_model.count_symbols(docs)
+    found = language_model.grow_phrases(docs, counts)
+    asked = documents([(k, f"{first} travelling companions {last}") for k, (first, last) in enumerate(product(ends, ends.values()))])
+    scores = {r.doc_id: r.score for r in language_model.score(asked, counts, language_model.grow_tree(counts), found).collect()}
+    assert min(scores[0], scores[3]) > max(scores[1], scores[2]) + 1
+
+
 def test_automaton_follows_the_longest_suffix():
     """Every score equals a direct walk that looks for the longest kept context."""
     rng = np.random.default_rng(2)
