@@ -28,6 +28,12 @@ def test_word_encoder_equals_library(odd_rows):
         assert np.frombuffer(encoder.encode((text or "").encode()), "<u4").tolist() == library_ids(text)
 
 
+@pytest.mark.parametrize("pair", ["H\u0331", "J\u030c", "T\u0308", "T\u0344", "W\u030a", "Y\u030a", "T\u0591\u0308"])
+def test_capitals_before_marks_that_join_only_small_letters(pair):
+    for text in (pair, f"The {pair}ab, Éa I’m", f"{pair.lower()} {pair}"):
+        assert np.frombuffer(ENCODER.encode(text.encode()), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("aZé'sll.,!́ \n  …ßΣ1٣<|>İK"), max_size=30))
 def test_word_encoder_equals_library_on_any_text(text):

@@ -11,6 +11,9 @@ from tokenizers import Tokenizer
 
 #: Between a letter and ASCII punctuation other than the apostrophe every supported pre-tokenizer cuts.
 WORD_END = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x9f-\xb6\xb8-\xbf]))(?=[!-&(-/:-@\[-`{-~])")
+#: A capital before what may be a combining mark: characters from U+0300 on but for general punctuation.  Some marks join only a
+#: small letter, and tokenizers join marks before they lower-case.
+MARKED_CAPITAL = re.compile(rb"[A-Z](?:[\xcc-\xe1\xe3-\xf4]|\xe2[^\x80])")
 SPACED = bytes(32 if b in b"\t\n" else b for b in range(256))
 LOWERED = SPACED.lower()
 
@@ -32,7 +35,8 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         special = b"<|" in text  # it may spell a special token, whose case counts and which must stay whole
-        words = text.translate(SPACED if special else LOWERED).split(b" ")
+        cased = special or not text.isascii() and MARKED_CAPITAL.search(text)
+        words = text.translate(SPACED if cased else LOWERED).split(b" ")
         if new := set(words).difference(self.known):
             if len(self.known) + 2 * len(new) > self.most:
                 self.known.clear()
