@@ -67,6 +67,9 @@ JOBS = {
     "sliding_window_sum": (scores.sliding_window_sum, scores.SLIDING_WINDOW_SUM_SQL),
     "tumbling_count_sum": (scores.tumbling_count_sum, scores.TUMBLING_COUNT_SUM_SQL),
     "sliding_count_sum": (scores.sliding_count_sum, scores.SLIDING_COUNT_SUM_SQL),
+    "charge_commit_log": (billing.charge_commit_log, billing.CHARGE_COMMIT_LOG_SQL),
+    "tel_balance_at_request": (billing.tel_balance_at_request, billing.TEL_BALANCE_AT_REQUEST_SQL),
+    "late_sentences": (text.late_sentences, text.LATE_SENTENCES_SQL),
     "user_score_totals": (scores.user_score_totals, scores.USER_SCORE_TOTALS_SQL),
     "request_echo": (requests.request_echo, requests.REQUEST_ECHO_SQL),
 }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.maps import counts_to_map
 from tributary.functions.text import split_like_java
+from tributary.operators.ordering import running_total
 
 
 def request_map(requests: DataFrame, suffix: str = "!!!", col: str = "args", out: str = "reply") -> DataFrame:
@@ -65,6 +66,26 @@ def state_lookup_sum(
     )
 
 
+def totals_at(
+    asked: DataFrame, changes: DataFrame, key: str, asked_at: str, changed_at: str, value: str, out: str = "total",
+    number: str = "decimal(38,0)",
+) -> DataFrame:
+    """Each row of ``asked`` with its key's total at the time ``asked_at``: the sum of all changes made by then, 0 if none.
+
+    Questions and changes of a key stand in one time order, changes first at
+    equal times, and a running total over it answers every question.  A busy
+    key is spread over tasks, and a change made after a question never alters
+    its answer.  A question without a key or a time gets 0.
+    """
+    mine = changes.join(asked.select(key).distinct(), key, "left_semi").where(F.col(changed_at).isNotNull())
+    made = mine.select(F.col(key).alias("_key"), F.col(changed_at).alias("_at"), F.lit(0).alias("_asks"), F.col(value).cast(number).alias("_value"))
+    put = asked.select(
+        F.col(key).alias("_key"), F.col(asked_at).alias("_at"), F.lit(1).alias("_asks"), F.struct(*asked.columns).alias("_row")
+    )
+    ordered = running_total(made.unionByName(put, allowMissingColumns=True), ["_key"], ["_at", "_asks"], "_total", "_value", number=number)
+    return ordered.where("_asks = 1").select("_row.*", F.col("_total").alias(out))
+
+
 INT_PATTERN = r"^-?[0-9]+\z"
 
 

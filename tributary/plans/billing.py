@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tributary.functions.parsing import parse_key_value
 from tributary.functions.text import split_like_java
+from tributary.operators.commits import commit_batches
+from tributary.operators.lookups import request_items, totals_at
 from tributary.operators.state import choose_attempts, replay_safe_totals
 from tributary.session import work_path
 from tributary.sources import sinks
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_stream, read_table, table_path
+from tributary.streaming.jobs import each_batch
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,56 @@ def tel_total_state_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_deliveries(lines: DataFrame, log: str, epoch: int | None = None) -> DataFrame:
+    """Commit the charges of ``lines`` and return, for each of their deliveries, what it held and what its batch stores.
+
+    A delivery is all lines of one batch and attempt, each line once.  A new
+    batch is committed with its lowest attempt.  Every other delivery is a
+    replay: it changes no total and gets the stored ones.
+    """
+    parsed = parsed_lines(lines).dropDuplicates(["batch_id", "attempt", "line_id"])
+    amount = F.coalesce(F.sum(F.when(F.col("valid"), F.col("amount")).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)")
+    deliveries = parsed.groupBy("batch_id", "attempt").agg(amount.alias("delivered"))
+    first = deliveries.groupBy("batch_id").agg(F.min(F.struct("attempt", "delivered")).alias("first"))
+    changes = first.select("batch_id", F.col("first.attempt").alias("committed_attempt"), F.col("first.delivered").alias("added"))
+    stored = commit_batches(log, changes, epoch=epoch, number="decimal(38,0)")
+    return deliveries.join(stored, "batch_id").select(
+        "batch_id", "attempt", (F.col("attempt") != F.col("committed_attempt")).alias("is_replay"),
+        "delivered", F.col("added").alias("committed"), "total",
+    )
+
+
+def charge_commit_log(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every delivery of a charge batch with its own amount, the amount that its batch was committed with, and the total then.
+
+    The charge feed is read as a stream.  Each micro-batch commits its new
+    batches in order and logs its deliveries; one repeated after a failure
+    writes the same rows.  A delivery must arrive in one piece.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "charge-commits")
+
+    def write(lines: DataFrame, epoch: int) -> None:
+        log_deliveries(lines, f"{root}/log", epoch).write.mode("overwrite").parquet(f"{root}/deliveries/epoch={epoch}")
+
+    each_batch(read_stream(spark, table_path(data_dir, "charge_lines"), "charge_lines", max_files_per_trigger), write, f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/deliveries").drop("epoch")
+
+
+def tel_balance_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone listed in a balance request with its balance at the moment of the request.
+
+    The first attempt of a batch counts, each line once.
+    """
+    lines = choose_attempts(parsed_lines(_lines(spark, data_dir)), "transactional").where("valid")
+    charges = lines.select("batch_id", "line_id", "received_at", "tel", "amount").dropDuplicates(["batch_id", "line_id"])
+    requests = read_table(spark, data_dir, "requests").where(F.col("method") == "tels")
+    items = request_items(requests, ",", "tel", "item_no").join(requests.select("request_id", "requested_at"), "request_id")
+    return totals_at(items, charges, "tel", "requested_at", "received_at", "amount", "balance").select(
+        "request_id", "item_no", "tel", "balance"
+    )
+
+
 def daily_billing_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening balance, charges, refunds and closing balance of each phone on each UTC day with a charge line.
 
@@ -127,6 +180,30 @@ counted AS (SELECT DISTINCT p.batch_id, p.attempt, p.line_id, p.tel, p.amount
             FROM p JOIN first_attempt USING (batch_id, attempt) WHERE valid)
 SELECT tel, sum(amount)::BIGINT AS total, max(batch_id)::BIGINT AS txid FROM counted GROUP BY tel"""
 
+CHARGE_COMMIT_LOG_SQL = _PARSED_SQL + """
+, lines AS (SELECT DISTINCT batch_id, attempt, line_id, CASE WHEN valid THEN amount ELSE 0 END::HUGEINT AS amount FROM p),
+deliveries AS (SELECT batch_id, attempt, sum(amount) AS delivered FROM lines GROUP BY ALL),
+commits AS (SELECT batch_id, min(attempt) AS first, arg_min(delivered, attempt) AS committed FROM deliveries GROUP BY batch_id),
+totals AS (SELECT *, sum(committed) OVER (ORDER BY batch_id) AS total FROM commits)
+SELECT batch_id, attempt, attempt <> first AS is_replay, delivered::DECIMAL(38,0) AS delivered,
+       committed::DECIMAL(38,0) AS committed, total::DECIMAL(38,0) AS total
+FROM deliveries JOIN totals USING (batch_id)"""
+
+TEL_BALANCE_AT_REQUEST_SQL = _PARSED_SQL + """
+, first_attempt AS (SELECT batch_id, min(attempt) AS attempt FROM charge_lines GROUP BY batch_id),
+counted AS (SELECT DISTINCT p.batch_id, p.line_id, p.received_at, p.tel, p.amount::HUGEINT AS amount
+            FROM p JOIN first_attempt USING (batch_id, attempt) WHERE valid),
+req AS (
+  SELECT request_id, requested_at,
+         CASE WHEN args = '' THEN ['']
+              WHEN rtrim(args, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(args, ','), ',') END AS items
+  FROM requests WHERE method = 'tels' AND args IS NOT NULL),
+item AS (SELECT request_id, requested_at, unnest(items) AS tel, unnest(range(1, len(items) + 1))::INTEGER AS item_no FROM req)
+SELECT request_id, item_no, item.tel, coalesce(sum(amount), 0)::DECIMAL(38,0) AS balance
+FROM item LEFT JOIN counted ON counted.tel = item.tel AND received_at <= requested_at
+GROUP BY request_id, item_no, item.tel"""
+
 DAILY_BILLING_STATEMENT_SQL = _PARSED_SQL + """
 , first_attempt AS (SELECT batch_id, min(attempt) AS attempt FROM charge_lines GROUP BY batch_id),
 counted AS (SELECT DISTINCT p.batch_id, p.line_id, p.received_at, p.tel, p.amount::HUGEINT AS amount

@@ -9,19 +9,29 @@ from pyspark.sql import types as T
 
 from tributary.functions.text import token_array, token_count, tokenize, tokenize_clean
 from tributary.operators.batching import partitioned_batch_slice
+from tributary.operators.commits import commit_batches
 from tributary.operators.lookups import request_items, state_lookup, state_lookup_sum
 from tributary.operators.ordering import running_total
-from tributary.operators.state import bucket_deltas, bucket_histogram, transactional_global_count, transactional_keyed_count
+from tributary.operators.state import bucket_deltas, transactional_keyed_count
 from tributary.operators.transforms import fan_out, route_by_prefix
 from tributary.operators.windows import sliding_time_window, tumbling_time_window
 from tributary.session import work_path
 from tributary.sources import sinks
-from tributary.sources.tables import SCHEMAS, read_table, table_path
-from tributary.streaming.jobs import ingest, message_tokens_stream, read_message_tokens, read_published, word_count_stream, word_lines
+from tributary.sources.tables import SCHEMAS, read_stream, read_table, table_path
+from tributary.streaming.jobs import (
+    ingest,
+    late_rows_stream,
+    message_tokens_stream,
+    read_message_tokens,
+    read_published,
+    word_count_stream,
+    word_lines,
+)
 
 # Family and qualifier of the wide-column cells holding word totals.
 WORD_FAMILY = "colum1"
 WORD_QUALIFIER = "q1"
+ALLOWED_DELAY_SECONDS = 600
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +160,18 @@ def durable_token_count_window(spark: SparkSession, data_dir: str, run_dir: str
     return windows.select("window_no", "n_tokens", "first_sent_at", "last_sent_at")
 
 
+def late_sentences(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sentences sent more than ten minutes before an earlier row of their source partition, with the latest time until then.
+
+    The feed is read as a stream; all other rows are kept in a table beside the late ones.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "late-sentences")
+    stream = read_stream(spark, table_path(data_dir, "sentence_feed"), "sentence_feed", max_files_per_trigger)
+    late_rows_stream(stream, ["part"], ["pos"], "sent_at", ALLOWED_DELAY_SECONDS, "newest_sent_at", root, f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/late").select("msg_id", "part", "pos", "sent_at", "sentence", "newest_sent_at")
+
+
 # ---------------------------------------------------------------- transactional batches
 
 def transactional_batches(feed: DataFrame, take: int = 3) -> DataFrame:
@@ -164,15 +186,16 @@ def partitioned_batch_slice_job(spark: SparkSession, data_dir: str) -> DataFrame
     return transactional_batches(_feed(spark, data_dir).select("msg_id", "part", "pos"))
 
 
-def transactional_global_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per transactional batch and the running total, published as a table.
+def transactional_global_count_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Messages per transactional batch and the running total, committed in batch order.
 
-    Batches are derived from distinct message ids, so re-delivered copies and
-    a re-run of the job produce exactly the same rows.
+    Called again with the same ``run_dir``, only batches that the log lacks are
+    committed; those delivered again keep their stored totals.
     """
     batches = transactional_batches(_feed(spark, data_dir).select("msg_id", "part", "pos"))
-    totals = sinks.publish(transactional_global_count(batches), work_path(spark, "batch-totals"))
-    return totals.select("batch_id", "n", "total")
+    counts = batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("added"))
+    log = commit_batches(run_dir or work_path(spark, "batch-totals"), counts)
+    return log.select("batch_id", F.col("added").alias("n"), "total")
 
 
 def batch_word_changes(feed: DataFrame) -> DataFrame:
@@ -182,10 +205,20 @@ def batch_word_changes(feed: DataFrame) -> DataFrame:
     return transactional_keyed_count(words, ["word"])
 
 
-def transactional_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, each word's cumulative and previous count, published as a table."""
-    changes = sinks.publish(batch_word_changes(_feed(spark, data_dir)), work_path(spark, "batch-word-counts"))
-    return changes.select("batch_id", "word", "cum_count", "prev_count")
+def commit_word_counts(feed: DataFrame, log: str) -> DataFrame:
+    """Commit each batch's word counts in batch order; per batch and word, the count after the batch and before it."""
+    words = transactional_batches(feed).select("batch_id", F.explode(token_array("sentence")).alias("word"))
+    changes = commit_batches(log, words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("added")), ["word"])
+    before = F.col("total") - F.col("added")
+    return changes.select("batch_id", "word", F.col("total").alias("cum_count"), F.when(before > 0, before).alias("prev_count"))
+
+
+def transactional_word_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per batch, each word's cumulative and previous count, committed in batch order.
+
+    Called again with the same ``run_dir``, batches that were committed keep their stored counts.
+    """
+    return commit_word_counts(_feed(spark, data_dir), run_dir or work_path(spark, "batch-word-counts"))
 
 
 def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,16 +227,17 @@ def word_bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_deltas(changes, ["word"], width=10).select("batch_id", "word", "bucket", F.col("delta").cast("int"))
 
 
-def word_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_frequency_histogram(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Words per count bucket after each batch, for the buckets the batch touched.
 
-    The per-batch word count changes and the histogram changes are both
-    written as tables; the histogram is computed from the stored changes.
+    Word counts and the histogram are both committed in batch order; the
+    histogram follows from the stored counts.
+    Called again with the same ``run_dir``, committed batches change neither.
     """
-    root = work_path(spark, "word-histogram")
-    changes = sinks.publish(batch_word_changes(_feed(spark, data_dir)), f"{root}/changes")
-    histogram = sinks.publish(bucket_histogram(bucket_deltas(changes, ["word"], width=10)), f"{root}/histogram")
-    return histogram.select("batch_id", "bucket", "n_words")
+    root = run_dir or work_path(spark, "word-histogram")
+    deltas = bucket_deltas(commit_word_counts(_feed(spark, data_dir), f"{root}/counts"), ["word"], width=10)
+    moves = deltas.groupBy("batch_id", "bucket").agg(F.sum("delta").alias("added"))
+    return commit_batches(f"{root}/histogram", moves, ["bucket"]).select("batch_id", "bucket", F.col("total").alias("n_words"))
 
 
 # ---------------------------------------------------------------- routing
@@ -345,6 +379,12 @@ batches AS (
 
 PARTITIONED_BATCH_SLICE_SQL = _BATCHES_SQL + "SELECT msg_id, part, pos, batch_id FROM batches"
 
+LATE_SENTENCES_SQL = """
+SELECT msg_id, part, pos, sent_at, sentence, newest_sent_at
+FROM (SELECT *, max(sent_at) OVER (PARTITION BY part ORDER BY pos RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_sent_at
+      FROM sentence_feed)
+WHERE newest_sent_at > sent_at + INTERVAL 10 MINUTE"""
+
 TRANSACTIONAL_GLOBAL_COUNT_SQL = _BATCHES_SQL + """
 , per_batch AS (SELECT batch_id, count(*)::BIGINT AS n FROM batches GROUP BY batch_id)
 SELECT batch_id, n, (sum(n) OVER (ORDER BY batch_id))::BIGINT AS total FROM per_batch"""

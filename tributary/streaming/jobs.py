@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tributary.functions.text import token_array, token_count, tokenize_clean
 from tributary.operators.aggregates import long_sum
+from tributary.operators.ordering import earlier_max
 from tributary.operators.windows import window_start
 from tributary.sources.tables import read_if_written, read_stream
 
@@ -26,6 +27,43 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Call ``write(rows, epoch)`` for every micro-batch; one repeated after a failure comes with the same epoch."""
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
+def late_rows_stream(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, delay_seconds: int, newest: str, out_path: str,
+    checkpoint: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Part a stream into rows that come too late and all others, so that none is lost.
+
+    A row is late when an earlier row of its key, by ``order``, has a time more
+    than the delay after its own.  Late rows go to ``late`` below ``out_path``,
+    with the latest time before them as ``newest``; all others go to ``on_time``.
+
+    Rows must arrive in order across micro-batches; within one they may stand in
+    any order.  From one micro-batch to the next only each key's latest time is
+    kept.  A micro-batch that is repeated replaces its own rows.
+    """
+    spark = stream.sparkSession
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        before = spark.read.parquet(f"{out_path}/newest").where(F.col("epoch") < epoch)
+        before = before.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(ts).alias("_carried"))
+        placed = earlier_max(rows, keys, order, "_before", ts)
+        placed = placed.join(before, [placed[k].eqNullSafe(before[f"_{k}"]) for k in keys], "left")
+        placed = placed.select(*rows.columns, F.greatest("_before", "_carried").alias(newest))
+        late = F.coalesce(F.unix_micros(newest) - F.unix_micros(ts) > delay_seconds * 1_000_000, F.lit(False))
+        placed.where(late).write.mode("overwrite").parquet(f"{out_path}/late/epoch={epoch}")
+        placed.where(~late).drop(newest).write.mode("overwrite").parquet(f"{out_path}/on_time/epoch={epoch}")
+        rows.groupBy(*keys).agg(F.max(ts).alias(ts)).write.mode("overwrite").parquet(f"{out_path}/newest/epoch={epoch}")
+
+    nothing = spark.createDataFrame([], stream.select(*keys, ts).schema)
+    nothing.write.mode("overwrite").parquet(f"{out_path}/newest/epoch=-1")
+    return each_batch(stream, write, checkpoint, available_now)
+
+
 def ingest(
     spark: SparkSession,
     source: str,
