@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.operators.commits import BatchOrderError, commit_batches, read_log
 from tributary.operators.lookups import totals_at
 from tributary.operators.ordering import earlier_max
-from tributary.plans import billing, text
+from tributary.plans import billing, contacts, election, text
 from tributary.sources.tables import read_table
 
 
@@ -112,6 +112,50 @@ def test_late_sentences_of_a_feed_in_several_files(spark, odd_dir, scratch):
     assert sorted([r[:5] for r in found] + rows_of(others), key=str) == rows_of(feed)
 
 
+def test_hours_of_a_feed_in_several_files(spark, odd_dir, scratch):
+    feed = read_table(spark, odd_dir, "sentence_feed")
+    edges = feed.agg(F.percentile_approx("pos", [0.25, 0.5, 0.75])).first()[0]
+    cuts = [F.col("pos").between(low + 1, high) for low, high in zip([-1, *edges], [*edges, 2**40])]
+    folder = in_files(feed, scratch, "sentence_feed", cuts)
+    found = text.hourly_token_corrections(spark, folder, run_dir=f"{scratch}/run", max_files_per_trigger=1)
+    assert found.where("late > 0").count() > 0
+    assert rows_of(found) == rows_of(text.hourly_token_corrections(spark, odd_dir))
+    # Only hours that are still open are carried on, and each hour closes once.
+    closed = spark.read.parquet(f"{scratch}/run/closed")
+    assert closed.count() == closed.select("part", "window_start").distinct().count() > 0
+    still_open = spark.read.parquet(f"{scratch}/run/open").groupBy("epoch", "part").count()
+    assert still_open.agg(F.max("count")).first()[0] < found.groupBy("part").count().agg(F.min("count")).first()[0]
+
+
+def test_partners_that_arrive_in_different_files(spark, odd_dir, scratch):
+    for name in ("contacts", "contact_traits"):
+        feed = read_table(spark, odd_dir, name)
+        in_files(feed, scratch, name, [F.col("contact_id") % 3 == n for n in ((2, 0, 1) if name == "contacts" else (0, 1, 2))])
+    found = contacts.contact_batch_reconciliation(spark, scratch, max_files_per_trigger=1)
+    assert rows_of(found) == rows_of(contacts.contact_batch_reconciliation(spark, odd_dir))
+    assert found.where("n_matched + n_late + n_missing != n_contacts").isEmpty()
+    joined = contacts.contact_batch_join(spark, odd_dir).groupBy("batch_id").agg(F.count_distinct("contact_id").alias("n"))
+    assert rows_of(found.where("n_matched > 0").select("batch_id", "n_matched")) == rows_of(joined)
+
+
+def test_vote_intake_of_a_feed_in_several_files(spark, odd_dir, scratch):
+    votes = read_table(spark, odd_dir, "votes")
+    middle = votes.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    # Some ballots of the first file come again in the second and the third.
+    cuts = [f"batch_id <= {middle}", f"batch_id > {middle} or ballot_id % 50 = 0", "ballot_id % 100 = 0"]
+    folder = in_files(votes, scratch, "votes", cuts)
+    found = election.vote_intake(spark, folder, run_dir=f"{scratch}/run", max_files_per_trigger=1)
+    assert rows_of(found) == rows_of(election.vote_intake(spark, folder))
+    assert found.where("n_accepted + n_rejected + n_copies != n_rows").isEmpty()
+    stored = spark.read.parquet(f"{scratch}/run/rows")
+    delivered = votes.where(cuts[0]).unionAll(votes.where(cuts[1])).unionAll(votes.where(cuts[2]))
+    assert rows_of(stored.select(*votes.columns)) == rows_of(delivered)
+    counted = election.election(spark, odd_dir).agg(F.sum(F.col("azure") + F.col("crimson"))).first()[0]
+    assert stored.where("sort = 'accepted'").count() == counted
+    portions = spark.read.parquet(f"{scratch}/run/portions").orderBy("epoch").collect()
+    assert [r.n_rows for r in portions] == [votes.where(cut).count() for cut in cuts]
+
+
 def test_no_table_is_left_in_the_catalog(spark, odd_dir):
     text.word_frequency_histogram(spark, odd_dir).collect()
     assert [t for d in spark.catalog.listDatabases() for t in spark.catalog.listTables(d.name)] == []

@@ -70,6 +70,9 @@ JOBS = {
     "charge_commit_log": (billing.charge_commit_log, billing.CHARGE_COMMIT_LOG_SQL),
     "tel_balance_at_request": (billing.tel_balance_at_request, billing.TEL_BALANCE_AT_REQUEST_SQL),
     "late_sentences": (text.late_sentences, text.LATE_SENTENCES_SQL),
+    "hourly_token_corrections": (text.hourly_token_corrections, text.HOURLY_TOKEN_CORRECTIONS_SQL),
+    "contact_batch_reconciliation": (contacts.contact_batch_reconciliation, contacts.CONTACT_BATCH_RECONCILIATION_SQL),
+    "vote_intake": (election.vote_intake, election.VOTE_INTAKE_SQL),
     "user_score_totals": (scores.user_score_totals, scores.USER_SCORE_TOTALS_SQL),
     "request_echo": (requests.request_echo, requests.REQUEST_ECHO_SQL),
 }

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import one_to_one_join
-from tributary.plans.contacts import single_contact_join, single_join_conflicts, single_join_expired
+from tributary.plans.contacts import single_contact_join, single_join_conflicts, single_join_expired, three_feed_outcomes, three_feed_single_join
 from tributary.sources.tables import read_table
 
 
@@ -102,3 +102,45 @@ def test_large_batch_ids_stay_exact(spark):
     right = left.where("k = 2").select("k", "batch_id", "t", F.lit(large).alias("w"))
     found = {(r.kind, r.k, r.row_batch, r.b__w) for r in one_to_one_join({"a": left, "b": right}, "k", "t", 30).collect()}
     assert found == {("expired", large, large, None), ("matched", 2, None, large)}
+
+
+def sets_that_expire_together(rows, timeout):
+    """rows: (key, time, source, ident) of three sources, in the order of a key's arrivals."""
+    matched, expired, conflicts, waiting = [], [], [], {}
+    for key, time, source, ident in sorted(rows):
+        pending = waiting.setdefault(key, {})
+        if pending and time - min(t for t, _ in pending.values()) > timeout:
+            expired += [i for _, i in pending.values()]
+            pending.clear()
+        if source in pending:
+            conflicts.append(ident)
+            continue
+        pending[source] = (time, ident)
+        if len(pending) == 3:
+            matched.append((*[pending[s][1] for s in range(3)], time))
+            pending.clear()
+    expired += [i for pending in waiting.values() for _, i in pending.values()]
+    return sorted(matched), sorted(expired), sorted(conflicts)
+
+
+def test_a_set_expires_as_a_whole(spark):
+    rng = random.Random(12)
+    rows = [(rng.choice([*range(30), *[999] * 20]), rng.randint(0, 900), rng.randint(0, 2), ident) for ident in range(2500)]
+    frames = {
+        name: spark.createDataFrame([r for r in rows if r[2] == n], "k long, s long, source int, ident long")
+        .select("k", F.timestamp_seconds("s").alias("ts"), "ident", F.lit(1).alias("batch_id"))
+        for n, name in enumerate("abc")
+    }
+    out = one_to_one_join(frames, "k", "ts", 30, together=True).withColumn("s", F.unix_seconds("ts")).collect()
+    matched = sorted((r.a__ident, r.b__ident, r.c__ident, r.s) for r in out if r.kind == "matched")
+    alone = {kind: sorted(r[f"{r.source}__ident"] for r in out if r.kind == kind) for kind in ("expired", "conflict")}
+    assert (matched, alone["expired"], alone["conflict"]) == sets_that_expire_together(rows, 30)
+
+
+def test_three_feed_outcomes_partition_the_input(spark, sf001):
+    total = sum(read_table(spark, sf001, name).count() for name in ("contacts", "contact_traits", "contact_places"))
+    kinds = {r.kind: r["count"] for r in three_feed_outcomes(spark, sf001).groupBy("kind").count().collect()}
+    assert 3 * kinds["matched"] + kinds["expired"] + kinds["conflict"] == total
+    matches = three_feed_single_join(spark, sf001)
+    assert matches.columns == ["contact_id", "name", "tel", "sex", "age", "city", "country", "matched_at"]
+    assert matches.count() == kinds["matched"]

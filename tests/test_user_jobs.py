@@ -105,3 +105,9 @@ def test_distinct_word_estimates_within_five_percent(spark, sf001):
     assert set(estimates) == set(exact)
     for day_, est in estimates.items():
         assert abs(est - exact[day_]) <= 0.05 * exact[day_]
+
+
+def test_table_function_equals_group_aggregator(spark, odd_dir):
+    cols = ["batch_id", "name", "n"]
+    found = bag(user_jobs.user_table_function(spark, odd_dir), cols)
+    assert found and found == bag(user_jobs.user_group_aggregator(spark, odd_dir), cols)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,31 @@ def batch_join(
     return joined.select(*lead, *rest_left, *rest_right)
 
 
+def batch_completeness(partners: DataFrame, left: str = "left_batches", right: str = "right_batches", batch: str = "batch_id") -> DataFrame:
+    """Per batch, how far two feeds met in it, from the lists of batches in which each key stood in either feed.
+
+    ``n_left`` and ``n_right`` count keys; those of the left feed are
+    ``n_matched`` (in both feeds), ``n_late`` (on the right only in a later
+    batch) or ``n_missing``.
+    """
+    yes, no = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def on_left(b: Column) -> Column:
+        matched = F.array_contains(right, b)
+        later = ~matched & F.coalesce(F.array_max(right) > b, F.lit(False))
+        return F.struct(
+            b.alias(batch), yes.alias("n_left"), no.alias("n_right"), F.when(matched, yes).otherwise(no).alias("n_matched"),
+            F.when(later, yes).otherwise(no).alias("n_late"), F.when(matched | later, no).otherwise(yes).alias("n_missing"),
+        )
+
+    def on_right(b: Column) -> Column:
+        names = ("n_matched", "n_late", "n_missing")
+        return F.struct(b.alias(batch), no.alias("n_left"), yes.alias("n_right"), *[no.alias(n) for n in names])
+
+    rows = partners.select(F.inline(F.concat(F.transform(left, on_left), F.transform(right, on_right))))
+    return rows.groupBy(batch).agg(*[F.sum(c).alias(c) for c in rows.columns if c != batch])
+
+
 def window_join(
     left: DataFrame,
     right: DataFrame,
@@ -70,7 +95,7 @@ def window_join(
     return joined.select(*keys, *rest_left, *rest_right)
 
 
-def _protocol(names: list[str], payload_cols: dict[str, list[str]], timeout_us: int, out_cols: list[str]):
+def _protocol(names: list[str], payload_cols: dict[str, list[str]], timeout_us: int, out_cols: list[str], together: bool):
     n_sources = len(names)
 
     def emit_row(kind, source, key, ts, batch, payloads):
@@ -87,9 +112,10 @@ def _protocol(names: list[str], payload_cols: dict[str, list[str]], timeout_us:
         out: list[dict] = []
 
         def flush_expired(key, now_us):
+            first = min((ts for ts, _ in pending.values()), default=None)
             for src in list(pending):
                 ts, values = pending[src]
-                if now_us is None or now_us - ts > timeout_us:
+                if now_us is None or now_us - (first if together else ts) > timeout_us:
                     out.append(emit_row("expired", names[src], key, ts, values["_batch"], {src: values}))
                     del pending[src]
 
@@ -141,10 +167,13 @@ def _busy_periods(arrivals: DataFrame, timeout_us: int) -> DataFrame:
 
 
 def one_to_one_join(
-    sources: Mapping[str, DataFrame], key: str, ts: str, timeout_seconds: int, batch: str = "batch_id"
+    sources: Mapping[str, DataFrame], key: str, ts: str, timeout_seconds: int, batch: str = "batch_id", together: bool = False
 ) -> DataFrame:
     """Run the one-to-one arrival protocol over several sources.
 
+    Each pending row has its own timeout.  With ``together``, a key's pending
+    rows are one set: it expires as a whole, counted from its first row.
+
     Returns one row per outcome: ``kind`` is ``matched`` (one row per match,
     ``ts`` the time of the completing row and every source's fields filled),
     ``expired`` or ``conflict`` (one row per such input row, with ``source``,
@@ -203,7 +232,7 @@ def one_to_one_join(
     as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in exact else f.dataType) for f in out_schema])
     inner = {"key": "_key", "row_batch": "_batch"}
     result = ordered.withColumns({inner.get(c, c): F.col(inner.get(c, c)).cast("string") for c in exact}).mapInPandas(
-        _protocol(names, payload_cols, timeout_us, out_schema.fieldNames()), as_text
+        _protocol(names, payload_cols, timeout_us, out_schema.fieldNames(), together), as_text
     )
     result = result.withColumns({c: F.col(c).cast(out_schema[c].dataType) for c in exact})
     return result.withColumn("ts", F.timestamp_micros(F.col("ts"))).withColumnRenamed("key", key)

@@ -13,6 +13,7 @@ group's rows in chunks so that memory does not grow with the group:
 * ``fold`` and ``aggregate_groups``: sequential accumulators over each group's
   rows in a given order.  Rows are hash-partitioned by key and sorted; one
   pass carries the accumulator of the current group only.
+* ``register_accumulator``: the same from a SQL statement, as a table function.
 * ``window_apply``: ``aggregate_groups`` over time windows.
 * ``stateful_apply``: per-key state carried across batches, on a table (sorted
   pass) or a stream (``applyInPandasWithState``).
@@ -21,12 +22,12 @@ group's rows in chunks so that memory does not grow with the group:
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -210,6 +211,29 @@ def aggregate_groups(
     return ordered.mapInPandas(run, schema)
 
 
+def register_accumulator(
+    spark: SparkSession, name: str, init: Callable[[], Any], step: Callable[[Any, Row], Any], complete: Callable[[Any], Iterable[tuple]],
+    schema: T.StructType | str,
+) -> None:
+    """Make a user's accumulator callable from SQL as a table function over groups of rows.
+
+    ``select * from name(table(t) partition by k order by o)`` starts each group
+    with ``init()``, calls ``step(acc, row)`` for its rows in order, and returns
+    the rows of ``complete(acc)``.  A group is held by one task, one row at a time.
+    """
+    class Accumulator:
+        def __init__(self) -> None:
+            self.acc = init()
+
+        def eval(self, row: Row) -> None:
+            self.acc = step(self.acc, row)
+
+        def terminate(self) -> Iterator[tuple]:
+            yield from complete(self.acc)
+
+    spark.udtf.register(name, F.udtf(Accumulator, returnType=schema))
+
+
 def fold(
     df: DataFrame,
     keys: Sequence[str],

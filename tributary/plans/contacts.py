@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.aggregates import logical_partition, partition_value_counts
-from tributary.operators.joins import batch_join, one_to_one_join, window_join
+from tributary.operators.joins import batch_completeness, batch_join, one_to_one_join, window_join
 from tributary.operators.state import accumulate
 from tributary.operators.transforms import filter_prefix, merge, recode, split_by
 from tributary.session import work_path
-from tributary.sources.tables import read_table, table_path
-from tributary.streaming.jobs import name_totals_stream, read_published
+from tributary.sources.tables import read_stream, read_table, table_path
+from tributary.streaming.jobs import batch_partners_stream, name_totals_stream, read_published
 
 # Raw sex codes and what they are recoded to; any other value drops the row.
 SEX_CODES = {"Boy": "male", "Girl": "female"}
@@ -103,6 +103,48 @@ def single_join_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unmatched(spark, data_dir, "conflict")
 
 
+def three_feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, expired rows and conflicts of contacts, traits and places, whose pending rows expire together.
+
+    Rows of one feed at one time are taken in the order of their columns.
+    """
+    feeds = {name: read_table(spark, data_dir, name).withColumn("_batch", F.lit(0)) for name in ("contacts", "contact_traits", "contact_places")}
+    return one_to_one_join(feeds, "contact_id", "seen_at", JOIN_TIMEOUT_SECONDS, batch="_batch", together=True)
+
+
+def three_feed_single_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per contact whose contact, traits and places rows all arrived within 30 seconds of the first.
+
+    All outcomes are stored, each kind in its own folder: expired and
+    conflicting rows are set aside, not lost.
+    """
+    path = work_path(spark, "three-feed-join")
+    outcomes = three_feed_outcomes(spark, data_dir)
+    outcomes.write.partitionBy("kind").parquet(path)
+    matched = spark.read.schema(outcomes.schema).parquet(path).where(F.col("kind") == "matched")
+    fields = {"contacts": ["name", "tel"], "contact_traits": ["sex", "age"], "contact_places": ["city", "country"]}
+    return matched.select(
+        "contact_id", *[F.col(f"{feed}__{c}").alias(c) for feed, names in fields.items() for c in names], F.col("ts").alias("matched_at")
+    )
+
+
+def contact_batch_reconciliation(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per batch: the contacts, the traits, and how many contacts found traits in the batch, only in a later one, or in neither.
+
+    Both feeds are read as streams and meet in the state store, so a partner
+    counts whichever feed brings it first.  Repeated rows count once.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "contact-reconciliation")
+    contacts, traits = (
+        read_stream(spark, table_path(data_dir, feed), feed, max_files_per_trigger) for feed in ("contacts", "contact_traits")
+    )
+    batch_partners_stream(contacts, traits, "contact_id", f"{root}/partners", f"{root}/checkpoint")
+    return batch_completeness(read_published(spark, f"{root}/partners", ["contact_id"], ["left_batches", "right_batches"])).select(
+        "batch_id", F.col("n_left").alias("n_contacts"), F.col("n_right").alias("n_traits"), "n_matched", "n_late", "n_missing"
+    )
+
+
 def partition_value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and logical partition (contact_id mod 4), rows per name."""
     contacts = _contacts(spark, data_dir)
@@ -186,3 +228,19 @@ SELECT contact_id,
 FROM ids i"""
 
 NAME_TOTALS_SQL = "SELECT name, count(*)::BIGINT AS n FROM contacts WHERE name IS NOT NULL GROUP BY name"
+
+CONTACT_BATCH_RECONCILIATION_SQL = """
+WITH c AS (SELECT DISTINCT batch_id, contact_id FROM contacts),
+t AS (SELECT DISTINCT batch_id, contact_id FROM contact_traits),
+found AS (
+  SELECT c.batch_id, contact_id, coalesce(bool_or(t.batch_id = c.batch_id), false) AS matched,
+         coalesce(max(t.batch_id) > c.batch_id, false) AS later
+  FROM c LEFT JOIN t USING (contact_id) GROUP BY c.batch_id, contact_id),
+left_side AS (
+  SELECT batch_id, count(*) AS n_contacts, count(*) FILTER (matched) AS n_matched,
+         count(*) FILTER (NOT matched AND later) AS n_late, count(*) FILTER (NOT matched AND NOT later) AS n_missing
+  FROM found GROUP BY batch_id),
+right_side AS (SELECT batch_id, count(*) AS n_traits FROM t GROUP BY batch_id)
+SELECT batch_id, coalesce(n_contacts, 0)::BIGINT AS n_contacts, coalesce(n_traits, 0)::BIGINT AS n_traits,
+       coalesce(n_matched, 0)::BIGINT AS n_matched, coalesce(n_late, 0)::BIGINT AS n_late, coalesce(n_missing, 0)::BIGINT AS n_missing
+FROM left_side FULL JOIN right_side USING (batch_id)"""

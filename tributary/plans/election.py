@@ -13,8 +13,8 @@ from tributary.operators.ordering import running_total
 from tributary.operators.windows import tumbling_time_window
 from tributary.session import work_path
 from tributary.sources import sinks
-from tributary.sources.tables import read_table, table_path
-from tributary.streaming.jobs import election_stream, read_published
+from tributary.sources.tables import read_stream, read_table, table_path
+from tributary.streaming.jobs import election_stream, read_published, sorted_intake_stream
 
 # The two parties a ballot may name, exactly as written on a valid ballot.
 PARTIES = ["Azure", "Crimson"]
@@ -65,6 +65,23 @@ def election(spark: SparkSession, data_dir: str, run_dir: str | None = None) ->
     return read_published(spark, f"{root}/totals", ["constituency_id"], ["azure", "crimson"])
 
 
+def vote_intake(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Control totals per batch of ballots: all rows, accepted and rejected ballots, and copies.
+
+    The vote stream is read once.  Accepted ballots, rejected ballots and copies
+    are stored apart; the totals come from what is stored.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "vote-intake")
+    stream = read_stream(spark, table_path(data_dir, "votes"), "votes", max_files_per_trigger)
+    sorted_intake_stream(stream, "ballot_id", is_countable(), root, f"{root}/checkpoint")
+    sort = F.col("sort")
+    return spark.read.parquet(f"{root}/rows").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(sort == "accepted").alias("n_accepted"),
+        F.count_if(sort == "rejected").alias("n_rejected"), F.count_if(sort == "copies").alias("n_copies"),
+    )
+
+
 def batch_constituency_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted ballots per batch, constituency and party, each ballot id once."""
     ballots = counted_ballots(_votes(spark, data_dir))
@@ -191,3 +208,12 @@ SELECT to_timestamp((epoch_us(cast_at) // 3600000000) * 3600) AS window_start,
        to_timestamp((epoch_us(cast_at) // 3600000000) * 3600 + 3600) AS window_end,
        party, count(*)::BIGINT AS n
 FROM counted GROUP BY 1, 2, 3"""
+
+VOTE_INTAKE_SQL = """
+WITH v AS (
+  SELECT batch_id, coalesce(party IN ('Azure', 'Crimson') AND constituency_id IS NOT NULL, false) AS valid,
+         row_number() OVER (PARTITION BY ballot_id) > 1 AS is_copy
+  FROM votes)
+SELECT batch_id, count(*)::BIGINT AS n_rows, count(*) FILTER (valid AND NOT is_copy)::BIGINT AS n_accepted,
+       count(*) FILTER (NOT valid AND NOT is_copy)::BIGINT AS n_rejected, count(*) FILTER (is_copy)::BIGINT AS n_copies
+FROM v GROUP BY batch_id"""

@@ -19,11 +19,13 @@ from tributary.session import work_path
 from tributary.sources import sinks
 from tributary.sources.tables import SCHEMAS, read_stream, read_table, table_path
 from tributary.streaming.jobs import (
+    closing_windows_stream,
     ingest,
     late_rows_stream,
     message_tokens_stream,
     read_message_tokens,
     read_published,
+    read_windows,
     word_count_stream,
     word_lines,
 )
@@ -172,6 +174,21 @@ def late_sentences(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return spark.read.parquet(f"{root}/late").select("msg_id", "part", "pos", "sent_at", "sentence", "newest_sent_at")
 
 
+def hourly_token_corrections(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tokens per source partition and hour: as published when the hour closed, and those of sentences that came later.
+
+    An hour closes ten minutes after its end, by the sending times of its partition.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "hourly-tokens")
+    stream = read_stream(spark, table_path(data_dir, "sentence_feed"), "sentence_feed", max_files_per_trigger)
+    counted = stream.select("part", "pos", "sent_at", F.nullif(token_count("sentence"), F.lit(0)).cast("long").alias("tokens"))
+    closing_windows_stream(counted, ["part"], ["pos"], "sent_at", 3600, ALLOWED_DELAY_SECONDS, "tokens", root, f"{root}/checkpoint")
+    return read_windows(spark, root, ["part"]).select(
+        "part", "window_start", "published", "late", (F.col("published") + F.col("late")).alias("n_tokens")
+    )
+
+
 # ---------------------------------------------------------------- transactional batches
 
 def transactional_batches(feed: DataFrame, take: int = 3) -> DataFrame:
@@ -385,6 +402,18 @@ FROM (SELECT *, max(sent_at) OVER (PARTITION BY part ORDER BY pos RANGE BETWEEN
       FROM sentence_feed)
 WHERE newest_sent_at > sent_at + INTERVAL 10 MINUTE"""
 
+HOURLY_TOKEN_CORRECTIONS_SQL = """
+WITH f AS (
+  SELECT part, time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start,
+         CASE WHEN sentence = '' THEN 1 WHEN rtrim(sentence, ' ') = '' THEN 0
+              ELSE len(string_split(rtrim(sentence, ' '), ' ')) END AS tokens,
+         max(sent_at) OVER (PARTITION BY part ORDER BY pos RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM sentence_feed),
+g AS (SELECT *, coalesce(newest >= window_start + INTERVAL 70 MINUTE, false) AS is_late FROM f WHERE tokens > 0)
+SELECT part, window_start, coalesce(sum(tokens) FILTER (NOT is_late), 0)::BIGINT AS published,
+       coalesce(sum(tokens) FILTER (is_late), 0)::BIGINT AS late, sum(tokens)::BIGINT AS n_tokens
+FROM g GROUP BY part, window_start"""
+
 TRANSACTIONAL_GLOBAL_COUNT_SQL = _BATCHES_SQL + """
 , per_batch AS (SELECT batch_id, count(*)::BIGINT AS n FROM batches GROUP BY batch_id)
 SELECT batch_id, n, (sum(n) OVER (ORDER BY batch_id))::BIGINT AS total FROM per_batch"""

@@ -8,11 +8,20 @@ every job has a built-in counterpart to be checked against.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.operators.user import aggregate_groups, combine, flat_map, fold, keep_if, stateful_apply, window_apply
+from tributary.operators.user import (
+    aggregate_groups,
+    combine,
+    flat_map,
+    fold,
+    keep_if,
+    register_accumulator,
+    stateful_apply,
+    window_apply,
+)
 from tributary.plans.election import counted_ballots
 from tributary.sources.tables import read_table
 
@@ -129,6 +138,25 @@ def user_group_aggregator(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_groups(contacts, ["batch_id"], ["contact_id"], lambda _k: {}, aggregate, complete, NAME_COUNT_SCHEMA)
 
 
+USER_TABLE_FUNCTION_STATEMENT = """
+SELECT batch_id, name, n
+FROM count_names(TABLE(SELECT batch_id, name, contact_id FROM {contacts}) PARTITION BY batch_id ORDER BY contact_id)"""
+
+
+def user_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts per batch and name, counted by a user's accumulator that a SQL statement calls as a table."""
+    def step(acc: tuple[int | None, dict], row: Row) -> tuple[int | None, dict]:
+        _, names = acc
+        if row["name"] is not None:
+            names[row["name"]] = names.get(row["name"], 0) + 1
+        return row["batch_id"], names
+
+    register_accumulator(
+        spark, "count_names", lambda: (None, {}), step, lambda acc: ((acc[0], name, n) for name, n in acc[1].items()), NAME_COUNT_SCHEMA
+    )
+    return spark.sql(USER_TABLE_FUNCTION_STATEMENT, contacts=read_table(spark, data_dir, "contacts"))
+
+
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),

@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tributary.functions.text import token_array, token_count, tokenize_clean
 from tributary.operators.aggregates import long_sum
-from tributary.operators.ordering import earlier_max
+from tributary.operators.ordering import earlier_max, row_rank
 from tributary.operators.windows import window_start
 from tributary.sources.tables import read_if_written, read_stream
 
@@ -32,6 +32,20 @@ def each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], check
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
+def _with_newest(rows: DataFrame, epoch: int, keys: Sequence[str], order: Sequence[str], ts: str, path: str, newest: str) -> DataFrame:
+    """Add ``newest``, the latest ``ts`` of the key's rows before each row, over this and all earlier micro-batches.
+
+    Between micro-batches only each key's latest time is kept, below ``path``.
+    """
+    spark = rows.sparkSession
+    rows.groupBy(*keys).agg(F.max(ts).alias(ts)).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    before = spark.read.parquet(path).where(F.col("epoch") < epoch)
+    before = before.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(ts).alias("_carried"))
+    placed = earlier_max(rows, keys, order, "_before", ts)
+    placed = placed.join(before, [placed[k].eqNullSafe(before[f"_{k}"]) for k in keys], "left")
+    return placed.select(*rows.columns, F.greatest("_before", "_carried").alias(newest))
+
+
 def late_rows_stream(
     stream: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, delay_seconds: int, newest: str, out_path: str,
     checkpoint: str, available_now: bool = True,
@@ -43,24 +57,115 @@ def late_rows_stream(
     with the latest time before them as ``newest``; all others go to ``on_time``.
 
     Rows must arrive in order across micro-batches; within one they may stand in
-    any order.  From one micro-batch to the next only each key's latest time is
-    kept.  A micro-batch that is repeated replaces its own rows.
+    any order.  A micro-batch that is repeated replaces its own rows.
     """
-    spark = stream.sparkSession
-
     def write(rows: DataFrame, epoch: int) -> None:
-        before = spark.read.parquet(f"{out_path}/newest").where(F.col("epoch") < epoch)
-        before = before.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(ts).alias("_carried"))
-        placed = earlier_max(rows, keys, order, "_before", ts)
-        placed = placed.join(before, [placed[k].eqNullSafe(before[f"_{k}"]) for k in keys], "left")
-        placed = placed.select(*rows.columns, F.greatest("_before", "_carried").alias(newest))
+        placed = _with_newest(rows, epoch, keys, order, ts, f"{out_path}/newest", newest)
         late = F.coalesce(F.unix_micros(newest) - F.unix_micros(ts) > delay_seconds * 1_000_000, F.lit(False))
         placed.where(late).write.mode("overwrite").parquet(f"{out_path}/late/epoch={epoch}")
         placed.where(~late).drop(newest).write.mode("overwrite").parquet(f"{out_path}/on_time/epoch={epoch}")
-        rows.groupBy(*keys).agg(F.max(ts).alias(ts)).write.mode("overwrite").parquet(f"{out_path}/newest/epoch={epoch}")
 
-    nothing = spark.createDataFrame([], stream.select(*keys, ts).schema)
-    nothing.write.mode("overwrite").parquet(f"{out_path}/newest/epoch=-1")
+    return each_batch(stream, write, checkpoint, available_now)
+
+
+def closing_windows_stream(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, seconds: int, delay_seconds: int, value: str, out_path: str,
+    checkpoint: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Sum ``value`` per key and time window; publish each window once it closes, and correct it when late rows come.
+
+    A window closes when a row of its key has a time the delay or more after the
+    window's end.  Its sum then goes to ``closed`` below ``out_path`` and leaves
+    the job: only ``open`` windows are carried to the next micro-batch, so what
+    the job holds does not grow with the stream.  Rows that come later go to
+    ``corrections``.  ``read_windows`` puts the three together.
+
+    Rows must arrive in order across micro-batches.  A micro-batch that is
+    repeated replaces its own rows.
+    """
+    spark = stream.sparkSession
+    schema = f"{', '.join(f'{k} {stream.schema[k].dataType.simpleString()}' for k in keys)}, window_start timestamp, total long"
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_path}/open/epoch=-1")
+    due = F.unix_micros("window_start") + (seconds + delay_seconds) * 1_000_000
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        placed = _with_newest(rows, epoch, keys, order, ts, f"{out_path}/newest", "_newest")
+        late = F.coalesce(F.unix_micros("_newest") >= due, F.lit(False))
+        sums = placed.withColumn("window_start", window_start(ts, seconds)).groupBy(*keys, "window_start", late.alias("_late")).agg(
+            F.sum(value).cast("long").alias("total")
+        ).where("total is not null").persist()
+        sums.where("_late").drop("_late").write.mode("overwrite").parquet(f"{out_path}/corrections/epoch={epoch}")
+        carried = spark.read.schema(schema).parquet(f"{out_path}/open/epoch={epoch - 1}")
+        windows = carried.unionByName(sums.where("not _late").drop("_late")).groupBy(*keys, "window_start").agg(F.sum("total").alias("total"))
+        now = spark.read.parquet(f"{out_path}/newest").where(F.col("epoch") <= epoch)
+        now = now.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(ts).alias("_newest"))
+        windows = windows.join(now, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+        for name, which in (("closed", late), ("open", ~late)):
+            windows.where(which).select(*keys, "window_start", "total").write.mode("overwrite").parquet(f"{out_path}/{name}/epoch={epoch}")
+        sums.unpersist()
+
+    return each_batch(stream, write, checkpoint, available_now)
+
+
+def read_windows(spark: SparkSession, out_path: str, keys: Sequence[str]) -> DataFrame:
+    """The windows of ``closing_windows_stream``: per key and ``window_start`` what was ``published`` and what came ``late``."""
+    closed, corrections, still_open = (spark.read.parquet(f"{out_path}/{name}") for name in ("closed", "corrections", "open"))
+    last = still_open.agg(F.max("epoch")).first()[0]
+    on_time = closed.unionByName(still_open.where(F.col("epoch") == last)).withColumn("_late", F.lit(False))
+    rows = on_time.unionByName(corrections.withColumn("_late", F.lit(True)))
+    zero = F.lit(0).cast("long")
+    return rows.groupBy(*keys, "window_start").agg(
+        F.coalesce(F.sum(F.when(~F.col("_late"), F.col("total"))), zero).alias("published"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("total"))), zero).alias("late"),
+    )
+
+
+def batch_partners_stream(
+    left: DataFrame, right: DataFrame, key: str, out_path: str, checkpoint: str, batch: str = "batch_id", available_now: bool = True
+) -> StreamingQuery:
+    """Join two streams batch by batch: publish per key the batches in which it stood in either stream.
+
+    Both streams meet in the state store under their key, so it does not matter
+    which brings a partner first, or how much later.  Repeated rows count once;
+    rows without a key or a batch have no partner and are left out.
+    """
+    sides = [df.select(key, batch, F.lit(number).alias("_side")) for number, df in enumerate((left, right))]
+    rows = sides[0].unionByName(sides[1]).where(F.col(key).isNotNull() & F.col(batch).isNotNull())
+    partners = rows.groupBy(key).agg(*[
+        F.collect_set(F.when(F.col("_side") == number, F.col(batch))).alias(name) for number, name in enumerate(("left_batches", "right_batches"))
+    ])
+    return publish_updates(partners, out_path, checkpoint, available_now)
+
+
+def sorted_intake_stream(
+    stream: DataFrame, key: str, accepted: Column, out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Read a stream once and sort its rows into three tables: ``accepted``, ``rejected`` and ``copies``.
+
+    The first row of a key counts, by ``accepted``; all others are copies.  Each
+    micro-batch is sorted once, stored, and the tables are folders of that one
+    write: ``sort=<name>`` below ``rows/epoch=N``.  Keys of earlier
+    micro-batches are looked up in what is stored.  ``portions`` has the number
+    of rows of each micro-batch, counted while they are written.  A micro-batch
+    that is repeated replaces its own rows.
+    """
+    def write(rows: DataFrame, epoch: int) -> None:
+        spark = rows.sparkSession
+        ranked = row_rank(rows, [key], [c for c in rows.columns if c != key], "_rank")
+        known = F.lit(False)
+        stored = read_if_written(spark, f"{out_path}/rows")
+        if stored is not None:
+            seen = stored.where(F.col("epoch") < epoch).where(F.col("sort") != "copies").select(F.col(key).alias("_seen"), F.lit(True).alias("_known"))
+            ranked = ranked.join(seen, ranked[key].eqNullSafe(seen["_seen"]), "left")
+            known = F.coalesce("_known", F.lit(False))
+        sort = F.when((F.col("_rank") > 1) | known, "copies").when(F.coalesce(accepted, F.lit(False)), "accepted").otherwise("rejected")
+        counted = Observation()
+        ranked.select(*rows.columns, sort.alias("sort")).observe(counted, F.count(F.lit(1)).alias("n_rows")).write.mode(
+            "overwrite"
+        ).partitionBy("sort").parquet(f"{out_path}/rows/epoch={epoch}")
+        portion = spark.createDataFrame([(counted.get["n_rows"],)], "n_rows long")
+        portion.write.mode("overwrite").parquet(f"{out_path}/portions/epoch={epoch}")
+
     return each_batch(stream, write, checkpoint, available_now)
 
 
