@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tributary.operators.commits import BatchOrderError, commit_batches, read_log
 from tributary.operators.lookups import totals_at
 from tributary.operators.ordering import earlier_max
-from tributary.plans import billing, contacts, election, text
+from tributary.plans import billing, contacts, election, scores, text
 from tributary.sources.tables import read_table
 
 
@@ -156,6 +156,33 @@ def test_vote_intake_of_a_feed_in_several_files(spark, odd_dir, scratch):
     assert [r.n_rows for r in portions] == [votes.where(cut).count() for cut in cuts]
 
 
+RESTARTED = {
+    text.word_count: ("sentence_feed", "pos"),
+    text.resumable_ingest: ("sentence_feed", "pos"),
+    text.reliable_word_lines: ("sentence_feed", "pos"),
+    text.durable_token_count_window: ("sentence_feed", "pos"),
+    text.late_sentences: ("sentence_feed", "pos"),
+    text.hourly_token_corrections: ("sentence_feed", "pos"),
+    election.election: ("votes", "batch_id"),
+    election.vote_intake: ("votes", "batch_id"),
+    contacts.name_totals: ("contacts", "batch_id"),
+    scores.user_score_totals: ("scores", "seq"),
+}
+
+
+@pytest.mark.parametrize("job", RESTARTED, ids=lambda job: job.__name__)
+def test_a_job_goes_on_where_it_stopped(spark, odd_dir, scratch, job):
+    """The job runs while only half of the feed is there, and again when the rest has come."""
+    name, order = RESTARTED[job]
+    feed = read_table(spark, odd_dir, name)
+    middle = feed.agg(F.percentile_approx(order, 0.5)).first()[0]
+    in_files(feed, scratch, name, [F.col(order) <= middle])
+    half = job(spark, scratch, run_dir=f"{scratch}/run").count()
+    in_files(feed, scratch, name, [F.col(order) > middle])
+    found = rows_of(job(spark, scratch, run_dir=f"{scratch}/run"))
+    assert 0 < half and found == rows_of(job(spark, odd_dir))
+
+
 def test_no_table_is_left_in_the_catalog(spark, odd_dir):
     text.word_frequency_histogram(spark, odd_dir).collect()
     assert [t for d in spark.catalog.listDatabases() for t in spark.catalog.listTables(d.name)] == []

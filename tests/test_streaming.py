@@ -160,13 +160,6 @@ def test_restarted_job_counts_once_and_empty_feeds_give_no_rows(spark, sf001, sc
         assert job(spark, f"{scratch}/none").collect() == []
 
 
-def test_snapshots_record_their_epoch(spark, sf001, dirs):
-    stage(split_feed(sf001, "sentence_feed", "pos", dirs["prep"], 6), dirs["source"])
-    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1, compact_every=2)
-    snapshots = spark.read.parquet(jobs.snapshot_root(dirs["out"]))
-    assert {(r.upto, r.snapshot_epoch) for r in snapshots.select("upto", "snapshot_epoch").distinct().collect()} == {(1, 1), (3, 3), (5, 5)}
-
-
 def test_time_window_streams_equal_tables(spark, sf001, dirs, scratch):
     from tributary.plans.scores import sliding_window_sum
     from tributary.plans.text import token_count_sliding_time
@@ -328,30 +321,3 @@ def test_hourly_party_votes_stream_equals_table(spark, sf001, dirs):
     cols = ["window_start", "window_end", "party", "n"]
     published = jobs.read_published(spark, dirs["out"], ["window_start", "window_end", "party"], ["n"])
     assert rows(published, cols) == rows(hourly_party_votes(spark, sf001), cols)
-
-
-def test_compacted_totals_equal_full_read(spark, sf001, dirs, scratch):
-    files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 4)
-    stage(files[:2], dirs["source"])
-    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
-    snapshot = jobs.compact_published(spark, dirs["out"], ["word"], ["n"], os.path.join(scratch, "snap1"))
-    stage(files[2:], dirs["source"])
-    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1)
-    full = jobs.read_published(spark, dirs["out"], ["word"], ["n"])
-    compacted = jobs.read_published(spark, dirs["out"], ["word"], ["n"], snapshot=snapshot)
-    assert rows(compacted, ["word", "n"]) == rows(full, ["word", "n"])
-    again = jobs.compact_published(spark, dirs["out"], ["word"], ["n"], os.path.join(scratch, "snap2"), previous=snapshot)
-    assert rows(jobs.read_published(spark, dirs["out"], ["word"], ["n"], snapshot=again), ["word", "n"]) == rows(full, ["word", "n"])
-    assert rows(full, ["word", "n"]) == rows(word_totals(read_table(spark, sf001, "sentence_feed")), ["word", "n"])
-
-
-def test_scheduled_snapshots_are_used_by_readers(spark, sf001, dirs):
-    files = split_feed(sf001, "sentence_feed", "sent_at", dirs["prep"], 4)
-    stage(files[:3], dirs["source"])
-    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1, compact_every=2)
-    stage(files[3:], dirs["source"])
-    jobs.word_count_stream(spark, dirs["source"], dirs["out"], dirs["chk"], max_files_per_trigger=1, compact_every=2)
-    newest = jobs.latest_snapshot(spark, dirs["out"])
-    assert newest is not None and newest.endswith("upto=3")
-    expected = rows(word_totals(read_table(spark, sf001, "sentence_feed")), ["word", "n"])
-    assert rows(jobs.read_published(spark, dirs["out"], ["word"], ["n"]), ["word", "n"]) == expected

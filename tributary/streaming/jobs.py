@@ -208,39 +208,16 @@ def word_lines(
     return _run(writer, available_now)
 
 
-def publish_updates(
-    aggregated: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    keys: Sequence[str] = (),
-    values: Sequence[str] = (),
-    compact_every: int | None = None,
-) -> StreamingQuery:
+def publish_updates(aggregated: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Publish a streaming aggregation: each micro-batch writes the rows it
     changed into ``epoch=<id>`` below ``out_path``.
 
     A replayed micro-batch overwrites only its own folder, so the published
-    table is the same however often the job was restarted.  With
-    ``compact_every`` (and the ``keys`` and ``values`` of the table), every
-    that many micro-batches the latest value of every key is also written as
-    a snapshot, so that readers skip the older epoch folders.
+    table is the same however often the job was restarted.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(out_path)
-        )
-        if compact_every and (epoch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            previous = latest_snapshot(spark, out_path, before=epoch_id)
-            compact_published(
-                spark, out_path, keys, values, f"{snapshot_root(out_path)}/upto={epoch_id}", previous, upto=epoch_id
-            )
+        batch.write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
 
     # An empty file with the columns: a table without any total can be read too.
     spark = aggregated.sparkSession
@@ -249,70 +226,13 @@ def publish_updates(
     return _run(writer, available_now)
 
 
-def snapshot_root(out_path: str) -> str:
-    return out_path.rstrip("/") + "_snapshots"
-
-
-def latest_snapshot(spark: SparkSession, out_path: str, before: int | None = None) -> str | None:
-    """The newest complete snapshot of a published table (optionally one taken
-    before epoch ``before``), or None."""
-    root = snapshot_root(out_path)
-    written = read_if_written(spark, root)
-    if written is None:
-        return None
-    snapshots = written.select("upto").distinct()
-    if before is not None:
-        snapshots = snapshots.where(F.col("upto") < F.lit(before))
-    newest = snapshots.agg(F.max("upto")).collect()[0][0]
-    return None if newest is None else f"{root}/upto={newest}"
-
-
-def read_published(
-    spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str], snapshot: str | None = None
-) -> DataFrame:
+def read_published(spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current totals of a table written by ``publish_updates``: per key,
-    the values of the latest micro-batch that changed it.
-
-    With a snapshot (``snapshot``, or else the newest one taken by
-    ``publish_updates``) only the epochs after it are read from ``out_path``;
-    older epoch folders are pruned.
-    """
-    snapshot = snapshot or latest_snapshot(spark, out_path)
-    table = spark.read.parquet(out_path).select(*keys, *values, "epoch")
-    if snapshot is not None:
-        base = spark.read.parquet(snapshot)
-        upto = base.agg(F.max("snapshot_epoch")).collect()[0][0]
-        table = table.where(F.col("epoch") > F.lit(upto)).unionByName(base.select(*keys, *values, "epoch"))
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
+    the values of the latest micro-batch that changed it."""
+    latest = spark.read.parquet(out_path).groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def compact_published(
-    spark: SparkSession, out_path: str, keys: Sequence[str], values: Sequence[str], snapshot: str,
-    previous: str | None = None, upto: int | None = None,
-) -> str:
-    """Write the latest value of every key up to epoch ``upto`` (default: the
-    newest present) as a snapshot table, so later reads skip the older epoch
-    folders.  Writing the same snapshot again gives the same table.
-
-    ``previous`` names an earlier snapshot to build on.  Returns ``snapshot``.
-    """
-    table = spark.read.parquet(out_path).select(*keys, *values, "epoch")
-    if upto is not None:
-        table = table.where(F.col("epoch") <= F.lit(upto))
-    if previous is not None:
-        base = spark.read.parquet(previous)
-        covered = base.agg(F.max("snapshot_epoch")).collect()[0][0]
-        table = table.where(F.col("epoch") > F.lit(covered)).unionByName(base.select(*keys, *values, "epoch"))
-    newest = upto if upto is not None else table.agg(F.max("epoch")).collect()[0][0]
-    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), "epoch").alias("_v"))
-    latest.select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v.epoch").alias("epoch"),
-        F.lit(newest).cast("long").alias("snapshot_epoch"),
-    ).write.mode("overwrite").parquet(snapshot)
-    return snapshot
-
-
 def answer_stream(
     requests: DataFrame, answer: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -331,42 +251,42 @@ def answer_stream(
 
 def word_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, compact_every: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Running word totals of the sentence feed, kept in the state store and
-    published per micro-batch (snapshotted every ``compact_every`` batches)."""
+    published per micro-batch."""
     stream = read_stream(spark, source, "sentence_feed", max_files_per_trigger)
     totals = stream.select(F.explode(token_array("sentence")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return publish_updates(totals, out_path, checkpoint, available_now, ["word"], ["n"], compact_every)
+    return publish_updates(totals, out_path, checkpoint, available_now)
 
 
 def score_totals_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, compact_every: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Running score total and row count per user name."""
     stream = read_stream(spark, source, "scores", max_files_per_trigger)
     totals = stream.where(F.col("user_name").isNotNull()).groupBy("user_name").agg(
         long_sum("score").alias("total"), F.count(F.lit(1)).alias("n_rows")
     )
-    return publish_updates(totals, out_path, checkpoint, available_now, ["user_name"], ["total", "n_rows"], compact_every)
+    return publish_updates(totals, out_path, checkpoint, available_now)
 
 
 def name_totals_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True, compact_every: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Running occurrences per contact name."""
     stream = read_stream(spark, source, "contacts", max_files_per_trigger)
     totals = stream.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    return publish_updates(totals, out_path, checkpoint, available_now, ["name"], ["n"], compact_every)
+    return publish_updates(totals, out_path, checkpoint, available_now)
 
 
 def election_stream(
     spark: SparkSession, source: str, out_path: str, rejects_path: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True, compact_every: int | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Per-constituency party totals from a ballot stream, plus a quarantine
     of ballots that cannot be counted.
@@ -386,9 +306,7 @@ def election_stream(
     totals = counted.groupBy("constituency_id").agg(
         F.count_if(F.col("party") == "Azure").alias("azure"), F.count_if(F.col("party") == "Crimson").alias("crimson")
     )
-    published = publish_updates(
-        totals, out_path, f"{checkpoint}/totals", available_now, ["constituency_id"], ["azure", "crimson"], compact_every
-    )
+    published = publish_updates(totals, out_path, f"{checkpoint}/totals", available_now)
     return published, rejects_query
 
 
