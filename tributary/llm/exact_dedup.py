@@ -60,10 +60,26 @@ def exact_groups(
 
 
 def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of ``df`` for each text, with all its columns, whether or not ids repeat or are null."""
-    groups = exact_groups(df, id_col, text_col, carry={"digest": F.xxhash64(text_col)})
-    dropped = groups.where(~F.col("kept")).select(id_col, "digest")
-    return longest_of_repeats(without_rows(df, dropped, id_col, text_col), id_col, text_col)
+    """One row of ``df`` for each text, with all its columns, whether or not ids repeat or are null.
+
+    Lengths and hashes are taken in one scan, and groups are refined on those
+    narrow rows alone: by length, hash of the first characters, then full hash.
+    Texts travel once, when the rows that go are taken out.
+    """
+    text = without_white_space("text")
+    keys = stored(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
+        "id", F.xxhash64("text").alias("digest"), F.length(F.coalesce("text", F.lit(""))).alias("chars"),
+        F.length(text).alias("size"), F.xxhash64(F.left(text, F.lit(PREFIX))).alias("prefix"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("full"),
+    ), "text-keys")
+    best = F.min(F.struct((-F.col("chars")).alias("shorter"), F.col("id").isNull().alias("unnamed"), "id", "digest"))
+    groups = keys.groupBy("size", "prefix", "full").agg(best.alias("best"), F.count("*").alias("rows")).where("rows > 1")
+    stays = F.col("id").eqNullSafe(F.col("best.id")) & (F.col("digest") == F.col("best.digest"))
+    members = stored(keys.join(groups, ["size", "prefix", "full"]).select("id", "digest", "full", stays.alias("stays")), "copies")
+    # What is dropped grows with the table, so it is never broadcast.
+    kept = without_rows(df, members.where("not stays").select("id", "digest").hint("shuffle_hash"), id_col, text_col)
+    if members.where("stays").groupBy("full").count().where("count > 1").isEmpty():
+        return kept
+    return longest_of_repeats(kept, id_col, text_col)
 
 
 def longest_of_repeats(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
