@@ -28,6 +28,17 @@ def test_word_encoder_equals_library(odd_rows):
         assert np.frombuffer(encoder.encode((text or "").encode()), "<u4").tolist() == library_ids(text)
 
 
+def test_encoder_holds_a_bounded_memory_of_recent_pieces():
+    """Made-up texts: one frequent word among long lines without spaces."""
+    encoder = WordEncoder(read_definition(PATH), most=50_000)
+    for k in range(300):
+        text = f"often {'语言模型' * 20}{k}"
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+        held = [len(piece) + len(ids) for memory in (encoder.known, encoder.older) for piece, ids in memory.items()]
+        assert sum(held) < 110_000 and b"often" in encoder.known
+    assert len(encoder.known) < 100
+
+
 @pytest.mark.parametrize("pair", ["H\u0331", "J\u030c", "T\u0308", "T\u0344", "W\u030a", "Y\u030a", "T\u0591\u0308"])
 def test_capitals_before_marks_that_join_only_small_letters(pair):
     for text in (pair, f"The {pair}ab, Éa I’m", f"{pair.lower()} {pair}"):
