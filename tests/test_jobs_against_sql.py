@@ -73,6 +73,10 @@ JOBS = {
     "hourly_token_corrections": (text.hourly_token_corrections, text.HOURLY_TOKEN_CORRECTIONS_SQL),
     "contact_batch_reconciliation": (contacts.contact_batch_reconciliation, contacts.CONTACT_BATCH_RECONCILIATION_SQL),
     "vote_intake": (election.vote_intake, election.VOTE_INTAKE_SQL),
+    "refund_allocation": (billing.refund_allocation, billing.REFUND_ALLOCATION_SQL),
+    "charge_replay_audit": (billing.charge_replay_audit, billing.CHARGE_REPLAY_AUDIT_SQL),
+    "contact_history": (contacts.contact_history, contacts.CONTACT_HISTORY_SQL),
+    "score_leaderboard": (scores.score_leaderboard, scores.SCORE_LEADERBOARD_SQL),
     "user_score_totals": (scores.user_score_totals, scores.USER_SCORE_TOTALS_SQL),
     "request_echo": (requests.request_echo, requests.REQUEST_ECHO_SQL),
 }

@@ -116,6 +116,20 @@ def earlier_max(
     return df.join(earlier, same, "left").select(*[df[c] for c in df.columns], earlier[out])
 
 
+def running_max(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], out: Sequence[str], value: Sequence[str | Column],
+    before: bool = False, num_partitions: int | None = None,
+) -> DataFrame:
+    """Append ``out``: for each ``value`` the greatest so far per ``keys`` in ``order``, with ``before`` without the row itself.
+
+    A value may be a struct; one that starts with the order is then the newest
+    so far.  Nulls are passed over.  No two rows of a key may share a place in
+    the order.
+    """
+    values = [F.col(v) if isinstance(v, str) else v for v in value]
+    return _running(df, keys, order, out, values, F.max, F.greatest, -1 if before else Window.currentRow, num_partitions)
+
+
 def _running(
     df: DataFrame,
     keys: Sequence[str],

@@ -10,10 +10,11 @@ from tributary.functions.parsing import parse_key_value
 from tributary.functions.text import split_like_java
 from tributary.operators.commits import commit_batches
 from tributary.operators.lookups import request_items, totals_at
+from tributary.operators.matching import match_oldest_first
 from tributary.operators.state import choose_attempts, replay_safe_totals
 from tributary.session import work_path
 from tributary.sources import sinks
-from tributary.sources.tables import read_stream, read_table, table_path
+from tributary.sources.tables import read_if_written, read_stream, read_table, table_path
 from tributary.streaming.jobs import each_batch
 
 
@@ -161,6 +162,79 @@ def daily_billing_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def allocate_refunds(lines: DataFrame, root: str, epoch: int) -> None:
+    """Set the refunds and charges of new batches, and what earlier ones left open, against each other.
+
+    Below ``root``, ``items`` holds every charge and refund and ``allocations``
+    what was given back, both by micro-batch; what is open is their difference.
+    Only phones with a new line are looked at.  The same ``epoch`` again
+    replaces its rows by the same ones.
+    """
+    spark = lines.sparkSession
+    first = lines.groupBy("batch_id").agg(F.min("attempt").alias("committed_attempt"), F.lit(0).alias("added"))
+    commit_batches(f"{root}/log", first, epoch=epoch)
+    committed = spark.read.parquet(f"{root}/log/epoch={epoch}").select("batch_id", F.col("committed_attempt").alias("attempt"))
+    valid = parsed_lines(lines).where("valid").join(committed, ["batch_id", "attempt"], "left_semi")
+    new = valid.dropDuplicates(["batch_id", "line_id"]).select("tel", "batch_id", "line_id", F.col("amount").cast("decimal(38,0)").alias("amount"))
+    new.write.mode("overwrite").parquet(f"{root}/items/epoch={epoch}")
+    new = spark.read.schema(new.schema).parquet(f"{root}/items/epoch={epoch}")
+    earlier = spark.read.parquet(f"{root}/items").where(F.col("epoch") < epoch).drop("epoch")
+    given = read_if_written(spark, f"{root}/allocations")
+    if given is not None:
+        given = given.where(F.col("epoch") < epoch)
+        part = F.col("amount").cast("decimal(38,0)")
+        for side, change in (("charge", -part), ("refund", part)):
+            earlier = earlier.unionByName(given.select(
+                "tel", F.col(f"{side}_batch_id").alias("batch_id"), F.col(f"{side}_line_id").alias("line_id"), change.alias("amount")
+            ))
+    touched = earlier.join(new.select("tel").distinct(), "tel", "left_semi")
+    still_open = touched.groupBy("tel", "batch_id", "line_id").agg(F.sum("amount").cast("decimal(38,0)").alias("amount"))
+    found = match_oldest_first(still_open.unionByName(new), ["tel"], ["batch_id", "line_id"], "amount")
+    found.select(
+        "tel", F.col("negative.batch_id").alias("refund_batch_id"), F.col("negative.line_id").alias("refund_line_id"),
+        F.col("positive.batch_id").alias("charge_batch_id"), F.col("positive.line_id").alias("charge_line_id"),
+        F.col("matched").cast("long").alias("amount"),
+    ).write.mode("overwrite").parquet(f"{root}/allocations/epoch={epoch}")
+
+
+def refund_allocation(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Which charges each refund gave back, and how far: a refund takes the phone's oldest open charges first.
+
+    What a refund has left waits for the phone's next charges.  The first
+    attempt of a batch counts, each line once; batches must come in order and
+    in one piece.  The feed is read as a stream.
+    Called again with the same ``run_dir``, the job goes on where it stopped.
+    """
+    root = run_dir or work_path(spark, "refund-allocation")
+    lines = read_stream(spark, table_path(data_dir, "charge_lines"), "charge_lines", max_files_per_trigger)
+    each_batch(lines, lambda rows, epoch: allocate_refunds(rows, root, epoch), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/allocations").drop("epoch")
+
+
+def charge_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line in which a later delivery of a charge batch differs from the batch's first one.
+
+    ``change`` is ``changed``, ``missing`` (only the first delivery has the
+    line) or ``added`` (only the later one has it).
+    """
+    lines = _lines(spark, data_dir).select("batch_id", "attempt", "line_id", "line").dropDuplicates(["batch_id", "attempt", "line_id"])
+    attempts = lines.groupBy("batch_id").agg(F.min("attempt").alias("first"), F.collect_set("attempt").alias("attempts"))
+    replayed = attempts.where(F.size("attempts") > 1)
+    known = lines.join(replayed, "batch_id")
+    first = known.where(F.col("attempt") == F.col("first")).select(
+        "batch_id", F.explode(F.array_remove("attempts", F.col("first"))).alias("attempt"), "line_id",
+        F.col("line").alias("first_line"), F.lit(True).alias("in_first"),
+    )
+    later = known.where(F.col("attempt") != F.col("first")).select(
+        "batch_id", "attempt", "line_id", F.col("line").alias("later_line"), F.lit(True).alias("in_later")
+    )
+    change = F.when(F.col("in_later").isNull(), "missing").when(F.col("in_first").isNull(), "added").when(
+        ~F.col("first_line").eqNullSafe(F.col("later_line")), "changed"
+    )
+    compared = first.join(later, ["batch_id", "attempt", "line_id"], "full").withColumn("change", change)
+    return compared.where("change is not null").select("batch_id", "attempt", "line_id", "change", "first_line", "later_line")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 _PARSED_SQL = """
@@ -204,6 +278,28 @@ SELECT request_id, item_no, item.tel, coalesce(sum(amount), 0)::DECIMAL(38,0) AS
 FROM item LEFT JOIN counted ON counted.tel = item.tel AND received_at <= requested_at
 GROUP BY request_id, item_no, item.tel"""
 
+REFUND_ALLOCATION_SQL = _PARSED_SQL + """
+, first_attempt AS (SELECT batch_id, min(attempt) AS attempt FROM charge_lines GROUP BY batch_id),
+counted AS (SELECT DISTINCT p.batch_id, p.line_id, p.tel, p.amount::HUGEINT AS amount
+            FROM p JOIN first_attempt USING (batch_id, attempt) WHERE valid AND amount <> 0),
+laid AS (SELECT *, sum(abs(amount)) OVER (PARTITION BY tel, amount > 0 ORDER BY batch_id, line_id) AS stop FROM counted),
+s AS (SELECT *, stop - abs(amount) AS start FROM laid)
+SELECT r.tel, r.batch_id AS refund_batch_id, r.line_id AS refund_line_id, c.batch_id AS charge_batch_id,
+       c.line_id AS charge_line_id, (least(r.stop, c.stop) - greatest(r.start, c.start))::BIGINT AS amount
+FROM s r JOIN s c ON r.tel = c.tel AND r.amount < 0 AND c.amount > 0 AND r.start < c.stop AND c.start < r.stop"""
+
+CHARGE_REPLAY_AUDIT_SQL = """
+WITH l AS (SELECT DISTINCT batch_id, attempt, line_id, line FROM charge_lines),
+a AS (SELECT DISTINCT batch_id, attempt, min(attempt) OVER (PARTITION BY batch_id) AS first FROM l),
+ids AS (SELECT DISTINCT a.batch_id, a.attempt, a.first, l.line_id
+        FROM a JOIN l ON l.batch_id = a.batch_id AND l.attempt IN (a.attempt, a.first) WHERE a.attempt > a.first)
+SELECT i.batch_id, i.attempt, i.line_id,
+       CASE WHEN y.line_id IS NULL THEN 'missing' WHEN x.line_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       x.line AS first_line, y.line AS later_line
+FROM ids i LEFT JOIN l x ON x.batch_id = i.batch_id AND x.attempt = i.first AND x.line_id = i.line_id
+LEFT JOIN l y ON y.batch_id = i.batch_id AND y.attempt = i.attempt AND y.line_id = i.line_id
+WHERE x.line_id IS NULL OR y.line_id IS NULL OR x.line IS DISTINCT FROM y.line"""
+
 DAILY_BILLING_STATEMENT_SQL = _PARSED_SQL + """
 , first_attempt AS (SELECT batch_id, min(attempt) AS attempt FROM charge_lines GROUP BY batch_id),
 counted AS (SELECT DISTINCT p.batch_id, p.line_id, p.received_at, p.tel, p.amount::HUGEINT AS amount

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.aggregates import logical_partition, partition_value_counts
 from tributary.operators.joins import batch_completeness, batch_join, one_to_one_join, window_join
+from tributary.operators.ordering import running_max
 from tributary.operators.state import accumulate
 from tributary.operators.transforms import filter_prefix, merge, recode, split_by
 from tributary.session import work_path
@@ -170,15 +171,49 @@ def name_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     return read_published(spark, f"{root}/totals", ["name"], ["n"])
 
 
+#: The fields of a contact's record, by the feed that brings them.
+RECORD_FIELDS = {"contacts": ["name", "tel"], "contact_traits": ["sex", "age"], "contact_places": ["city", "country"]}
+
+
+def _record_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The rows of the three feeds under each other, and the names of the record's fields."""
+    feeds = [read_table(spark, data_dir, feed).select("contact_id", "seen_at", *names) for feed, names in RECORD_FIELDS.items()]
+    rows = feeds[0].unionByName(feeds[1], allowMissingColumns=True).unionByName(feeds[2], allowMissingColumns=True)
+    return rows, [name for names in RECORD_FIELDS.values() for name in names]
+
+
+def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each contact's record, with the time from which and until which it was valid (null: still valid).
+
+    A field has its newest non-null value, at equal times the greatest.  A
+    version begins with the contact's first row and whenever a field changes.
+    Rows are merged by contact and time before they are put in order, and a
+    contact with very many rows is spread over tasks.
+    """
+    rows, fields = _record_rows(spark, data_dir)
+    times = rows.groupBy("contact_id", "seen_at").agg(*[F.max(c).alias(c) for c in fields])
+    newest = [F.when(F.col(c).isNotNull(), F.struct("seen_at", F.col(c).alias("value"))) for c in fields]
+    before = running_max(
+        times, ["contact_id"], ["seen_at"], [*[f"_{c}" for c in fields], "_seen"], [*newest, F.col("seen_at")], before=True
+    )
+    changed = F.col("_seen").isNull()
+    for c in fields:
+        changed |= F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_{c}.value"))
+    versions = before.where(changed).select(
+        "contact_id", *[F.coalesce(F.col(c), F.col(f"_{c}.value")).alias(c) for c in fields], F.col("seen_at").alias("valid_from")
+    )
+    # Read backwards, the next version's start is the least so far: the greatest of the negated times.
+    start = F.unix_micros("valid_from")
+    ended = running_max(versions, ["contact_id"], [-start], ["_next"], [-start], before=True)
+    return ended.withColumn("valid_to", F.timestamp_micros(-F.col("_next"))).drop("_next")
+
+
 def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per contact: each field's newest non-null value (at equal times the greatest) over the three feeds.
 
     The feeds are stacked and grouped once, partly before the shuffle.
     """
-    fields = {"contacts": ["name", "tel"], "contact_traits": ["sex", "age"], "contact_places": ["city", "country"]}
-    feeds = [read_table(spark, data_dir, feed).select("contact_id", "seen_at", *names) for feed, names in fields.items()]
-    rows = feeds[0].unionByName(feeds[1], allowMissingColumns=True).unionByName(feeds[2], allowMissingColumns=True)
-    columns = [name for names in fields.values() for name in names]
+    rows, columns = _record_rows(spark, data_dir)
     newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("seen_at", c))).getField(c).alias(c) for c in columns]
     return rows.groupBy("contact_id").agg(*newest, F.max("seen_at").alias("last_seen_at"))
 
@@ -227,6 +262,26 @@ SELECT contact_id,
   last_seen_at
 FROM ids i"""
 
+CONTACT_HISTORY_SQL = """
+WITH feed AS (
+  SELECT contact_id, seen_at, name, tel, NULL::VARCHAR AS sex, NULL::INTEGER AS age, NULL::VARCHAR AS city, NULL::VARCHAR AS country FROM contacts
+  UNION ALL SELECT contact_id, seen_at, NULL, NULL, sex, age, NULL, NULL FROM contact_traits
+  UNION ALL SELECT contact_id, seen_at, NULL, NULL, NULL, NULL, city, country FROM contact_places),
+t AS (
+  SELECT contact_id, seen_at, max(name) AS name, max(tel) AS tel, max(sex) AS sex, max(age) AS age, max(city) AS city, max(country) AS country
+  FROM feed GROUP BY ALL),
+r AS (
+  SELECT contact_id, seen_at, last_value(name IGNORE NULLS) OVER w AS name, last_value(tel IGNORE NULLS) OVER w AS tel,
+         last_value(sex IGNORE NULLS) OVER w AS sex, last_value(age IGNORE NULLS) OVER w AS age,
+         last_value(city IGNORE NULLS) OVER w AS city, last_value(country IGNORE NULLS) OVER w AS country
+  FROM t WINDOW w AS (PARTITION BY contact_id ORDER BY seen_at ROWS UNBOUNDED PRECEDING)),
+p AS (
+  SELECT *, lag((name, tel, sex, age, city, country)) OVER v AS earlier, row_number() OVER v AS no
+  FROM r WINDOW v AS (PARTITION BY contact_id ORDER BY seen_at))
+SELECT contact_id, name, tel, sex, age, city, country, seen_at AS valid_from,
+       lead(seen_at) OVER (PARTITION BY contact_id ORDER BY seen_at) AS valid_to
+FROM p WHERE no = 1 OR (name, tel, sex, age, city, country) IS DISTINCT FROM earlier"""
+
 NAME_TOTALS_SQL = "SELECT name, count(*)::BIGINT AS n FROM contacts WHERE name IS NOT NULL GROUP BY name"
 
 CONTACT_BATCH_RECONCILIATION_SQL = """

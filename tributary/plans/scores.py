@@ -16,6 +16,7 @@ from tributary.operators.aggregates import (
     partition_sum as sum_per_partition,
 )
 from tributary.operators.batching import batch_slice as slice_in_order
+from tributary.operators.ordering import running_total
 from tributary.operators.transforms import derive_sum, partition_profile as spread_over, peek, project
 from tributary.operators.windows import sliding_count_window, sliding_time_window, tumbling_count_window
 from tributary.session import work_path
@@ -152,6 +153,31 @@ def score_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     ).drop("session")
 
 
+def score_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All users ranked by total score at the end of each UTC day with a score, with their rank on the board before.
+
+    Scores are summed per user and day first.  Ranks come from the number of
+    users per total, so no task has to order a whole board.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86400).cast("int"))
+    daily = _scores(spark, data_dir).where("user_name is not null").groupBy("user_name", day.alias("day")).agg(long_sum("score").alias("added"))
+    # One row for each day: small enough for one task.
+    boards = daily.select("day").distinct().select(
+        "day", F.row_number().over(Window.orderBy("day")).alias("board"), F.count("*").over(Window.partitionBy()).cast("int").alias("last")
+    )
+    by_day = Window.partitionBy("user_name").orderBy("board")  # at most one row a day
+    until = F.coalesce(F.lead("board").over(by_day) - 1, F.col("last"))
+    standing = daily.join(boards, "day").select(
+        "user_name", F.sum("added").over(by_day).alias("total"), F.sequence("board", until).alias("boards")
+    ).select("user_name", "total", F.explode("boards").alias("board"))
+    ties = standing.groupBy("board", "total").agg(F.count("*").alias("n"))
+    ranks = running_total(ties, ["board"], [F.col("total").desc()], "reached", "n").select(
+        "board", "total", (F.col("reached") - F.col("n") + 1).alias("rank_no")
+    )
+    ranked = standing.join(ranks, ["board", "total"]).join(boards.select("board", "day"), "board")
+    return ranked.select("day", "user_name", "total", "rank_no", F.lag("rank_no").over(by_day).alias("prev_rank"))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 BATCH_SLICE_SQL = """
@@ -215,3 +241,12 @@ FROM numbered GROUP BY user_name, session"""
 USER_SCORE_TOTALS_SQL = """
 SELECT user_name, coalesce(sum(score), 0)::BIGINT AS total, count(*)::BIGINT AS n_rows
 FROM scores WHERE user_name IS NOT NULL GROUP BY 1"""
+
+SCORE_LEADERBOARD_SQL = """
+WITH s AS (SELECT user_name, scored_at::DATE AS day, score FROM scores WHERE user_name IS NOT NULL),
+boards AS (SELECT day, row_number() OVER (ORDER BY day) AS no FROM (SELECT DISTINCT day FROM s)),
+standing AS (
+  SELECT b.day, b.no, user_name, coalesce(sum(score), 0)::BIGINT AS total FROM boards b JOIN s ON s.day <= b.day GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY no ORDER BY total DESC) AS rank_no FROM standing)
+SELECT r.day, r.user_name, r.total, r.rank_no::BIGINT AS rank_no, p.rank_no::BIGINT AS prev_rank
+FROM ranked r LEFT JOIN ranked p ON p.user_name = r.user_name AND p.no = r.no - 1"""
