@@ -51,3 +51,8 @@ def test_user_code_shows_up_as_python(spark, sf001):
 
     plan = plan_of(user_jobs.user_flat_map(spark, sf001))
     assert any(node in plan for node in PYTHON_NODES)
+
+
+def test_more_ballots_are_dealt_over_more_tasks(spark):
+    votes = spark.range(9_500_000).selectExpr("id ballot_id", "1L batch_id", "cast(id % 5 as int) constituency_id", "'Azure' party")
+    assert "REPARTITION_BY_NUM" in (plan := plan_of(election.counted_ballots(votes))) and ", 10)" in plan
