@@ -4,10 +4,11 @@ from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.text import token_array, tokenize
 from tributary.operators.aggregates import long_sum
-from tributary.operators.user import combine, flat_map
+from tributary.operators.user import combine, flat_map, stateful_apply
 from tributary.plans import user_jobs
 from tributary.plans.election import counted_ballots
 from tributary.plans.scores import sliding_window_sum
@@ -111,3 +112,19 @@ def test_table_function_equals_group_aggregator(spark, odd_dir):
     cols = ["batch_id", "name", "n"]
     found = bag(user_jobs.user_table_function(spark, odd_dir), cols)
     assert found and found == bag(user_jobs.user_group_aggregator(spark, odd_dir), cols)
+
+
+def test_state_update_gets_plain_lists_for_small_batches(spark):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("b", T.LongType()), T.StructField("total", T.LongType())])
+    df = spark.range(6000).selectExpr("id % 2 k", "id div 3 b", "id v")
+
+    def update(total, rows):
+        assert all(type(values) is list for values in rows.values())
+        return total + sum(rows["v"])
+
+    got = stateful_apply(df, ["k"], "b", lambda _k: 0, update, lambda key, b, total: [{"k": key[0], "b": b, "total": total}], schema)
+    totals, expected = Counter(), {}
+    for v in range(6000):
+        totals[v % 2] += v
+        expected[v % 2, v // 3] = totals[v % 2]
+    assert bag(got, ["k", "b", "total"]) == Counter((k, b, total) for (k, b), total in expected.items())
