@@ -75,6 +75,13 @@ def test_large_group_of_near_copies(documents, changes, missed):
     assert len(found) == len(expected) and len(set(found) - set(expected)) <= missed
 
 
+def test_no_near_copy_at_the_limit_is_lost_in_a_large_group(documents):
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(300)]
+    rows = [(k, text) for k, text in enumerate(variants(rng, base, 9, 1500))]
+    assert found_groups(set_join.overlapping_texts(documents(rows), percent=85)) == direct_groups(rows, 85)
+
+
 def test_empty_table(documents):
     assert set_join.overlapping_texts(documents([])).collect() == []
 

@@ -24,6 +24,9 @@ LEAF = 128
 STEPS = 3
 #: Sets that stand in every part of a node that is cut up.
 SHARED = 16
+#: Minwise tokens that two sets must share in one place to be compared after all, and how many sets of a place meet at once.
+BAND = 4
+PART = 512
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(11)
@@ -104,12 +107,14 @@ def marks_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MARKS)
 
 
-def leaves(sets: DataFrame, alike: float) -> DataFrame:
-    """The small nodes of all trees, as ``node`` and ``key``; sets that are alone in a node are left out.
+def leaves(sets: DataFrame, alike: float) -> tuple[DataFrame, DataFrame]:
+    """The small nodes of all trees, as ``node`` and ``key``, and the ``key`` of all sets that start in a large node.
 
-    Large nodes branch on until they are small.  One that keeps most of its
-    sets over several steps holds near copies of one text, which branching
-    hardly parts: it is cut into random parts that have some sets in common.
+    Sets that are alone in a node are left out.  Large nodes branch on until
+    they are small.  One that keeps most of its sets over several steps holds
+    near copies of one text, which branching hardly parts: it is cut into random
+    parts that have some sets in common.  Both part some sets that are alike;
+    ``unlinked`` brings these together.
     """
     def deeper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,15 +126,17 @@ def leaves(sets: DataFrame, alike: float) -> DataFrame:
                 [pa.array(nodes.view(np.int64)), batch.column("key").take(taken), batch.column("size").take(taken)], names=["node", "key", "above"]
             )
 
-    found = []
+    found, crowded = [], None
     cells = sets.select(F.explode("nodes").alias("node"), "key", F.lit(None).cast("long").alias("above"))
     while True:
         sizes = cells.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         cells = stored(cells.join(sizes, "node"), "tree-nodes")
         found.append(cells.where(F.col("size") <= LEAF).select("node", "key"))
         large = cells.where(F.col("size") > LEAF)
+        if crowded is None:
+            crowded = large.select("key").distinct()
         if large.isEmpty():
-            return reduce(DataFrame.unionAll, found)
+            return reduce(DataFrame.unionAll, found), crowded
         dense = F.coalesce(F.col("size") > F.col("above") * alike**STEPS, F.lit(False))
         found.append(cut_up(large.where(dense)))
         cells = stored(
@@ -147,32 +154,54 @@ def cut_up(nodes: DataFrame) -> DataFrame:
     return own.unionAll(everywhere.select(F.xxhash64("node", "part"), "key")).distinct()
 
 
+def unlinked(crowded: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Crowded sets that may belong together but are not linked yet, as ``node``, ``key`` and ``linked`` (equal for linked sets).
+
+    Sets meet wherever ``BAND`` neighbouring minwise tokens agree; at an overlap
+    of 80 % fewer than one pair in ten million agrees nowhere.  All sets of a
+    place meet, part by part, except parts whose sets are all linked already.
+    """
+    rows = crowded.join(sets.select("key", "marks"), "key").join(roots, "key", "left")
+    rows = rows.select("key", "marks", F.xxhash64(F.coalesce("root", "key")).alias("linked"), F.explode(F.sequence(F.lit(0), F.lit(MARKS // BAND - 1))).alias("band"))
+    cells = rows.select(F.xxhash64("band", F.substring("marks", F.col("band") * BAND + 1, F.lit(BAND))).alias("node"), "key", "linked")
+    several = cells.groupBy("node").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low != high")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("linked", "key"))
+    cells = stored(cells.join(several.select("node"), "node").withColumn("part", F.floor((place - 1) / PART)), "unlinked")
+
+    parts = cells.groupBy("node", "part").agg(F.min("linked").alias("low"), F.max("linked").alias("high"))
+    others = parts.toDF("node", "other", "other_low", "other_high")
+    meeting = parts.join(others, "node").where("part <= other and least(low, other_low) != greatest(high, other_high)")
+    meeting = meeting.select("node", F.xxhash64("node", "part", "other").alias("meeting"), F.explode(F.array_distinct(F.array("part", "other"))).alias("part"))
+    return meeting.join(cells, ["node", "part"]).select(F.col("meeting").alias("node"), "key", "linked")
+
+
 def by_node(df: DataFrame) -> DataFrame:
     """Rows dealt by node and sorted, so that each node passes through one task in one piece."""
     return df.repartition(shuffle_partitions(df.sparkSession), "node").sortWithinPartitions("node")
 
 
 def alike_at(marks: np.ndarray, at: np.ndarray, lag: int, alike: float) -> np.ndarray:
-    """Which rows agree with the row ``lag`` further on in about as many minwise tokens as sets so alike do."""
-    least = math.floor(MARKS * alike - 3.5 * math.sqrt(MARKS * alike * (1 - alike)))
+    """Which rows agree with the row ``lag`` further on in as many minwise tokens as sets so alike do, but for one pair in ten million."""
+    least = math.floor(MARKS * alike - 6 * math.sqrt(MARKS * alike * (1 - alike)))
     return (marks[at] == marks[at + lag]).sum(axis=1) >= least
 
 
 def candidates(cells: DataFrame, sets: DataFrame, alike: float) -> DataFrame:
-    """Groups of sets to compare, as ``node`` and ``key``: those of a small node that seem alike, directly or through others.
+    """Groups of sets to compare, as ``node``, ``key`` and ``linked``: those of a small node that seem alike, directly or through others.
 
-    A group is named by its members, so one that several trees find is compared
+    Sets with the same ``linked`` are linked already and are not compared.  A group is named by its members, so one that several trees find is compared
     once.  There is at most one row per set and node, however many pairs are alike.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_nodes(batches):
             nodes, keys, marks = batch.column("node").to_numpy(), batch.column("key"), marks_of(batch.column("marks"))
+            linked = batch.column("linked").to_numpy()
             pairs = [np.zeros((2, 0), np.int64)]
             for lag in range(1, len(nodes)):
                 together = nodes[lag:] == nodes[:-lag]
                 if not together.any():
                     break
-                at = np.flatnonzero(together)
+                at = np.flatnonzero(together & (linked[lag:] != linked[:-lag]))
                 at = at[alike_at(marks, at, lag, alike)]
                 pairs.append(np.stack([at, at + lag]))
             first, second = np.concatenate(pairs, axis=1)
@@ -187,11 +216,11 @@ def candidates(cells: DataFrame, sets: DataFrame, alike: float) -> DataFrame:
             heads = np.frombuffer(b"".join(key[:8] for key in keys.to_pylist()), np.uint64)
             np.add.at(names, group[members], mixed(heads[members]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names[group[members]].view(np.int64)), keys.take(pa.array(members))], names=["node", "key"]
+                [pa.array(names[group[members]].view(np.int64)), keys.take(pa.array(members)), pa.array(linked[members])], names=["node", "key", "linked"]
             )
 
-    ordered = by_node(cells.join(sets.select("key", "marks"), "key").select("node", "key", "marks"))
-    return ordered.mapInArrow(run, "node long, key binary").distinct()
+    ordered = by_node(cells.join(sets.select("key", "marks"), "key").select("node", "key", "linked", "marks"))
+    return ordered.mapInArrow(run, "node long, key binary, linked long").distinct()
 
 
 def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,12 +251,14 @@ def confirmed(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sets, pa.binary())], names=["key", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sets in groups_of(batches):
+        for keys, linked, sets in groups_of(batches):
             marks = np.array([minwise(tokens) for tokens in sets]).astype(np.uint8)
-            head = list(range(len(sets)))
+            _, first, place = np.unique(linked, return_index=True, return_inverse=True)
+            linked = first[place]
+            head = linked.tolist()
             links = []
             for lag in range(1, len(sets)):
-                at = np.arange(len(sets) - lag)
+                at = np.flatnonzero(linked[lag:] != linked[:-lag])
                 for k in at[alike_at(marks, at, lag, percent / 100)].tolist():
                     a, b = root(head, k), root(head, k + lag)
                     if a != b and overlap(sets[k], sets[k + lag], percent):
@@ -236,22 +267,23 @@ def confirmed(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
     sets = texts.select("key", "text").mapInArrow(sets_of, "key binary, tokens binary").dropDuplicates(["key"])
-    return by_node(groups.join(sets, "key").select("node", "key", "tokens")).mapInArrow(run, "a binary, b binary")
+    return by_node(groups.join(sets, "key").select("node", "key", "linked", "tokens")).mapInArrow(run, "a binary, b binary")
 
 
-def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
-    """The keys and the sets of each group in turn."""
-    node, keys, sets = None, [], []
+def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[int], list[np.ndarray]]]:
+    """The keys, what is linked already, and the sets of each group in turn."""
+    node, keys, linked, sets = None, [], [], []
     for batch in batches:
-        for at, key, tokens in zip(batch.column("node").to_pylist(), batch.column("key").to_pylist(), batch.column("tokens")):
+        for at, key, label, tokens in zip(*(batch.column(name).to_pylist() for name in ("node", "key", "linked")), batch.column("tokens")):
             if keys and at != node:
-                yield keys, sets
-                keys, sets = [], []
+                yield keys, linked, sets
+                keys, linked, sets = [], [], []
             node = at
             keys.append(key)
+            linked.append(label)
             sets.append(np.frombuffer(tokens.as_py(), np.uint64))
     if keys:
-        yield keys, sets
+        yield keys, linked, sets
 
 
 def root(head: list[int], k: int) -> int:
@@ -276,9 +308,9 @@ def overlapping_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets are one node of the graph, so the number of copies does not
     matter.  Distinct ones are dealt into trees by randomly chosen minwise
     tokens until few are left together; those are compared, and every link is
-    confirmed on the full sets.  Trees are random: a text may be missed if its
-    only partners are at the limit and it lies among hundreds of near copies,
-    where trees are deep.  Of 2,500 such near copies, 2 were.
+    confirmed on the full sets.  Deep trees part some near copies, so sets that
+    started among many others are then compared with all they may still be
+    linked to.
 
     Words end at ASCII white space, and A-Z are lower-cased.  A text with fewer
     than ``words`` words is one shingle; null texts and texts without words have
@@ -290,13 +322,20 @@ def overlapping_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(sketches(df, id_col, text_col, words, alike), "sketches")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("least")
     sets = stored(rows.where("key is not null").groupBy("key").agg(first, F.any_value("marks").alias("marks"), F.any_value("nodes").alias("nodes")), "sets")
-    groups = stored(candidates(leaves(sets, alike), sets, alike), "candidates")
 
-    chosen = sets.join(groups.select("key").distinct(), "key").select("key", F.col("least.id").alias("__id"), F.col("least.digest").alias("__digest"))
-    texts = id_and_bytes(df, id_col, text_col, digest=F.xxhash64(text_col))
-    # The chosen texts grow with the table, so they are never broadcast.
-    texts = texts.join(chosen.hint("shuffle_hash"), (F.col("digest") == F.col("__digest")) & F.col("id").eqNullSafe(F.col("__id")))
-    roots = components(confirmed(groups, texts, words, percent)).withColumnRenamed("node", "key")
+    def links(cells: DataFrame) -> DataFrame:
+        groups = stored(candidates(cells, sets, alike), "candidates")
+        chosen = sets.join(groups.select("key").distinct(), "key").select("key", F.col("least.id").alias("__id"), F.col("least.digest").alias("__digest"))
+        texts = id_and_bytes(df, id_col, text_col, digest=F.xxhash64(text_col))
+        # The chosen texts grow with the table, so they are never broadcast.
+        texts = texts.join(chosen.hint("shuffle_hash"), (F.col("digest") == F.col("__digest")) & F.col("id").eqNullSafe(F.col("__id")))
+        return confirmed(groups, texts, words, percent)
+
+    cells, crowded = leaves(sets, alike)
+    roots = components(links(cells.withColumn("linked", F.xxhash64("key")))).toDF("key", "root")
+    if not crowded.isEmpty():
+        more = links(unlinked(crowded, sets, roots))
+        roots = components(roots.unionAll(more)).toDF("key", "root")
 
     placed = sets.select("key", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = placed.groupBy("root").agg(F.min("least").alias("first"))
