@@ -82,6 +82,22 @@ def test_no_near_copy_at_the_limit_is_lost_in_a_large_group(documents):
     assert found_groups(set_join.overlapping_texts(documents(rows), percent=85)) == direct_groups(rows, 85)
 
 
+def test_near_copies_below_the_limit_are_not_brought_together_again(documents, monkeypatch):
+    """A fifth of every text is its own, so none can overlap with another by 85 %, and no place needs to compare them all."""
+    rng = random.Random(4)
+    base = [f"w{k}" for k in range(300)]
+    rows = []
+    for k in range(400):
+        copy = list(base)
+        for place in rng.sample(range(2, 298, 6), 14):
+            copy[place] = f"new{k}x{place}"
+        rows.append((k, " ".join(copy)))
+    met = []
+    monkeypatch.setattr(set_join, "unlinked", lambda crowded, *more: met.append(crowded.count()))
+    assert found_groups(set_join.overlapping_texts(documents(rows), percent=85)) == direct_groups(rows, 85)
+    assert met == []
+
+
 def test_empty_table(documents):
     assert set_join.overlapping_texts(documents([])).collect() == []
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -107,10 +107,11 @@ def marks_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MARKS)
 
 
-def leaves(sets: DataFrame, alike: float) -> tuple[DataFrame, DataFrame]:
-    """The small nodes of all trees, as ``node`` and ``key``, and the ``key`` of all sets that start in a large node.
+def leaves(sets: DataFrame, alike: float, linkable: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The small nodes of all trees, as ``node`` and ``key``, and what ``linkable`` tells of the sets that start in a large node.
 
-    Sets that are alone in a node are left out.  Large nodes branch on until
+    Sets that are alone in a node are left out.  Of the sets that start in large
+    nodes, only those that ``linkable`` chooses stay there.  Large nodes branch on until
     they are small.  One that keeps most of its sets over several steps holds
     near copies of one text, which branching hardly parts: it is cut into random
     parts that have some sets in common.  Both part some sets that are alike;
@@ -127,21 +128,24 @@ def leaves(sets: DataFrame, alike: float) -> tuple[DataFrame, DataFrame]:
             )
 
     found, crowded = [], None
+    schema = "node long, key binary, above long"
     cells = sets.select(F.explode("nodes").alias("node"), "key", F.lit(None).cast("long").alias("above"))
     while True:
         sizes = cells.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         cells = stored(cells.join(sizes, "node"), "tree-nodes")
         found.append(cells.where(F.col("size") <= LEAF).select("node", "key"))
         large = cells.where(F.col("size") > LEAF)
-        if crowded is None:
-            crowded = large.select("key").distinct()
         if large.isEmpty():
-            return reduce(DataFrame.unionAll, found), crowded
+            return reduce(DataFrame.unionAll, found), sets.select("key").limit(0) if crowded is None else crowded
+        if crowded is None:
+            crowded = linkable(large.select("key").distinct())
+            cells = large.join(crowded.select("key"), "key").select("node", "key", F.lit(None).cast("long").alias("above"))
+            continue
         dense = F.coalesce(F.col("size") > F.col("above") * alike**STEPS, F.lit(False))
         found.append(cut_up(large.where(dense)))
         cells = stored(
             large.where(~dense).join(sets.select("key", "marks"), "key").select("node", "key", "size", "marks")
-            .mapInArrow(deeper, "node long, key binary, above long"), "tree-nodes",
+            .mapInArrow(deeper, schema), "tree-nodes",
         )
 
 
@@ -154,14 +158,14 @@ def cut_up(nodes: DataFrame) -> DataFrame:
     return own.unionAll(everywhere.select(F.xxhash64("node", "part"), "key")).distinct()
 
 
-def unlinked(crowded: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+def unlinked(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """Crowded sets that may belong together but are not linked yet, as ``node``, ``key`` and ``linked`` (equal for linked sets).
 
     Sets meet wherever ``BAND`` neighbouring minwise tokens agree; at an overlap
     of 80 % fewer than one pair in ten million agrees nowhere.  All sets of a
     place meet, part by part, except parts whose sets are all linked already.
     """
-    rows = crowded.join(sets.select("key", "marks"), "key").join(roots, "key", "left")
+    rows = crowded.join(roots, "key", "left")
     rows = rows.select("key", "marks", F.xxhash64(F.coalesce("root", "key")).alias("linked"), F.explode(F.sequence(F.lit(0), F.lit(MARKS // BAND - 1))).alias("band"))
     cells = rows.select(F.xxhash64("band", F.substring("marks", F.col("band") * BAND + 1, F.lit(BAND))).alias("node"), "key", "linked")
     several = cells.groupBy("node").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low != high")
@@ -186,22 +190,31 @@ def alike_at(marks: np.ndarray, at: np.ndarray, lag: int, alike: float) -> np.nd
     return (marks[at] == marks[at + lag]).sum(axis=1) >= least
 
 
+def may_overlap(sizes: np.ndarray, common: np.ndarray, at: np.ndarray, lag: int, alike: float) -> np.ndarray:
+    """Whether sets of these sizes could overlap enough if they shared all tokens that they have in common with any set."""
+    shared = np.minimum(common[at], common[at + lag])
+    return shared >= (alike - 1e-9) * (sizes[at] + sizes[at + lag] - shared)
+
+
 def candidates(cells: DataFrame, sets: DataFrame, alike: float) -> DataFrame:
     """Groups of sets to compare, as ``node``, ``key`` and ``linked``: those of a small node that seem alike, directly or through others.
 
     Sets with the same ``linked`` are linked already and are not compared.  A group is named by its members, so one that several trees find is compared
     once.  There is at most one row per set and node, however many pairs are alike.
+
+    ``sets`` has ``key``, ``marks``, ``size`` and ``common``, the most tokens that the set can share with another.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_nodes(batches):
             nodes, keys, marks = batch.column("node").to_numpy(), batch.column("key"), marks_of(batch.column("marks"))
-            linked = batch.column("linked").to_numpy()
+            linked, sizes, common = (batch.column(name).to_numpy() for name in ("linked", "size", "common"))
             pairs = [np.zeros((2, 0), np.int64)]
             for lag in range(1, len(nodes)):
                 together = nodes[lag:] == nodes[:-lag]
                 if not together.any():
                     break
                 at = np.flatnonzero(together & (linked[lag:] != linked[:-lag]))
+                at = at[may_overlap(sizes, common, at, lag, alike)]
                 at = at[alike_at(marks, at, lag, alike)]
                 pairs.append(np.stack([at, at + lag]))
             first, second = np.concatenate(pairs, axis=1)
@@ -219,7 +232,7 @@ def candidates(cells: DataFrame, sets: DataFrame, alike: float) -> DataFrame:
                 [pa.array(names[group[members]].view(np.int64)), keys.take(pa.array(members)), pa.array(linked[members])], names=["node", "key", "linked"]
             )
 
-    ordered = by_node(cells.join(sets.select("key", "marks"), "key").select("node", "key", "linked", "marks"))
+    ordered = by_node(cells.join(sets.select("key", "marks", "size", "common"), "key").select("node", "key", "linked", "marks", "size", "common"))
     return ordered.mapInArrow(run, "node long, key binary, linked long").distinct()
 
 
@@ -239,17 +252,41 @@ def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def confirmed(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between sets that share enough of their tokens, enough of them to connect all sets of a group that belong together.
-
-    ``texts`` has ``key`` and ``text``.  Each text travels once per group that
-    it is compared in, not once per pair.
-    """
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def full_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``key`` and ``tokens``, the whole set, of texts given as ``key`` and ``text``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, words).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sets, pa.binary())], names=["key", "tokens"])
 
+    return texts.select("key", "text").mapInArrow(run, "key binary, tokens binary").dropDuplicates(["key"])
+
+
+def sharing(full: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``common``, how many of its tokens are in other sets too, of the sets where that is at least ``percent`` of them.
+
+    No other set can overlap with the rest by that much, so they need not be
+    compared, however many sets nearly do.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, tokens in zip(batch.column("key"), batch.column("tokens")):
+                tokens = np.frombuffer(tokens.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.repeat(key, len(tokens))], names=["token", "key"])
+
+    owners = full.mapInArrow(run, "token long, key binary").groupBy("token").agg(F.count("*").alias("n"), F.any_value("key").alias("key"))
+    own = owners.where("n = 1").groupBy("key").agg(F.count("*").alias("own"))
+    size = F.octet_length("tokens") / 8
+    common = (F.octet_length("tokens") / 8 - F.coalesce("own", F.lit(0))).cast("long")
+    return full.join(own, "key", "left").where(100 * common >= percent * size).select("key", common.alias("common"))
+
+
+def confirmed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share enough of their tokens, enough of them to connect all sets of a group that belong together.
+
+    ``sets`` has ``key`` and ``tokens``.  Each set travels once per group that
+    it is compared in, not once per pair.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, linked, sets in groups_of(batches):
             marks = np.array([minwise(tokens) for tokens in sets]).astype(np.uint8)
@@ -266,7 +303,6 @@ def confirmed(groups: DataFrame, texts: DataFrame, words: int, percent: int) ->
                         links.append((keys[k], keys[k + lag]))
             yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.binary()) for k in (0, 1)], names=["a", "b"])
 
-    sets = texts.select("key", "text").mapInArrow(sets_of, "key binary, tokens binary").dropDuplicates(["key"])
     return by_node(groups.join(sets, "key").select("node", "key", "linked", "tokens")).mapInArrow(run, "a binary, b binary")
 
 
@@ -310,7 +346,8 @@ def overlapping_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens until few are left together; those are compared, and every link is
     confirmed on the full sets.  Deep trees part some near copies, so sets that
     started among many others are then compared with all they may still be
-    linked to.
+    linked to.  Those whose tokens are mostly their own have no links there and
+    are spared both.
 
     Words end at ASCII white space, and A-Z are lower-cased.  A text with fewer
     than ``words`` words is one shingle; null texts and texts without words have
@@ -321,21 +358,28 @@ def overlapping_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = percent / 100
     rows = stored(sketches(df, id_col, text_col, words, alike), "sketches")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("least")
-    sets = stored(rows.where("key is not null").groupBy("key").agg(first, F.any_value("marks").alias("marks"), F.any_value("nodes").alias("nodes")), "sets")
+    sets = stored(rows.where("key is not null").groupBy("key").agg(first, *(F.any_value(name).alias(name) for name in ("marks", "nodes", "size"))), "sets")
 
-    def links(cells: DataFrame) -> DataFrame:
-        groups = stored(candidates(cells, sets, alike), "candidates")
-        chosen = sets.join(groups.select("key").distinct(), "key").select("key", F.col("least.id").alias("__id"), F.col("least.digest").alias("__digest"))
+    def full(keys: DataFrame) -> DataFrame:
+        chosen = sets.join(keys, "key").select("key", F.col("least.id").alias("__id"), F.col("least.digest").alias("__digest"))
         texts = id_and_bytes(df, id_col, text_col, digest=F.xxhash64(text_col))
         # The chosen texts grow with the table, so they are never broadcast.
         texts = texts.join(chosen.hint("shuffle_hash"), (F.col("digest") == F.col("__digest")) & F.col("id").eqNullSafe(F.col("__id")))
-        return confirmed(groups, texts, words, percent)
+        return full_sets(texts, words)
+
+    crowded_sets = []
+
+    def linkable(keys: DataFrame) -> DataFrame:
+        crowded_sets.append(stored(full(keys), "crowded-sets"))
+        return stored(sharing(crowded_sets[0], percent), "linkable-sets")
 
-    cells, crowded = leaves(sets, alike)
-    roots = components(links(cells.withColumn("linked", F.xxhash64("key")))).toDF("key", "root")
+    cells, crowded = leaves(sets, alike, linkable)
+    groups = stored(candidates(cells.withColumn("linked", F.xxhash64("key")), sets.withColumn("common", F.col("size")), alike), "candidates")
+    roots = components(confirmed(groups, full(groups.select("key").distinct()), percent)).toDF("key", "root")
     if not crowded.isEmpty():
-        more = links(unlinked(crowded, sets, roots))
-        roots = components(roots.unionAll(more)).toDF("key", "root")
+        crowded = stored(crowded.join(sets.select("key", "marks", "size"), "key"), "crowded-marks")
+        groups = stored(candidates(unlinked(crowded, roots), crowded, alike), "candidates")
+        roots = components(roots.unionAll(confirmed(groups, crowded_sets[0], percent))).toDF("key", "root")
 
     placed = sets.select("key", "least").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = placed.groupBy("root").agg(F.min("least").alias("first"))
