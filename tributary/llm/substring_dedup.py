@@ -356,22 +356,26 @@ def merge_runs(parts: list[bytes]) -> list[np.ndarray]:
 
     Every loser keeps the length of the prefix it shares with the suffix that
     beat it.  Of two candidates the one that shares more with the last winner is
-    smaller; only if both share equally much are bytes compared, from there on.
+    smaller; only if both share equally much are they compared.
     """
     runs = [read_run(part) for part in parts]
     flags = [np.zeros(len(run[0]), np.uint8) for run in runs]
     leaves = 1 << max(1, (len(runs) - 1).bit_length())
     text: list[bytes] = [b""] * leaves
-    place = [-1] * leaves
+    number = [0] * leaves  # the text as a big-endian number, in which two texts are compared at once
+    place, sizes = [-1] * leaves, [len(run[0]) for run in runs] + [0] * (leaves - len(runs))
     loser, shares = [-1] * leaves, [-1] * leaves
 
     def following(run: int) -> int:
         """Step to the next suffix of a run; what it shares with the last one, or -1 at the end."""
-        if run >= len(runs) or place[run] + 1 >= len(runs[run][0]):
+        at = place[run] + 1
+        if at >= sizes[run]:
             return -1
-        place[run] += 1
-        shared = runs[run][0][place[run]]
-        text[run] = text[run][:shared] + runs[run][2][place[run]]
+        place[run] = at
+        prefixes, _, rest = runs[run]
+        shared = prefixes[at]
+        text[run] = suffix = text[run][:shared] + rest[at]
+        number[run] = int.from_bytes(suffix)
         return shared
 
     def rise(run: int, shared: int, node: int, stop: int) -> tuple[int, int]:
@@ -383,14 +387,10 @@ def merge_runs(parts: list[bytes]) -> list[np.ndarray]:
                 shares[node], shared = shared, other
             elif other == shared >= 0:
                 rival = loser[node]
-                mine, theirs = text[run][shared:], text[rival][shared:]
-                if mine == theirs:
-                    shares[node] = LENGTH
-                else:
-                    apart = (int.from_bytes(mine, "big") ^ int.from_bytes(theirs, "big")).bit_length()
-                    shares[node] = LENGTH - (apart + 7) // 8
-                    if theirs < mine:
-                        loser[node], run = run, rival
+                mine, theirs = number[run], number[rival]
+                shares[node] = LENGTH - ((mine ^ theirs).bit_length() + 7 >> 3)
+                if theirs < mine:
+                    loser[node], run = run, rival
             node >>= 1
         return run, shared
 
