@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 from math import log10
@@ -133,6 +134,20 @@ def test_words_depend_on_words_long_before(spark, documents):
     assert min(scores[0], scores[3]) > max(scores[1], scores[2]) + 1
 
 
+def test_counting_many_words_takes_little_memory():
+    words = Counter({b"word%d" % k: k % 3 + 1 for k in range(200_000)})
+    tracemalloc.start()
+    counted = Counter()
+    for batch in language_model.symbol_batches(words):
+        kinds, _, n = (column.to_numpy() for column in batch.columns)
+        counted[int(kinds[0])] += int(n.sum())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    spelled = sum(n * (len(word) + 1) for word, n in words.items())
+    assert counted == {language_model.WORD: sum(words.values()), language_model.GRAM: spelled}
+    assert peak < 40_000_000
+
+
 def test_automaton_follows_the_longest_suffix():
     """Every score equals a direct walk that looks for the longest kept context."""
     rng = np.random.default_rng(2)
