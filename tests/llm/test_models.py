@@ -9,6 +9,7 @@ from itertools import product
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +149,20 @@ def test_counting_many_words_takes_little_memory():
     assert peak < 40_000_000
 
 
+def test_symbols_of_many_texts_take_little_memory():
+    """Made-up words between odd separators are cut and lower-cased as Python does it."""
+    texts = [f" word{k % 5000}\x1c \t{k}\nAB\xc9 " for k in range(100_000)] + ["", " \v\f\r"]
+    held = pa.array([text.encode() for text in texts], pa.binary())
+    tracemalloc.start()
+    words, places, sizes = language_model.symbols(held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = [[*text.encode().lower().split(), b"\n"] for text in texts]
+    assert sizes.tolist() == list(map(len, expected))
+    assert words.take(pa.array(places)).to_pylist() == [word for text in expected for word in text]
+    assert peak < 15_000_000
+
+
 def test_automaton_follows_the_longest_suffix():
     """Every score equals a direct walk that looks for the longest kept context."""
     rng = np.random.default_rng(2)
