@@ -1,6 +1,7 @@
 """Each user-code job against the built-in expression that does the same."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ def test_flat_map_equals_tokenize(spark, odd_dir):
     assert bag(got, cols) == bag(expected, cols)
 
 
+def test_flat_map_stores_long_sentences_once(spark, scratch):
+    """Made-up sentences of about 12,000 characters: each is repeated 1,500 times, but the files grow with the feed alone."""
+    sentence = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1500)), lambda k: F.substring(F.md5(F.concat_ws("-", "id", k)), 1, 7)), " ")
+    feed = spark.range(0, 120, 1, 1).select(
+        F.col("id").alias("msg_id"), F.lit(0).alias("part"), F.col("id").alias("pos"), F.lit(None).cast("timestamp").alias("sent_at"), sentence.alias("sentence")
+    )
+    feed.write.parquet(f"{scratch}/sentence_feed.parquet")
+    user_jobs.user_flat_map(spark, scratch).write.parquet(f"{scratch}/words")
+    assert spark.read.parquet(f"{scratch}/words").count() == 120 * 1500
+    size = {name: sum(file.stat().st_size for file in Path(scratch, name).glob("*.parquet")) for name in ("sentence_feed.parquet", "words")}
+    assert size["words"] < 4 * size["sentence_feed.parquet"]
+
+
 def test_flat_map_with_no_output_rows(spark):
     df = spark.createDataFrame([(1,), (2,)], "x long")
     out = flat_map(df, lambda rows: rows.iloc[0:0].assign(y=[]), [])
