@@ -98,6 +98,22 @@ def test_near_copies_below_the_limit_are_not_brought_together_again(documents, m
     assert met == []
 
 
+def test_texts_with_a_common_passage_are_not_read_again(documents, monkeypatch):
+    """Made-up texts that begin alike: the passage brings them together in large nodes, but few could overlap by 85 %."""
+    rng = random.Random(6)
+    passage = [f"w{k}" for k in range(80)]
+    rows = [(k, " ".join(passage + [f"x{rng.randrange(10**6)}" for _ in range(160)])) for k in range(500)]
+    rows += [(500 + k, rows[k][1] + " end") for k in range(20)]
+    read, sharing = [], set_join.sharing
+    monkeypatch.setattr(set_join, "sharing", lambda full, percent: read.append(full.count()) or sharing(full, percent))
+    assert found_groups(set_join.overlapping_texts(documents(rows), percent=85)) == direct_groups(rows, 85)
+    assert len(read) == 1 and 30 <= read[0] < 100
+
+
+def test_places_shared_by_similar_sets():
+    assert [set_join.least_places(alike) for alike in (0.3, 0.8, 0.85, 1.0)] == [0, 1, 3, 32]
+
+
 def test_empty_table(documents):
     assert set_join.overlapping_texts(documents([])).collect() == []
 

@@ -158,6 +158,34 @@ def cut_up(nodes: DataFrame) -> DataFrame:
     return own.unionAll(everywhere.select(F.xxhash64("node", "part"), "key")).distinct()
 
 
+def places(sets: DataFrame) -> DataFrame:
+    """The places of every set, as ``node``: two sets share one wherever ``BAND`` neighbouring minwise tokens agree. Other columns stay."""
+    rows = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(MARKS // BAND - 1))).alias("band"))
+    return rows.select(*sets.drop("marks").columns, F.xxhash64("band", F.substring("marks", F.col("band") * BAND + 1, F.lit(BAND))).alias("node"))
+
+
+def least_places(alike: float) -> int:
+    """How many places two sets so alike share at least, but for one pair in ten million."""
+    count, chance = MARKS // BAND, alike**BAND
+    least, fewer = 0, (1 - chance) ** count
+    while fewer <= 1e-7 and least < count:
+        least += 1
+        fewer += math.comb(count, least) * chance**least * (1 - chance) ** (count - least)
+    return least
+
+
+def with_neighbours(sets: DataFrame, alike: float) -> DataFrame:
+    """The ``key`` of the sets that share enough places with others to have a link there.
+
+    A common passage brings many sets together that have little else in common.  They
+    are told apart by their minwise tokens, before their whole texts are read again.
+    """
+    alone = places(sets.select("key", "marks")).groupBy("node").agg(F.count("*").alias("n"), F.any_value("key").alias("key"))
+    alone = alone.where("n = 1").groupBy("key").agg(F.count("*").alias("alone"))
+    shared = MARKS // BAND - F.coalesce("alone", F.lit(0))
+    return sets.join(alone, "key", "left").where(shared >= least_places(alike)).select("key")
+
+
 def unlinked(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """Crowded sets that may belong together but are not linked yet, as ``node``, ``key`` and ``linked`` (equal for linked sets).
 
@@ -165,9 +193,7 @@ def unlinked(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     of 80 % fewer than one pair in ten million agrees nowhere.  All sets of a
     place meet, part by part, except parts whose sets are all linked already.
     """
-    rows = crowded.join(roots, "key", "left")
-    rows = rows.select("key", "marks", F.xxhash64(F.coalesce("root", "key")).alias("linked"), F.explode(F.sequence(F.lit(0), F.lit(MARKS // BAND - 1))).alias("band"))
-    cells = rows.select(F.xxhash64("band", F.substring("marks", F.col("band") * BAND + 1, F.lit(BAND))).alias("node"), "key", "linked")
+    cells = places(crowded.join(roots, "key", "left").select("key", "marks", F.xxhash64(F.coalesce("root", "key")).alias("linked")))
     several = cells.groupBy("node").agg(F.min("linked").alias("low"), F.max("linked").alias("high")).where("low != high")
     place = F.row_number().over(Window.partitionBy("node").orderBy("linked", "key"))
     cells = stored(cells.join(several.select("node"), "node").withColumn("part", F.floor((place - 1) / PART)), "unlinked")
@@ -346,8 +372,8 @@ def overlapping_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens until few are left together; those are compared, and every link is
     confirmed on the full sets.  Deep trees part some near copies, so sets that
     started among many others are then compared with all they may still be
-    linked to.  Those whose tokens are mostly their own have no links there and
-    are spared both.
+    linked to.  Those that agree with no other in enough minwise tokens, or whose
+    tokens are mostly their own, have no links there and are spared both.
 
     Words end at ASCII white space, and A-Z are lower-cased.  A text with fewer
     than ``words`` words is one shingle; null texts and texts without words have
@@ -370,7 +396,8 @@ def overlapping_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded_sets = []
 
     def linkable(keys: DataFrame) -> DataFrame:
-        crowded_sets.append(stored(full(keys), "crowded-sets"))
+        near = stored(with_neighbours(sets.join(keys, "key").select("key", "marks"), alike), "near-sets")
+        crowded_sets.append(stored(full(near), "crowded-sets"))
         return stored(sharing(crowded_sets[0], percent), "linkable-sets")
 
     cells, crowded = leaves(sets, alike, linkable)
